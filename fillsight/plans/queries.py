@@ -457,3 +457,19 @@ def stream_product_mean_scores(spark, data_dir):
                                     data_work(spark, data_dir, "streams", "product_mean_scores"),
                                     score, schema)
 
+
+
+# --- reference SQL -------------------------------------------------------------------------
+
+_SQL_FOLDER = os.path.join(os.path.dirname(os.path.abspath(__file__)), "sql")
+
+
+def reference_sql_names() -> list[str]:
+    """Queries that have DuckDB reference SQL beside them (``sql/<name>.sql``)."""
+    return sorted(f[:-4] for f in os.listdir(_SQL_FOLDER) if f.endswith(".sql"))
+
+
+def reference_sql(name: str) -> str:
+    """DuckDB SQL stating what query ``name`` returns, over views named like the tables."""
+    with open(os.path.join(_SQL_FOLDER, f"{name}.sql"), encoding="utf-8") as fh:
+        return fh.read()
