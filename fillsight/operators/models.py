@@ -10,7 +10,9 @@ per-task buffer of all values.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import (
+    OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler, VectorSlicer,
+)
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -117,14 +119,52 @@ def fit_preprocessor(train: DataFrame, approximate: bool = False
     return PipelineModel(stages=stages), fills, dictionary
 
 
+def splittable_slots(train: DataFrame, fills: list[tuple], dictionary: DataFrame,
+                     min_rows: int) -> list[int]:
+    """Vector positions a tree can split on, given ``min_rows`` rows per leaf.
+
+    A one-hot slot whose category has fewer than ``min_rows`` training rows (or leaves
+    fewer than ``min_rows`` outside it) can never produce a valid split at any node, so
+    dropping it from the trees' input leaves the fitted trees unchanged while the input
+    width falls to the categories that matter.  Numeric inputs are always kept.
+    """
+    numeric = [r[0] for r in fills if r[1] == "numeric"]
+    categorical = [r[0] for r in fills if r[1] == "categorical"]
+    n = train.count()
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"),
+                               F.coalesce(F.col(c), F.lit(UNKNOWN)).alias("category"))
+                      for c in categorical])
+    counts = (train.select(F.inline(pairs)).groupBy("column_name", "category").count()
+              .join(dictionary, ["column_name", "category"])
+              .where((F.col("count") >= min_rows) & (F.col("count") <= n - min_rows))
+              .select("column_name", "slot").collect())
+    keep = {(r["column_name"], r["slot"]) for r in counts}
+    sizes = {r["column_name"]: r["n"] for r in dictionary.groupBy("column_name")
+             .agg(F.count(F.lit(1)).alias("n")).collect()}
+    slots = list(range(len(numeric)))
+    offset = len(numeric)
+    for c in categorical:
+        slots += [offset + i for i in range(sizes.get(c, 0)) if (c, i) in keep]
+        offset += sizes.get(c, 0)
+    return slots
+
+
 def fit_boosted(train: DataFrame, approximate: bool = False) -> PipelineModel:
-    """Fit preprocessing and the boosted trees on rows that carry a clipped ``label``."""
-    prep, _, _ = fit_preprocessor(train, approximate)
-    vectors = prep.transform(train).select("features", "label").persist()
-    gbt = GBTRegressor(featuresCol="features", labelCol="label",
-                       predictionCol="prediction", **BOOSTING).fit(vectors)
+    """Fit preprocessing and the boosted trees on rows that carry a clipped ``label``.
+
+    The trees read only the splittable slots of the feature vector (see
+    ``splittable_slots``), and the training vectors are spread over all cores.
+    """
+    prep, fills, dictionary = fit_preprocessor(train, approximate)
+    slots = splittable_slots(train, fills, dictionary, BOOSTING["minInstancesPerNode"])
+    slicer = VectorSlicer(inputCol="features", outputCol="tree_features", indices=slots)
+    parts = max(train.sparkSession.sparkContext.defaultParallelism * 2, 2)
+    vectors = (slicer.transform(prep.transform(train)).select("tree_features", "label")
+               .repartition(parts).persist())
+    gbt = GBTRegressor(featuresCol="tree_features", labelCol="label",
+                       predictionCol="prediction", maxMemoryInMB=512, **BOOSTING).fit(vectors)
     vectors.unpersist()
-    return PipelineModel(stages=list(prep.stages) + [gbt])
+    return PipelineModel(stages=list(prep.stages) + [slicer, gbt])
 
 
 def predict(model: PipelineModel, df: DataFrame, keep: list[str]) -> DataFrame:
