@@ -10,22 +10,23 @@ per-task buffer of all values.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import (
-    OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler, VectorSlicer,
-)
-from pyspark.ml.regression import GBTRegressor
+import os
+
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fillsight.functions.columns import clip01, fulfillment_rate
+from fillsight.operators.boosting import BoostedTrees, fit_boosted_trees
 from fillsight.operators.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES, TARGET
 from fillsight.operators.quantiles import exact_medians
 
 UNKNOWN = "UNKNOWN"
 
 # Candidate model settings: absolute-error boosting, 80 trees of depth 2, learning rate
-# 0.03, at least 30 rows per leaf, seed 42.
+# 0.03, at least 30 rows per leaf.  The fit is deterministic, so the seed of 42 needs no
+# random generator.
 BOOSTING = dict(lossType="absolute", maxIter=80, stepSize=0.03, maxDepth=2,
                 minInstancesPerNode=30, seed=42)
 
@@ -119,55 +120,68 @@ def fit_preprocessor(train: DataFrame, approximate: bool = False
     return PipelineModel(stages=stages), fills, dictionary
 
 
-def splittable_slots(train: DataFrame, fills: list[tuple], dictionary: DataFrame,
-                     min_rows: int) -> list[int]:
-    """Vector positions a tree can split on, given ``min_rows`` rows per leaf.
+class CandidateModel:
+    """Fill values plus boosted trees: the saved candidate that scoring jobs load.
 
-    A one-hot slot whose category has fewer than ``min_rows`` training rows (or leaves
-    fewer than ``min_rows`` outside it) can never produce a valid split at any node, so
-    dropping it from the trees' input leaves the fitted trees unchanged while the input
-    width falls to the categories that matter.  Numeric inputs are always kept.
+    ``transform`` fills missing numbers with the training medians and missing categories
+    with UNKNOWN, then adds ``prediction`` from the trees -- all as column expressions, so
+    the same model scores batches and streams.
     """
-    numeric = [r[0] for r in fills if r[1] == "numeric"]
-    categorical = [r[0] for r in fills if r[1] == "categorical"]
-    n = train.count()
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"),
-                               F.coalesce(F.col(c), F.lit(UNKNOWN)).alias("category"))
-                      for c in categorical])
-    counts = (train.select(F.inline(pairs)).groupBy("column_name", "category").count()
-              .join(dictionary, ["column_name", "category"])
-              .where((F.col("count") >= min_rows) & (F.col("count") <= n - min_rows))
-              .select("column_name", "slot").collect())
-    keep = {(r["column_name"], r["slot"]) for r in counts}
-    sizes = {r["column_name"]: r["n"] for r in dictionary.groupBy("column_name")
-             .agg(F.count(F.lit(1)).alias("n")).collect()}
-    slots = list(range(len(numeric)))
-    offset = len(numeric)
-    for c in categorical:
-        slots += [offset + i for i in range(sizes.get(c, 0)) if (c, i) in keep]
-        offset += sizes.get(c, 0)
-    return slots
 
-
-def fit_boosted(train: DataFrame, approximate: bool = False) -> PipelineModel:
-    """Fit preprocessing and the boosted trees on rows that carry a clipped ``label``.
-
-    The trees read only the splittable slots of the feature vector (see
-    ``splittable_slots``), and the training vectors are spread over all cores.
+    def __init__(self, fills: list[tuple], trees: BoostedTrees):
+        self.fills = fills
+        self.trees = trees
+
+    def filled(self, df: DataFrame) -> DataFrame:
+        cols = {}
+        for name, kind, value, text in self.fills:
+            if kind == "numeric":
+                cols[f"f__{name}"] = F.coalesce(F.col(name).cast("double"), F.lit(value))
+            else:
+                cols[f"c__{name}"] = F.coalesce(F.col(name).cast("string"), F.lit(text))
+        return df.withColumns(cols)
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        helpers = [c for c in self.trees.numeric + self.trees.categorical]
+        return self.trees.transform(self.filled(df)).drop(*helpers)
+
+    def save(self, spark, path: str) -> None:
+        spark.createDataFrame(self.fills, FILL_SCHEMA).coalesce(1) \
+            .write.mode("overwrite").parquet(os.path.join(path, "fills"))
+        self.trees.save(spark, os.path.join(path, "trees"))
+
+    @staticmethod
+    def load(spark, path: str) -> "CandidateModel":
+        fills = [tuple(r) for r in spark.read.parquet(os.path.join(path, "fills")).collect()]
+        order = {c: i for i, c in enumerate(NUMERIC_FEATURES + CATEGORICAL_FEATURES)}
+        fills.sort(key=lambda r: order.get(r[0], len(order)))
+        return CandidateModel(fills, BoostedTrees.load(spark, os.path.join(path, "trees")))
+
+
+def fit_boosted(train: DataFrame, approximate: bool = False) -> CandidateModel:
+    """Fit fill values and the boosted trees on rows that carry a clipped ``label``.
+
+    The training rows are spread over all cores before fitting; the trees test
+    categories directly, which is the one-hot split without one slot per category.
     """
-    prep, fills, dictionary = fit_preprocessor(train, approximate)
-    slots = splittable_slots(train, fills, dictionary, BOOSTING["minInstancesPerNode"])
-    slicer = VectorSlicer(inputCol="features", outputCol="tree_features", indices=slots)
-    parts = max(train.sparkSession.sparkContext.defaultParallelism * 2, 2)
-    vectors = (slicer.transform(prep.transform(train)).select("tree_features", "label")
-               .repartition(parts).persist())
-    gbt = GBTRegressor(featuresCol="tree_features", labelCol="label",
-                       predictionCol="prediction", maxMemoryInMB=512, **BOOSTING).fit(vectors)
-    vectors.unpersist()
-    return PipelineModel(stages=list(prep.stages) + [slicer, gbt])
-
-
-def predict(model: PipelineModel, df: DataFrame, keep: list[str]) -> DataFrame:
+    from fillsight.session import work_folder
+    spark = train.sparkSession
+    work_folder(spark)
+    numeric, categorical = model_columns(train)
+    fills = fill_values(train, numeric, categorical, approximate)
+    shell = CandidateModel(fills, BoostedTrees([], [], []))
+    prepared = shell.filled(train)
+    num_cols = [f"f__{r[0]}" for r in fills if r[1] == "numeric"]
+    cat_cols = [f"c__{r[0]}" for r in fills if r[1] == "categorical"]
+    parts = max(spark.sparkContext.defaultParallelism * 2, 2)
+    rows = prepared.select(*num_cols, *cat_cols, "label").repartition(parts)
+    trees = fit_boosted_trees(rows, "label", num_cols, cat_cols,
+                              n_trees=BOOSTING["maxIter"], learning_rate=BOOSTING["stepSize"],
+                              depth=BOOSTING["maxDepth"], min_rows=BOOSTING["minInstancesPerNode"])
+    return CandidateModel(fills, trees)
+
+
+def predict(model, df: DataFrame, keep: list[str]) -> DataFrame:
     """Score rows; returns ``keep`` columns plus ``prediction``."""
     return model.transform(df).select(*keep, "prediction")
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BUCKETS = 1024
-FETCH_LIMIT = 50_000
+FETCH_LIMIT = 2_000
 MAX_PASSES = 64
 
 

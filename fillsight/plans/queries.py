@@ -13,7 +13,6 @@ import hashlib
 import os
 from functools import lru_cache
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,11 +74,11 @@ def _candidate_paths(spark, data_dir):
     return os.path.join(base, "model"), os.path.join(base, "manifest")
 
 
-def _candidate(spark, data_dir) -> PipelineModel:
+def _candidate(spark, data_dir) -> M.CandidateModel:
     """The saved candidate for this data, fitted and saved on first use."""
     model_path, manifest_path = _candidate_paths(spark, data_dir)
-    if S.path_exists(spark, model_path) and S.path_exists(spark, manifest_path):
-        return PipelineModel.load(model_path)
+    if S.path_exists(spark, os.path.join(model_path, "trees")) and S.path_exists(spark, manifest_path):
+        return M.CandidateModel.load(spark, model_path)
     return J.fit_candidate(_holdout(spark, data_dir), model_path, manifest_path)
 
 
