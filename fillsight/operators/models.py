@@ -175,9 +175,14 @@ def fit_boosted(train: DataFrame, approximate: bool = False) -> CandidateModel:
     cat_cols = [f"c__{r[0]}" for r in fills if r[1] == "categorical"]
     parts = max(spark.sparkContext.defaultParallelism * 2, 2)
     rows = prepared.select(*num_cols, *cat_cols, "label").repartition(parts)
+    # Inventory and purchase features come from the product join, so they repeat on every
+    # line of a product: the split search sums them per distinct value tuple first.
+    per_product = [c for c in num_cols + cat_cols
+                   if c.startswith(("f__inv_", "f__po_", "c__inv_", "c__po_"))]
     trees = fit_boosted_trees(rows, "label", num_cols, cat_cols,
                               n_trees=BOOSTING["maxIter"], learning_rate=BOOSTING["stepSize"],
-                              depth=BOOSTING["maxDepth"], min_rows=BOOSTING["minInstancesPerNode"])
+                              depth=BOOSTING["maxDepth"], min_rows=BOOSTING["minInstancesPerNode"],
+                              grouped=per_product)
     return CandidateModel(fills, trees)
 
 

@@ -127,7 +127,7 @@ def long_form(df: DataFrame, columns: list[str]) -> DataFrame:
 
 def exact_medians(df: DataFrame, columns: list[str]) -> dict[str, float | None]:
     """Exact median of each column (mean of the two middle values for an even count)."""
-    long_df = long_form(df, columns)
+    long_df = long_form(df, columns).persist()
     stats = series_stats(long_df)
     targets = {}
     for c in columns:
@@ -144,12 +144,13 @@ def exact_medians(df: DataFrame, columns: list[str]) -> dict[str, float | None]:
         a = picked[(c, (n - 1) // 2)][0]
         b = picked[(c, n // 2)][0]
         out[c] = (a + b) / 2.0
+    long_df.unpersist()
     return out
 
 
 def interpolated_quantiles(df: DataFrame, column: str, qs: list[float]) -> tuple[int, dict]:
     """Linear-interpolation quantiles at 0-based position q * (n - 1)."""
-    long_df = long_form(df, [column])
+    long_df = long_form(df, [column]).persist()
     stats = series_stats(long_df)
     n = stats.get(column, (0, None, None))[0]
     if not n:
@@ -166,4 +167,5 @@ def interpolated_quantiles(df: DataFrame, column: str, qs: list[float]) -> tuple
         hi_i = min(lo_i + 1, n - 1)
         a, b = picked[(column, lo_i)][0], picked[(column, hi_i)][0]
         out[q] = a + (b - a) * (pos - lo_i)
+    long_df.unpersist()
     return n, out

@@ -42,9 +42,15 @@ def _code_digest() -> str:
     return h.hexdigest()[:12]
 
 
+# Session setting that separates the work of one run from another over the same data and
+# code (for example a timing run that must not reuse fitted models).
+RUN_TAG = "fillsight.run_tag"
+
+
 def data_work(spark: SparkSession, data_dir: str, *parts: str) -> str:
-    """The work sub-folder for one data folder and this version of the code."""
-    key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    """The work sub-folder for one data folder, this version of the code and the run tag."""
+    tag = spark.conf.get(RUN_TAG, "") or ""
+    key = hashlib.sha1((os.path.abspath(data_dir) + "|" + tag).encode()).hexdigest()[:12]
     return os.path.join(work_folder(spark), "fillsight", f"{key}-{_code_digest()}", *parts)
 
 
@@ -366,6 +372,20 @@ def product_mean_predictions(spark, data_dir):
                                           data_work(spark, data_dir, "fallback_scoring"))
 
 
+def predictions_export(spark, data_dir):
+    """The fallback predictions as exported text, read back from the written CSV."""
+    product_mean_predictions(spark, data_dir)
+    path = os.path.join(data_work(spark, data_dir, "fallback_scoring"), "predictions_csv")
+    return S.read_csv_text(spark, path)
+
+
+def review_queue_export(spark, data_dir):
+    """The product-mean review queue as written for reviewers, read back from the CSV."""
+    product_mean_review_queue(spark, data_dir)
+    path = os.path.join(data_work(spark, data_dir, "product_mean_queue"), "review_queue")
+    return S.read_csv_text(spark, path)
+
+
 # --- diagnostics ---------------------------------------------------------------------------
 
 def target_distribution(spark, data_dir):

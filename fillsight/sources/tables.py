@@ -63,6 +63,14 @@ def read_csv_source(spark: SparkSession, path: str, table: str,
     return raw.select(*cols)
 
 
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """A headed CSV written by ``write_csv``, every value as text (empty stays empty)."""
+    return (spark.read.option("header", True).option("escape", '"')
+            .option("inferSchema", False).option("emptyValue", "")
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .csv(path))
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 

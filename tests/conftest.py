@@ -11,25 +11,21 @@ import tempfile
 
 import pytest
 
-from fillsight.session import build_session
+from fillsight.session import build_session, work_folder
 
 
 @pytest.fixture(scope="session")
 def spark():
-    conf = {}
-    if not os.environ.get("SPARK_CONF_DIR") and not _checkpoint_configured():
-        conf["spark.checkpoint.dir"] = tempfile.mkdtemp(prefix="fillsight-tests-")
-    session = build_session(master="local[4]", shuffle_partitions=8, driver_memory="6g",
-                            extra_conf=conf)
+    session = build_session(master="local[4]", shuffle_partitions=8, driver_memory="6g")
     session.sparkContext.setLogLevel("ERROR")
+    # The session's checkpoint folder is used when set; otherwise a private one is made.
+    if not session.conf.get("spark.checkpoint.dir", None):
+        folder = tempfile.mkdtemp(prefix="fillsight-tests-")
+        session.conf.set("spark.checkpoint.dir", folder)
+    work_folder(session)
     yield session
 
 
-def _checkpoint_configured() -> bool:
-    conf_dir = os.environ.get("SPARK_HOME", "")
-    return bool(conf_dir) and os.path.exists(os.path.join(conf_dir, "conf", "spark-defaults.conf"))
-
-
 def data_root() -> str | None:
     return os.environ.get("TEST_DATA_DIR")
 

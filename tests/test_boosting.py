@@ -1,0 +1,81 @@
+"""The aggregation-based tree booster: its split choice against a brute-force search,
+its save/load round trip, and held-out accuracy on a planted signal."""
+
+from __future__ import annotations
+
+import os
+import tempfile
+
+from pyspark.sql import functions as F
+
+from fillsight.operators import boosting as B
+
+
+def _rows(n=240):
+    # Made-up rows: the label depends on a category and on a numeric threshold.
+    out = []
+    for i in range(n):
+        cat = ["a", "b", "c", "d"][i % 4]
+        x = float((i * 37) % 100)
+        y = (0.9 if cat == "b" else 0.3) + (0.05 if x > 60 else 0.0)
+        out.append((x, cat, y))
+    return out
+
+
+def _brute_force_best(rows, min_rows):
+    """Best variance-reduction split over all thresholds and categories, by enumeration."""
+    def var(ys):
+        m = sum(ys) / len(ys)
+        return sum((y - m) ** 2 for y in ys) / len(ys)
+    ys = [r[2] for r in rows]
+    parent = var(ys)
+    best = None
+    candidates = [("num", t) for t in sorted({r[0] for r in rows})]
+    candidates += [("cat", c) for c in sorted({r[1] for r in rows})]
+    for kind, v in candidates:
+        left = [r[2] for r in rows if (r[0] <= v if kind == "num" else r[1] == v)]
+        right = [r[2] for r in rows if not (r[0] <= v if kind == "num" else r[1] == v)]
+        if len(left) < min_rows or len(right) < min_rows:
+            continue
+        gain = parent - len(left) / len(rows) * var(left) - len(right) / len(rows) * var(right)
+        if best is None or gain > best[0] + 1e-12:
+            best = (gain, kind, v)
+    return best
+
+
+def test_root_split_matches_brute_force(spark):
+    rows = _rows()
+    df = spark.createDataFrame(rows, "x DOUBLE, cat STRING, y DOUBLE")
+    points = {"x": sorted({r[0] for r in rows})}
+    df = df.withColumn(B.bin_column("x"), B._bin("x", points["x"]).cast("int"))
+    chosen = B.best_splits(df, F.lit(1), F.col("y"), ["x"], ["cat"], points, 30)[1][0]
+    gain, kind, value = _brute_force_best(rows, 30)
+    assert chosen.kind == kind
+    assert (chosen.category if kind == "cat" else chosen.threshold) == value
+
+
+def test_round_trip_and_held_out_accuracy(spark):
+    rows = _rows(400)
+    df = spark.createDataFrame(rows, "x DOUBLE, cat STRING, label DOUBLE").repartition(4)
+    train, test = df.where(F.col("x") % 5 != 0), df.where(F.col("x") % 5 == 0)
+    model = B.fit_boosted_trees(train, "label", ["x"], ["cat"], n_trees=30,
+                                learning_rate=0.1, min_rows=10)
+    path = os.path.join(tempfile.mkdtemp(prefix="fillsight-trees-"), "m")
+    model.save(spark, path)
+    again = B.BoostedTrees.load(spark, path)
+    a = model.transform(test).select("prediction").collect()
+    b = again.transform(test).select("prediction").collect()
+    assert a == b
+    scored = model.transform(test)
+    mae = scored.agg(F.avg(F.abs(F.col("label") - F.col("prediction")))).first()[0]
+    mean = train.agg(F.avg("label")).first()[0]
+    base = test.agg(F.avg(F.abs(F.col("label") - F.lit(mean)))).first()[0]
+    assert mae < 0.5 * base
+
+
+def test_unseen_category_goes_to_the_rest(spark):
+    tree = B.Tree(weight=1.0, splits={1: B.Split("cat", "cat", None, "b")},
+                  values={2: 0.9, 3: 0.3})
+    model = B.BoostedTrees([tree], [], ["cat"])
+    df = spark.createDataFrame([("b",), ("zzz",)], "cat STRING")
+    assert [r[0] for r in model.transform(df).select("prediction").collect()] == [0.9, 0.3]

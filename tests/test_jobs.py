@@ -154,3 +154,30 @@ def test_prediction_export_text(spark):
                                "review_required BOOLEAN")
     row = S.export_predictions_text(df).first()
     assert (row[0], row[1], row[2]) == ("0.123457", "1234.57", "true")
+
+
+def test_dedup_resumes_after_stop(spark):
+    from fillsight.streaming.requests import dedup_requests_stream
+    source = tempfile.mkdtemp(prefix="fillsight-requests-")
+    out = tempfile.mkdtemp(prefix="fillsight-dedup-")
+    schema = ("request_id BIGINT, received_at STRING, ordered_at STRING, SO_Number STRING, "
+              "Product STRING, Pharmacy_Name STRING, Quantity_Ordered DOUBLE, Unit_Price DOUBLE")
+
+    def write(rows, name):
+        (spark.createDataFrame(rows, schema)
+         .withColumn("received_at", F.to_timestamp("received_at"))
+         .withColumn("ordered_at", F.to_timestamp("ordered_at"))
+         .coalesce(1).write.mode("append").parquet(source))
+
+    # Made-up request events; id 2 is retried in the second delivery.
+    first = [(1, "2026-01-01 10:00:00", "2026-01-01 09:00:00", "N1", "P", "X", 1.0, 1.0),
+             (2, "2026-01-01 10:01:00", "2026-01-01 09:00:00", "N2", "P", "X", 1.0, 1.0)]
+    second = [(2, "2026-01-01 10:05:00", "2026-01-01 09:00:00", "N2", "P", "X", 1.0, 1.0),
+              (3, "2026-01-01 10:06:00", "2026-01-01 09:00:00", "N3", "P", "X", 1.0, 1.0)]
+    write(first, "part1")
+    assert dedup_requests_stream(spark, source, out).count() == 2
+    write(second, "part2")
+    result = dedup_requests_stream(spark, source, out)
+    ids = sorted(r["request_id"] for r in result.collect())
+    assert ids == [1, 2, 3]
+    assert result.where("request_id = 2").first()["received_at"].minute == 1
