@@ -21,6 +21,7 @@ from fillsight.functions.columns import clip01, fulfillment_rate
 from fillsight.operators.boosting import BoostedTrees, fit_boosted_trees
 from fillsight.operators.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES, TARGET
 from fillsight.operators.quantiles import exact_medians
+from fillsight.functions.frames import local_frame
 
 UNKNOWN = "UNKNOWN"
 
@@ -146,7 +147,7 @@ class CandidateModel:
         return self.trees.transform(self.filled(df)).drop(*helpers)
 
     def save(self, spark, path: str) -> None:
-        spark.createDataFrame(self.fills, FILL_SCHEMA).coalesce(1) \
+        local_frame(spark, self.fills, FILL_SCHEMA).coalesce(1) \
             .write.mode("overwrite").parquet(os.path.join(path, "fills"))
         self.trees.save(spark, os.path.join(path, "trees"))
 

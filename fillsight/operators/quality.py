@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fillsight.functions.frames import local_frame
 from fillsight.functions.columns import (
     clean_text, count_if, is_blank, number_of, round_cents, valid_dmy, valid_ymd,
 )
@@ -173,7 +174,7 @@ def run_checks(df: DataFrame, table: str, checks: list[Check]) -> DataFrame:
     """Evaluate all checks in one aggregate and return findings numbered from 1."""
     spark = df.sparkSession
     if not checks:
-        return spark.createDataFrame([], FINDING_SCHEMA)
+        return local_frame(spark, [], FINDING_SCHEMA)
     label = TABLE_LABELS.get(table, table)
     counts = df.agg(*[c.count.cast("long").alias(f"n{i}") for i, c in enumerate(checks)])
     items = F.array(*[
@@ -203,7 +204,7 @@ def required_columns_finding(spark: SparkSession, df: DataFrame, table: str) ->
         label = TABLE_LABELS[table]
         rows.append((1, label, "missing_columns", "", "error", len(missing),
                      f"{label} is missing required columns: {', '.join(missing)}."))
-    return spark.createDataFrame(rows, FINDING_SCHEMA)
+    return local_frame(spark, rows, FINDING_SCHEMA)
 
 
 def validate_table(df: DataFrame, table: str) -> DataFrame:
@@ -226,14 +227,14 @@ def checks_of_kind(tables: dict[str, DataFrame], kinds: set[str],
         part = run_checks(df, table, table_checks(df, table, kinds)).select(*cols)
         out = part if out is None else out.unionByName(part)
     if out is None:
-        out = spark.createDataFrame([], FINDING_SCHEMA).select(*cols)
+        out = local_frame(spark, [], FINDING_SCHEMA).select(*cols)
     return out
 
 
 def required_columns_report(tables: dict[str, DataFrame]) -> DataFrame:
     """One finding per table that lacks required columns (check_required_columns)."""
     spark = next(iter(tables.values())).sparkSession
-    out = spark.createDataFrame([], FINDING_SCHEMA)
+    out = local_frame(spark, [], FINDING_SCHEMA)
     for table, df in tables.items():
         out = out.unionByName(required_columns_finding(spark, df, table))
     return out.select(*CHECK_COLUMNS)
@@ -266,8 +267,7 @@ def cross_table_findings(tables: dict[str, DataFrame], preview: int = 10) -> Dat
     """Coverage findings: count and the first ``preview`` missing keys of each pair."""
     spark = next(iter(tables.values())).sparkSession
     if any(missing_columns(df, t) for t, df in tables.items()):
-        return spark.createDataFrame(
-            [(1, CROSS_TABLE_LABEL, "schema", "", "error", 1, CROSS_TABLE_SCHEMA_MESSAGE)],
+        return local_frame(spark, [(1, CROSS_TABLE_LABEL, "schema", "", "error", 1, CROSS_TABLE_SCHEMA_MESSAGE)],
             FINDING_SCHEMA)
     gaps = coverage_gaps(tables).persist()
     counts = gaps.groupBy("pair", "coverage").agg(F.count(F.lit(1)).alias("violations"))
@@ -325,7 +325,7 @@ def validate_source_tables(tables: dict[str, DataFrame]) -> tuple[DataFrame, boo
     findings = [(i + 1,) + f[1:] for i, f in enumerate(findings)]
     row_counts = {t: tables[t].count() for t in (INVENTORY, PURCHASE_ORDERS, SALES)}
     passed = not any(f[4] == "error" for f in findings)
-    return spark.createDataFrame(findings, FINDING_SCHEMA), passed, row_counts
+    return local_frame(spark, findings, FINDING_SCHEMA), passed, row_counts
 
 
 # ---------------------------------------------------------------------------------------
@@ -382,8 +382,7 @@ def first_invalid_sale(sales: DataFrame) -> DataFrame:
     cols = REQUIRED_COLUMNS[SALES]
     missing = missing_columns(sales, SALES)
     if missing:
-        return spark.createDataFrame(
-            [(None, None, f"Sales file is missing required columns: {', '.join(missing)}.")],
+        return local_frame(spark, [(None, None, f"Sales file is missing required columns: {', '.join(missing)}.")],
             FIRST_INVALID_SCHEMA)
     rest = [c for c in cols if c != "SO_Number"]
     per_number = (sales.groupBy("SO_Number")
@@ -416,9 +415,9 @@ def first_invalid_sale(sales: DataFrame) -> DataFrame:
     winner = candidates.orderBy(F.col("SO_Number").asc_nulls_first()).limit(1).collect()
     if not winner:
         if sales.limit(1).count() == 0:
-            return spark.createDataFrame([(None, None, "Sales file is empty.")],
+            return local_frame(spark, [(None, None, "Sales file is empty.")],
                                          FIRST_INVALID_SCHEMA)
-        return spark.createDataFrame([], FIRST_INVALID_SCHEMA)
+        return local_frame(spark, [], FIRST_INVALID_SCHEMA)
     w = winner[0]
     key = w["SO_Number"]
     before = 0 if key is None else sales.where(
@@ -428,7 +427,7 @@ def first_invalid_sale(sales: DataFrame) -> DataFrame:
         message = f"Duplicate SO_Number at CSV row {csv_row}: {'' if key is None else key}"
     else:
         message = f"{w['rule']} at CSV row {csv_row}."
-    return spark.createDataFrame([(csv_row, key, message)], FIRST_INVALID_SCHEMA)
+    return local_frame(spark, [(csv_row, key, message)], FIRST_INVALID_SCHEMA)
 
 
 # ---------------------------------------------------------------------------------------

@@ -20,6 +20,7 @@ from collections import defaultdict
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from fillsight.functions.frames import local_frame
 
 BUCKETS = 1024
 FETCH_LIMIT = 2_000
@@ -61,8 +62,7 @@ def select_ranks(long_df: DataFrame, targets: dict, stats: dict | None = None) -
         fetch = {t: v for t, v in active.items() if v[3] <= FETCH_LIMIT}
         refine = {t: v for t, v in active.items() if v[3] > FETCH_LIMIT}
         ids = {t: i for i, t in enumerate(active)}
-        bounds = spark.createDataFrame(
-            [(ids[t], t[0], float(v[0]), float(v[1]), t in fetch) for t, v in active.items()],
+        bounds = local_frame(spark, [(ids[t], t[0], float(v[0]), float(v[1]), t in fetch) for t, v in active.items()],
             T.StructType([T.StructField("tid", T.IntegerType()),
                           T.StructField("key", long_df.schema["key"].dataType),
                           T.StructField("lo_d", T.DoubleType()),
@@ -71,8 +71,7 @@ def select_ranks(long_df: DataFrame, targets: dict, stats: dict | None = None) -
         lo_exact = {ids[t]: v[0] for t, v in active.items()}
         hi_exact = {ids[t]: v[1] for t, v in active.items()}
         # Exact interval ends, carried as literals of the value type, for the filter.
-        ends = spark.createDataFrame(
-            [(i, lo_exact[i], hi_exact[i]) for i in lo_exact],
+        ends = local_frame(spark, [(i, lo_exact[i], hi_exact[i]) for i in lo_exact],
             T.StructType([T.StructField("tid", T.IntegerType()),
                           T.StructField("lo", value_type), T.StructField("hi", value_type)]))
         # The bounds table has one row per target, so its broadcast size is fixed.

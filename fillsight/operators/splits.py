@@ -20,10 +20,12 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fillsight.functions.columns import clip01
 from fillsight.operators.features import TARGET
 from fillsight.operators.quantiles import select_ranks
+from fillsight.functions.frames import local_frame
 
 TIE_LIMIT = 100_000
 REPEAT_CHUNK = 100_000
@@ -86,8 +88,9 @@ def random_holdout(dataset: DataFrame, test_share: float = 0.2, seed: int = 42,
             plan.append(values + ("test", take))
         if r["_n"] - take:
             plan.append(values + ("train", r["_n"] - take))
-    schema = dataset.select(*cols).schema.add("split", "string").add("_n", "long")
-    regenerated = _repeat_rows(spark.createDataFrame(plan, schema), "_n")
+    schema = T.StructType(list(dataset.select(*cols).schema.fields)
+                          + [T.StructField("split", T.StringType()), T.StructField("_n", T.LongType())])
+    regenerated = _repeat_rows(local_frame(spark, plan, schema), "_n")
     return clear.unionByName(regenerated)
 
 
@@ -111,7 +114,7 @@ def global_positions(df: DataFrame, order_cols: list[str], seed: int = 7) -> Dat
     for pid, c in counts:
         offsets.append((pid, acc))
         acc += c
-    off = spark.createDataFrame(offsets, "_pid INT, _offset LONG")
+    off = local_frame(spark, offsets, "_pid INT, _offset LONG")
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
     return (tagged.join(F.broadcast(off), "_pid")
             .withColumn("position", F.col("_offset") + local + 1)

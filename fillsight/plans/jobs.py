@@ -12,7 +12,7 @@ from __future__ import annotations
 import logging
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fillsight.functions.columns import clip01, fulfillment_rate
@@ -24,6 +24,7 @@ from fillsight.operators import quality as Q
 from fillsight.operators import review as R
 from fillsight.operators import splits as SP
 from fillsight.sources import tables as S
+from fillsight.functions.frames import local_frame
 
 log = logging.getLogger(__name__)
 
@@ -130,7 +131,7 @@ def training_report_job(spark: SparkSession, tables: dict[str, DataFrame], out:
     """
     findings, passed, counts = validation_gate(spark, tables, os.path.join(out, "validation"))
     if not passed:
-        return spark.createDataFrame([], REPORT_SCHEMA)
+        return local_frame(spark, [], REPORT_SCHEMA)
     holdout = build_holdout(tables, os.path.join(out, "holdout"))
     model = fit_candidate(holdout, os.path.join(out, "model"), os.path.join(out, "manifest"))
     split_counts = {r["split"]: r["count"] for r in holdout.groupBy("split").count().collect()}
@@ -144,7 +145,7 @@ def training_report_job(spark: SparkSession, tables: dict[str, DataFrame], out:
         rows.append((name, split_counts.get("train", 0), split_counts.get("test", 0), m["mae"],
                      m["rmse"], m["r2"], m["risk_band_accuracy"], m["critical_high_recall"],
                      allowed, reason))
-    report = spark.createDataFrame(rows, REPORT_SCHEMA)
+    report = local_frame(spark, rows, REPORT_SCHEMA)
     S.write_json_report(report, os.path.join(out, "metrics"))
     S.write_manifest(spark, os.path.join(out, "manifest"),
                      {"stage": DEPLOYMENT_STAGE, "model": os.path.join(out, "model"),
@@ -173,16 +174,20 @@ def batch_predictions_job(spark: SparkSession, tables: dict[str, DataFrame], mod
     predictions_path = os.path.join(out, "predictions")
     _, passed, _ = validation_gate(spark, tables, os.path.join(out, "validation"))
     if not passed:
-        S.write_table(spark.createDataFrame([], PREDICTION_SCHEMA), predictions_path)
+        S.write_table(local_frame(spark, [], PREDICTION_SCHEMA), predictions_path)
         return spark.read.parquet(predictions_path)
     model = load_model(spark, model_path)
     inference = FE.inference_dataset(tables[Q.INVENTORY], tables[Q.PURCHASE_ORDERS],
                                      tables[Q.SALES])
     routed = score_lines(model, inference, thresholds).select(*R.PREDICTION_COLUMNS)
-    observed = routed.observe("scoring", F.count(F.lit(1)).alias("rows_scored"),
+    # Counted while the predictions are written, without another pass.
+    counts = Observation("scoring")
+    observed = routed.observe(counts, F.count(F.lit(1)).alias("rows_scored"),
                               F.count_if(F.col("review_required")).alias("rows_flagged"))
     S.write_table(observed, predictions_path)
-    log.info("batch scoring: %s rows scored", spark.read.parquet(predictions_path).count())
+    summary = {k: int(v) for k, v in counts.get.items()}
+    S.write_manifest(spark, os.path.join(out, "scoring_counts"), summary)
+    log.info("batch scoring: %s", summary)
     return spark.read.parquet(predictions_path)
 
 
@@ -271,7 +276,7 @@ def product_mean_report_job(spark: SparkSession, sales: DataFrame, out: str) ->
     if problem:
         log.warning("fallback training stopped: %s", problem[0]["message"])
         S.write_manifest(spark, os.path.join(out, "gate"), {"message": problem[0]["message"]})
-        return spark.createDataFrame([], FALLBACK_REPORT_SCHEMA)
+        return local_frame(spark, [], FALLBACK_REPORT_SCHEMA)
     split = fallback_split(sales).persist()
     lookup = M.fit_product_means(split.where(F.col("split") == "train"))
     S.write_table(lookup.coalesce(1), os.path.join(out, "lookup"))
@@ -294,7 +299,7 @@ def product_mean_report_job(spark: SparkSession, sales: DataFrame, out: str) ->
         rows.append((name, sum(counts.values()), counts.get("train", 0), counts.get("test", 0),
                      m["mae"], m["rmse"], m["risk_band_accuracy"], m["critical_high_recall"],
                      beats))
-    report = spark.createDataFrame(rows, FALLBACK_REPORT_SCHEMA)
+    report = local_frame(spark, rows, FALLBACK_REPORT_SCHEMA)
     S.write_json_report(report, os.path.join(out, "metrics"))
     return report
 

@@ -28,6 +28,7 @@ from fillsight.plans import jobs as J
 from fillsight.session import work_folder
 from fillsight.sources import tables as S
 from fillsight.streaming import requests as ST
+from fillsight.functions.frames import local_frame
 
 
 @lru_cache(maxsize=1)
@@ -247,13 +248,13 @@ def ordered_holdout(spark, data_dir):
 def impute_features(spark, data_dir):
     fit = _fit_set(spark, data_dir)
     numeric, categorical = M.model_columns(fit)
-    return spark.createDataFrame(M.fill_values(fit, numeric, categorical), M.FILL_SCHEMA)
+    return local_frame(spark, M.fill_values(fit, numeric, categorical), M.FILL_SCHEMA)
 
 
 def approx_impute_medians(spark, data_dir):
     fit = _fit_set(spark, data_dir)
     numeric, categorical = M.model_columns(fit)
-    return spark.createDataFrame(M.fill_values(fit, numeric, categorical, approximate=True),
+    return local_frame(spark, M.fill_values(fit, numeric, categorical, approximate=True),
                                  M.FILL_SCHEMA)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fillsight.functions.columns import text_number
+from fillsight.functions.frames import local_frame
 
 SOURCE_TABLES = ("product_inventory", "purchase_orders", "sales_invoiced")
 REQUEST_TABLE = "order_requests"
@@ -98,7 +99,7 @@ def export_predictions_text(predictions: DataFrame) -> DataFrame:
 
 def write_manifest(spark: SparkSession, path: str, content: dict) -> None:
     """A small JSON document (one line) through the cluster file system."""
-    spark.createDataFrame([(json.dumps(content, sort_keys=True),)], "value STRING") \
+    local_frame(spark, [(json.dumps(content, sort_keys=True),)], "value STRING") \
         .coalesce(1).write.mode("overwrite").text(path)
 
 

@@ -79,3 +79,4 @@ def test_unseen_category_goes_to_the_rest(spark):
     model = B.BoostedTrees([tree], [], ["cat"])
     df = spark.createDataFrame([("b",), ("zzz",)], "cat STRING")
     assert [r[0] for r in model.transform(df).select("prediction").collect()] == [0.9, 0.3]
+
