@@ -303,27 +303,40 @@ def renumber(findings: DataFrame, order_col: str) -> DataFrame:
                     *[F.col(f"f.{c}") for c in FINDING_SCHEMA.names if c != "seq"]))
 
 
+def _table_findings(df: DataFrame, table: str) -> tuple[list[tuple], int]:
+    """Findings of one table and its row count, from one aggregate (a few values)."""
+    spark = df.sparkSession
+    if missing_columns(df, table):
+        rows = [tuple(r) for r in required_columns_finding(spark, df, table).collect()]
+        return rows, df.count()
+    checks = table_checks(df, table)
+    row = df.agg(F.count(F.lit(1)).alias("_rows"),
+                 *[c.count.cast("long").alias(f"n{i}") for i, c in enumerate(checks)]).first()
+    label = TABLE_LABELS[table]
+    found = [(0, label, c.check_name, c.column_name, c.severity, row[f"n{i}"],
+              f"{c.prefix}{row[f'n{i}']}{c.suffix}")
+             for i, c in enumerate(checks) if row[f"n{i}"] > 0]
+    return found, row["_rows"]
+
+
 def validate_source_tables(tables: dict[str, DataFrame]) -> tuple[DataFrame, bool, dict[str, int]]:
     """Run every table's checks, then the cross-table checks if nothing failed so far.
 
-    Returns the findings (materialised; they are a few rows), whether the run passes
-    (no finding is an error) and the row count of each table.
+    Each table costs one aggregate, which also yields its row count.  Returns the
+    findings (a few rows), whether the run passes (no finding is an error) and the row
+    count of each table.
     """
     spark = next(iter(tables.values())).sparkSession
-    parts = []
-    for order, table in enumerate([INVENTORY, PURCHASE_ORDERS, SALES]):
-        parts.append(validate_table(tables[table], table)
-                     .withColumn("_order", F.lit(order)))
-    local = None
-    for p in parts:
-        local = p if local is None else local.unionByName(p)
-    rows = local.orderBy("_order", "seq").collect()
-    findings = [tuple(r[c] for c in FINDING_SCHEMA.names) for r in rows]
+    findings: list[tuple] = []
+    row_counts = {}
+    for table in (INVENTORY, PURCHASE_ORDERS, SALES):
+        found, rows = _table_findings(tables[table], table)
+        findings += found
+        row_counts[table] = rows
     if not any(f[4] == "error" for f in findings):
         findings += [tuple(r) for r in cross_table_findings(tables)
                      .select(*FINDING_SCHEMA.names).orderBy("seq").collect()]
-    findings = [(i + 1,) + f[1:] for i, f in enumerate(findings)]
-    row_counts = {t: tables[t].count() for t in (INVENTORY, PURCHASE_ORDERS, SALES)}
+    findings = [(i + 1,) + tuple(f[1:]) for i, f in enumerate(findings)]
     passed = not any(f[4] == "error" for f in findings)
     return local_frame(spark, findings, FINDING_SCHEMA), passed, row_counts
 

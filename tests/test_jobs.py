@@ -138,7 +138,7 @@ def test_csv_source_round_trip(spark):
     folder = tempfile.mkdtemp(prefix="fillsight-csv-")
     path = os.path.join(folder, "sales.csv")
     with open(path, "w", encoding="utf-8") as fh:
-        fh.write("﻿SO_Number,Pharmacy_Name,Product,Quantity_Ordered,Quantity_Invoiced,Unit_Price,Extra\n")
+        fh.write("\ufeffSO_Number,Pharmacy_Name,Product,Quantity_Ordered,Quantity_Invoiced,Unit_Price,Extra\n")
         fh.write('SO_1,"Pharmacy ""A""",X,10,abc,2.5,z\n')
         fh.write("SO_2, B ,X,NA,3,1e2,z\n")
     df = S.read_csv_source(spark, path, "sales_invoiced", null_tokens=("NA",))
