@@ -6,12 +6,13 @@ positions are split into chunks.  Two signatures with at most ``2 * CHUNKS - 1``
 have, by the pigeonhole principle, a chunk with at most one difference; a key is therefore
 made of each chunk with each of its positions left out, and such signatures share a key.
 Documents as similar as the threshold miss every key with a probability of about 1 in
-10,000, and more similar ones far less often.  Pairs with a common key are confirmed on the
-full shingle sets.
+10,000, and more similar ones far less often.  Pairs with a common key whose signatures are
+close enough are confirmed on the full shingle sets.
 
 Groups of copies are never paired with each other: equal sets are one member, each bucket
 first links its members to one of them, and only members that are still in different
-components are compared after that.
+components are compared after that.  Large groups of edited copies leave many of them; there the
+shingles that no other candidate has bound what two documents can have in common.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fillsight.llm.components import connected_components
@@ -29,7 +30,10 @@ from fillsight.session import work_folder
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
-CHUNKS, CHUNK_VALUES, VALUE_BITS = 12, 6, 16
+CHUNKS, CHUNK_VALUES = 12, 6
+#: Two bits of each of the 72 values form a sketch.  At the least similarity 18 of its 144
+#: bits differ, give or take 5; pairs beyond this number are not compared in full.
+SKETCH_DISTANCE = 40
 
 _random = np.random.default_rng(20)
 _FACTORS = _random.integers(0, 1 << 32, CHUNKS * CHUNK_VALUES, dtype=np.uint32) | np.uint32(1)
@@ -53,21 +57,32 @@ def shingles(column: pa.Array, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, n
     return mix(out), ends
 
 
-def index_keys(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The keys of each row's signature, rows by CHUNKS * CHUNK_VALUES; rows must not be empty."""
+def signatures(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """16-bit MinHash values, one row per row of shingles; rows must not be empty."""
     low = values.astype(np.uint32)
-    signature = np.empty((len(bounds) - 1, len(_FACTORS)), np.uint64)
+    out = np.empty((len(bounds) - 1, len(_FACTORS)), np.uint16)
     groups = np.flatnonzero(np.diff(bounds[:-1] >> 16)) + 1
     for i, j in zip([0, *groups.tolist()], [*groups.tolist(), len(bounds) - 1]):
         part, starts = low[bounds[i]:bounds[j]], bounds[i:j] - bounds[i]
         for k, (factor, shift) in enumerate(zip(_FACTORS, _SHIFTS)):
-            signature[i:j, k] = np.minimum.reduceat(part * factor + shift, starts)
-    signature = ((signature & np.uint64((1 << VALUE_BITS) - 1)) + np.uint64(1)) * _WEIGHTS
-    chunks = signature.reshape(-1, CHUNKS, CHUNK_VALUES)
+            out[i:j, k] = np.minimum.reduceat(part * factor + shift, starts).astype(np.uint16)
+    return out
+
+
+def index_keys(signature: np.ndarray) -> np.ndarray:
+    """A key for each chunk of each signature and each of the chunk's positions left out."""
+    weighted = (signature.astype(np.uint64) + np.uint64(1)) * _WEIGHTS
+    chunks = weighted.reshape(-1, CHUNKS, CHUNK_VALUES)
     left_out = np.arange(CHUNKS * CHUNK_VALUES, dtype=np.uint64).reshape(CHUNKS, CHUNK_VALUES)
     return mix(chunks.sum(axis=2, keepdims=True) - chunks + left_out * _STEP).reshape(len(signature), -1)
 
 
+def sketches(signature: np.ndarray) -> np.ndarray:
+    """Two bits of each value, 24 values to a 64-bit integer."""
+    bits = (signature & 3).astype(np.int64).reshape(len(signature), 3, 24)
+    return (bits << (2 * np.arange(24))).sum(axis=2)
+
+
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         values, bounds = shingles(batch.column("text"))
@@ -75,13 +90,25 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in range(batch.num_rows):
             own = np.unique(values[bounds[row]:bounds[row + 1]])
             sizes[row], marks[row] = len(own), own.sum()
+        signature = np.zeros((batch.num_rows, len(_FACTORS)), np.uint16)
         full = np.diff(bounds) > 0
-        keys = index_keys(values, np.append(bounds[:-1][full], bounds[-1])) if full.any() else np.empty((0, 1))
-        ends = np.concatenate([[0], np.cumsum(full * keys.shape[1])]).astype(np.int32)
+        if full.any():
+            signature[full] = signatures(values, np.append(bounds[:-1][full], bounds[-1]))
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(sizes), pa.array(mix(marks).view(np.int64)),
-             pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.ravel().view(np.int64)))],
-            ["doc_id", "n_shingles", "set_hash", "keys"])
+             pa.array([row.tobytes() for row in signature], pa.binary()), *map(pa.array, sketches(signature).T)],
+            ["doc_id", "n_shingles", "set_hash", "signature", "s0", "s1", "s2"])
+
+
+def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, 4096):
+            part = batch.slice(start, 4096)
+            signature = np.frombuffer(b"".join(part.column("signature").to_pylist()), np.uint16).reshape(part.num_rows, -1)
+            keys = index_keys(signature)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys.ravel().view(np.int64)), part.column("id").take(pa.array(np.arange(keys.size) // keys.shape[1]))],
+                ["key", "id"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,40 +142,61 @@ def near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
     """
     work_folder(spark)
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    signed = texts.mapInArrow(_signed, "doc_id bigint, n_shingles bigint, set_hash bigint, keys array<bigint>")
-    signed = signed.checkpoint()
+    signed = texts.mapInArrow(_signed, "doc_id bigint, n_shingles bigint, set_hash bigint, signature binary, "
+                                       "s0 bigint, s1 bigint, s2 bigint").checkpoint()
     equal = (signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
              .groupBy("set_hash", "n_shingles").agg(F.min("doc_id").alias("first_id")))
-    members = signed.join(equal.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").select(
-        F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), F.explode("keys").alias("key"))
-    bucket = Window.partitionBy("key")
-    order = bucket.orderBy(F.xxhash64("key", "id"), "id").rowsBetween(
+    members = (signed.join(equal.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
+               .dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "id").checkpoint())
+    sketched = members.select("id", F.struct(F.col("n_shingles").alias("n"), "s0", "s1", "s2").alias("sketch"))
+    bucket = Window.partitionBy("key").orderBy(F.xxhash64("key", "id"), "id").rowsBetween(
         Window.unboundedPreceding, Window.unboundedFollowing)
-    crowded = (members.withColumn("hub", F.first(F.struct("id", "n")).over(order))
-               .withColumn("members", F.count("*").over(order))
-               .where("members > 1").select("key", "id", "n", "hub").checkpoint())
+    crowded = (members.select("id", "signature").mapInArrow(_keyed, "key bigint, id bigint")
+               .withColumn("hub", F.first("id").over(bucket)).withColumn("members", F.count("*").over(bucket))
+               .where("members > 1").select("key", "id", "hub").checkpoint())
 
-    def alike(n: str, m: str) -> F.Column:
-        return 100 * F.least(n, m) >= SIMILAR_PERCENT * F.greatest(n, m)
+    def close(a: str, b: str) -> Column:
+        """Sizes and sketches allow the least similarity."""
+        n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
+        differ = sum((F.bit_count(F.col(f"{a}.{part}").bitwiseXOR(F.col(f"{b}.{part}"))) for part in ("s0", "s1", "s2")), F.lit(0))
+        return (100 * F.least(n, m) >= SIMILAR_PERCENT * F.greatest(n, m)) & (differ <= SKETCH_DISTANCE)
 
     involved = crowded.select(F.col("id").alias("doc_id")).distinct()
     sets = (texts.join(involved, "doc_id", "left_semi").mapInArrow(_sets, "id bigint, shingles array<bigint>")
             .dropDuplicates(["id"]).checkpoint())
-    stars = crowded.where((F.col("id") != F.col("hub.id")) & alike("n", "hub.n")).select(
-        F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct()
-    links = _confirmed(stars, sets).checkpoint()
+
+    first = (crowded.where("id <> hub").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
+             .join(sketched.toDF("a", "a_sketch"), "a").join(sketched.toDF("b", "b_sketch"), "b")
+             .where(close("a_sketch", "b_sketch")).select("a", "b").checkpoint())
+    links = _confirmed(first, sets).checkpoint()
     found = connected_components(links)
 
+    # Overlap with any other candidate is at most the shingles that are not a document's alone.
+    candidates = first.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    alone = (sets.join(candidates, "id", "left_semi").select("id", F.explode("shingles").alias("shingle"))
+             .groupBy("shingle").agg(F.count("*").alias("n"), F.min("id").alias("id")).where("n = 1")
+             .groupBy("id").agg(F.count("*").alias("alone")))
+    bounded = candidates.join(alone, "id", "left").select("id", F.coalesce("alone", F.lit(0)).alias("alone"))
+
+    def overlap_possible(a: str, b: str, a_alone: str, b_alone: str) -> Column:
+        n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
+        most = F.least(n - F.col(a_alone), m - F.col(b_alone))
+        known = F.col(a_alone).isNotNull() & F.col(b_alone).isNotNull()
+        return ~known | ((100 + SIMILAR_PERCENT) * most >= SIMILAR_PERCENT * (n + m))
+
     # Members that the first links left outside their hub's component meet the whole bucket.
-    of_hub = found.select(F.col("id").alias("hub_id"), F.col("component").alias("hub_component"))
-    placed = (crowded.withColumn("hub_id", F.col("hub.id")).join(found, "id", "left").join(of_hub, "hub_id", "left")
-              .select("key", "id", "n", F.coalesce("component", "id").alias("component"),
-                      F.coalesce("hub_component", "hub_id").alias("hub_component")))
-    apart = placed.where("component <> hub_component").select(
-        "key", F.col("id").alias("other"), F.col("n").alias("m"), F.col("component").alias("other_component"))
-    rest = (apart.join(placed, "key").where((F.col("component") != F.col("other_component")) & alike("n", "m"))
+    placed = (crowded.join(found, "id", "left").join(found.toDF("hub", "hub_component"), "hub", "left")
+              .withColumn("component", F.coalesce("component", "id"))
+              .withColumn("apart", F.col("component") != F.coalesce("hub_component", "hub"))
+              .join(sketched, "id").join(bounded, "id", "left")
+              .select("key", "id", "component", "apart", "sketch", "alone"))
+    others = placed.where("apart").select("key", F.col("id").alias("other"), F.col("component").alias("other_component"),
+                                          F.col("sketch").alias("other_sketch"), F.col("alone").alias("other_alone"))
+    rest = (others.join(placed, "key")
+            .where((F.col("component") != F.col("other_component")) & close("sketch", "other_sketch")
+                   & overlap_possible("sketch", "other_sketch", "alone", "other_alone"))
             .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
-            .join(stars, ["a", "b"], "left_anti"))
+            .join(first, ["a", "b"], "left_anti"))
     more = _confirmed(rest, sets).checkpoint()
     if not more.isEmpty():
         found = connected_components(links.union(more))
