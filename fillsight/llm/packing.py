@@ -30,6 +30,8 @@ from fillsight.llm.words import SPACE, hash_words, slices, text_bytes
 SEQUENCE_TOKENS = 2048
 QUADRATIC_TOKENS = 2048
 BLOCK_TOKENS = 4 << 20
+#: Text encoded at once; a part that repeats within it is encoded once.
+SLICE_BYTES = 8 << 20
 #: The id appended to every document.
 END_OF_DOCUMENT = 1
 #: How the vocabulary's tokenizer cuts text before merging bytes.
@@ -154,7 +156,7 @@ def _packer(rank_file: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence = TaskContext.get().partitionId() << 40
         ids, tokens, size = [], [], 0
-        for batch in slices(batches):
+        for batch in slices(batches, SLICE_BYTES):
             own, bounds = token_ids(batch.column("text"), rank_file)
             own = np.insert(own, bounds[1:], END_OF_DOCUMENT).astype(np.uint32)
             bounds = bounds + np.arange(len(bounds))
