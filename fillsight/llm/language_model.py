@@ -21,14 +21,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fillsight.llm.words import mix, row_words, slices
+from fillsight.llm.words import row_words, slices
 from fillsight.session import work_folder
 
 OWN_STATES = 500
 COMMON_WORDS = 1 << 17
 EM_ROUNDS = 40
-#: The token that closes every document.
-END = mix(np.array([1], np.uint64))
+#: The token that closes every document: the hash of an empty word.
+END = np.zeros(1, np.uint64)
 _MERGE_AT = 1 << 22
 
 
@@ -169,6 +169,7 @@ def _score(found: Vocabulary, after: np.ndarray) -> Callable[[Iterator[pa.Record
             ids, starts = batch.column("doc_id"), bounds[:-1]
             common = at < len(found.words)
             n = batch.num_rows
+            # Rows with sums have random keys, which spread them over all tasks of the join.
             yield _scored(ids, np.full(n, -1), np.random.default_rng(bounds[-1]).integers(0, 1 << 62, n), np.diff(bounds),
                           np.add.reduceat(common.astype(np.int64), starts),
                           np.add.reduceat(base[at], starts), np.add.reduceat(log_after[pairs] + within[at], starts))
