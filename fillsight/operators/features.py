@@ -1,9 +1,8 @@
 """Per-row measures, per-product features and the model input tables.
 
 Product features are aggregated **before** they are joined to sales lines, so each sales
-row gets exactly one match and the join carries one small row per product.  That table
-is broadcast only after its row count is checked (``join_product_table``); above the
-limit the join shuffles on the product key and adaptive execution splits hot products.
+row gets exactly one match and the join carries one small row per product.  Adaptive
+execution broadcasts those tables when they are small and splits hot products otherwise.
 """
 
 from __future__ import annotations
@@ -38,9 +37,6 @@ CATEGORICAL_FEATURES = ["Pharmacy_Name", "Product", "inv_product_category", "inv
 NUMERIC_FEATURES = ["Quantity_Ordered", "Unit_Price", "order_value"] + [
     c for c in INVENTORY_FEATURES + PURCHASE_FEATURES if c not in CATEGORICAL_FEATURES]
 
-# Product tables above this many rows are joined by a shuffle instead of a broadcast.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def sales_base(sales: DataFrame, include_target: bool = True) -> DataFrame:
     """Sales lines with order value and, optionally, the unclipped fulfilment rate."""
@@ -143,34 +139,28 @@ def product_context(inventory: DataFrame, purchase_orders: DataFrame) -> DataFra
 
 
 def join_product_table(lines: DataFrame, products: DataFrame, line_key: str = "Product",
-                       product_key: str = "Product_Name",
-                       row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Left-join lines to a per-product table on the exact product name.
+                       product_key: str = "Product_Name") -> DataFrame:
+    """Left-join lines to a per-product table on the exact product name."""
+    joined = lines.join(products, lines[line_key] == products[product_key], "left")
+    return joined.drop(products[product_key]) if line_key != product_key else joined
+
+
+def join_product_features(lines: DataFrame, inventory: DataFrame, purchase_orders: DataFrame) -> DataFrame:
+    """Lines with the inventory and purchase features of their product.
 
-    The product table is broadcast only when its counted size is within ``row_limit``;
-    otherwise both sides shuffle on the product and adaptive skew handling splits the
-    hot products.  ``products`` should be persisted by the caller when reused.
+    Two left joins to grouped tables: a query that uses no column of one drops that join.
     """
-    small = products.limit(row_limit + 1).count() <= row_limit
-    right = F.broadcast(products) if small else products
-    joined = lines.join(right, lines[line_key] == right[product_key], "left")
-    if line_key != product_key:
-        joined = joined.drop(right[product_key])
-    return joined
+    return join_product_table(join_product_table(lines, inventory_features(inventory)), purchase_features(purchase_orders))
 
 
-def training_dataset(inventory: DataFrame, purchase_orders: DataFrame, sales: DataFrame,
-                     context: DataFrame | None = None) -> DataFrame:
+def training_dataset(inventory: DataFrame, purchase_orders: DataFrame, sales: DataFrame) -> DataFrame:
     """Per sales line: the target and the 26 model inputs (one row per sales row)."""
-    ctx = context if context is not None else product_context(inventory, purchase_orders)
-    return join_product_table(sales_base(sales, True), ctx).select(*TRAINING_COLUMNS)
+    return join_product_features(sales_base(sales, True), inventory, purchase_orders).select(*TRAINING_COLUMNS)
 
 
-def inference_dataset(inventory: DataFrame, purchase_orders: DataFrame, sales: DataFrame,
-                      context: DataFrame | None = None) -> DataFrame:
+def inference_dataset(inventory: DataFrame, purchase_orders: DataFrame, sales: DataFrame) -> DataFrame:
     """As ``training_dataset`` without the target; never reads ``Quantity_Invoiced``."""
-    ctx = context if context is not None else product_context(inventory, purchase_orders)
-    return join_product_table(sales_base(sales, False), ctx).select(*INFERENCE_COLUMNS)
+    return join_product_features(sales_base(sales, False), inventory, purchase_orders).select(*INFERENCE_COLUMNS)
 
 
 def model_inputs(dataset: DataFrame) -> DataFrame:

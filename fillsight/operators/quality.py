@@ -402,7 +402,7 @@ def first_invalid_sale(sales: DataFrame) -> DataFrame:
                   .agg(F.min(F.struct(*[F.col(c) for c in rest])).alias("first"),
                        F.count(F.lit(1)).alias("rows")))
     first = {c: F.col(f"first.{c}") for c in rest}
-    num = {c: first[c].cast("double") for c in ("Quantity_Ordered", "Quantity_Invoiced",
+    num = {c: first[c].try_cast("double") for c in ("Quantity_Ordered", "Quantity_Invoiced",
                                                  "Unit_Price")}
     rule = F.lit(None).cast("string")
     for c in ("Unit_Price", "Quantity_Invoiced", "Quantity_Ordered"):

@@ -1,170 +1,88 @@
 """Exact order statistics without collecting a column into one task.
 
-Spark's exact ``percentile``/``median`` aggregates buffer every value of a group in one
-task, which does not survive a very large training set.  ``select_ranks`` finds the
-values at given ranks exactly by repeated histogram refinement: each pass is one
-distributed aggregate that counts values per bucket inside the current interval of every
-target, and the driver narrows each interval to the bucket that holds its rank.  Only the
-bucket counts (targets x buckets rows) reach the driver.  When an interval holds few
-enough values they are fetched and the rank is read off directly.
-
-The long input has two columns, ``key`` (which series) and ``value`` (numeric, non-null,
-not NaN).  Ranks are 0-based positions in ascending order.
+Spark's exact ``percentile`` and ``median`` buffer every value of a group in one task, which
+does not survive a very large training set.  Here each pass asks ``percentile_approx`` for two
+values just below and just above each wanted rank and counts how many values lie before and
+between them.  The interval shrinks some thousandfold per pass, whatever the distribution, so
+a few passes over all columns at once find the exact values; only they reach the driver.
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from fillsight.functions.frames import local_frame
 
-BUCKETS = 1024
-FETCH_LIMIT = 2_000
-MAX_PASSES = 64
+ACCURACY = 10_000
 
 
-def series_stats(long_df: DataFrame) -> dict:
-    """Count, min and max of each series (one aggregate)."""
-    rows = long_df.groupBy("key").agg(F.count("value").alias("n"), F.min("value").alias("lo"),
-                                      F.max("value").alias("hi")).collect()
-    return {r["key"]: (r["n"], r["lo"], r["hi"]) for r in rows}
+def _number(column: str) -> Column:
+    """The column as a double, with NaN as null."""
+    return F.nanvl(F.col(column).cast("double"), F.lit(None).cast("double")).alias(column)
 
 
-def select_ranks(long_df: DataFrame, targets: dict, stats: dict | None = None) -> dict:
-    """Exact values at 0-based ranks: ``{key: [rank, ...]}`` -> ``{(key, rank): value}``.
+def order_statistics(df: DataFrame, ranks: dict[str, set[int]], counts: dict[str, int]
+                     ) -> dict[tuple[str, int], tuple[float, int]]:
+    """Values at 0-based ascending ranks, and how many values are smaller.
 
-    Each result also reports how many values are strictly below it via
-    ``select_ranks.below`` semantics: the returned dict maps to ``(value, below)``.
+    The columns are doubles without NaN; ``counts`` holds their numbers of non-null values.
     """
-    spark = long_df.sparkSession
-    stats = stats if stats is not None else series_stats(long_df)
-    value_type = long_df.schema["value"].dataType
-    # Active targets: (key, rank) -> [lo, hi, below, count_in_interval]
-    active = {}
-    done = {}
-    for key, ranks in targets.items():
-        n, lo, hi = stats.get(key, (0, None, None))
-        for r in ranks:
-            if n == 0 or r < 0 or r >= n:
-                continue
-            active[(key, r)] = [lo, hi, 0, n]
-    for _ in range(MAX_PASSES):
-        for t, (lo, hi, below, cnt) in list(active.items()):
-            if lo == hi:
-                done[t] = (lo, below)
-                del active[t]
-        if not active:
-            break
-        fetch = {t: v for t, v in active.items() if v[3] <= FETCH_LIMIT}
-        refine = {t: v for t, v in active.items() if v[3] > FETCH_LIMIT}
-        ids = {t: i for i, t in enumerate(active)}
-        bounds = local_frame(spark, [(ids[t], t[0], float(v[0]), float(v[1]), t in fetch) for t, v in active.items()],
-            T.StructType([T.StructField("tid", T.IntegerType()),
-                          T.StructField("key", long_df.schema["key"].dataType),
-                          T.StructField("lo_d", T.DoubleType()),
-                          T.StructField("hi_d", T.DoubleType()),
-                          T.StructField("fetch", T.BooleanType())]))
-        lo_exact = {ids[t]: v[0] for t, v in active.items()}
-        hi_exact = {ids[t]: v[1] for t, v in active.items()}
-        # Exact interval ends, carried as literals of the value type, for the filter.
-        ends = local_frame(spark, [(i, lo_exact[i], hi_exact[i]) for i in lo_exact],
-            T.StructType([T.StructField("tid", T.IntegerType()),
-                          T.StructField("lo", value_type), T.StructField("hi", value_type)]))
-        # The bounds table has one row per target, so its broadcast size is fixed.
-        inside = (long_df.join(F.broadcast(bounds.join(ends, "tid")), "key")
-                  .where((F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi"))))
-        width = F.col("hi_d") - F.col("lo_d")
-        bucket = F.when(width > 0, F.least(
-            F.floor((F.col("value").cast("double") - F.col("lo_d")) / width * BUCKETS),
-            F.lit(BUCKETS - 1))).otherwise(F.lit(0))
-        hist_rows = []
-        fetched_rows = []
-        if refine:
-            hist_rows = (inside.where(~F.col("fetch")).groupBy("tid", bucket.alias("b"))
-                         .agg(F.count(F.lit(1)).alias("c"), F.min("value").alias("mn"),
-                              F.max("value").alias("mx")).collect())
-        if fetch:
-            fetched_rows = inside.where(F.col("fetch")).select("tid", "value").collect()
-        by_tid = {i: t for t, i in ids.items()}
-        hist = defaultdict(list)
-        for r in hist_rows:
-            hist[r["tid"]].append((r["b"], r["c"], r["mn"], r["mx"]))
-        values = defaultdict(list)
-        for r in fetched_rows:
-            values[r["tid"]].append(r["value"])
-        for tid, t in by_tid.items():
-            lo, hi, below, cnt = active[t]
-            want = t[1] - below
-            if t in fetch:
-                vals = sorted(values[tid])
-                v = vals[want]
-                done[t] = (v, below + sum(1 for x in vals if x < v))
-                del active[t]
-                continue
-            acc = 0
-            for b, c, mn, mx in sorted(hist[tid]):
-                if acc + c > want:
-                    active[t] = [mn, mx, below + acc, c]
-                    break
-                acc += c
-    if active:
-        raise RuntimeError("rank selection did not converge")
-    return done
-
-
-def long_form(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Stack numeric columns into (key, value) rows, dropping nulls and NaN."""
-    pairs = F.array(*[F.struct(F.lit(c).alias("key"), F.col(c).cast("double").alias("value"))
-                      for c in columns])
-    return (df.select(F.inline(pairs))
-            .where(F.col("value").isNotNull() & ~F.isnan("value")))
+    found: dict[tuple[str, int], tuple[float, int]] = {}
+    # Per target: interval ends, values before it, values in it, ranks to leave on each side.
+    wanted = {(c, r): (-math.inf, math.inf, 0, counts[c], 0) for c, own in ranks.items() for r in own}
+    while wanted:
+        targets = list(wanted.items())
+        bounds = df.agg(*(_around(c, r, *state).alias(f"t{i}") for i, ((c, r), state) in enumerate(targets))).first()
+        sizes = df.agg(*(F.array(F.count_if(F.col(c) < low), F.count_if(F.col(c) <= high)).alias(f"t{i}")
+                         for i, (((c, _), _), (low, high)) in enumerate(zip(targets, bounds)))).first()
+        for ((c, r), state), (low, high), (before, upto) in zip(targets, bounds, sizes):
+            if not before <= r < upto:
+                wanted[c, r] = (*state[:4], 2 * state[4] + 1)
+            elif low == high:
+                found[c, r] = (low, before)
+                del wanted[c, r]
+            else:
+                wanted[c, r] = (low, high, before, upto - before, 0)
+    return found
+
+
+def _around(column: str, rank: int, low: float, high: float, before: int, n: int, slack: int) -> Column:
+    """Two values that enclose the rank; the summary of few values is exact and needs no room."""
+    slack += 0 if n <= ACCURACY // 2 else math.ceil(2 * n / ACCURACY)
+    at = [min(max((rank - before + 0.5 + side) / n, 0.0), 1.0) for side in (-slack, slack)]
+    inside = F.when(F.col(column).between(low, high), F.col(column))
+    return F.percentile_approx(inside, F.array(*map(F.lit, at)), ACCURACY)
+
+
+def _ranked(df: DataFrame, columns: list[str], ranks) -> tuple[dict[str, int], dict[tuple[str, int], tuple[float, int]]]:
+    """Counts of the columns, and their order statistics at ``ranks(count)``."""
+    numbers = df.select(*map(_number, columns)).persist()
+    counts = numbers.agg(*(F.count(c).alias(c) for c in columns)).first().asDict()
+    found = order_statistics(numbers, {c: ranks(n) for c, n in counts.items() if n}, counts)
+    numbers.unpersist()
+    return counts, found
 
 
 def exact_medians(df: DataFrame, columns: list[str]) -> dict[str, float | None]:
     """Exact median of each column (mean of the two middle values for an even count)."""
-    long_df = long_form(df, columns).persist()
-    stats = series_stats(long_df)
-    targets = {}
-    for c in columns:
-        n = stats.get(c, (0, None, None))[0]
-        if n:
-            targets[c] = sorted({(n - 1) // 2, n // 2})
-    picked = select_ranks(long_df, targets, stats)
-    out = {}
-    for c in columns:
-        n = stats.get(c, (0, None, None))[0]
-        if not n:
-            out[c] = None
-            continue
-        a = picked[(c, (n - 1) // 2)][0]
-        b = picked[(c, n // 2)][0]
-        out[c] = (a + b) / 2.0
-    long_df.unpersist()
-    return out
+    if not columns:
+        return {}
+    counts, found = _ranked(df, columns, lambda n: {(n - 1) // 2, n // 2})
+    return {c: (found[c, (n - 1) // 2][0] + found[c, n // 2][0]) / 2 if n else None for c, n in counts.items()}
 
 
 def interpolated_quantiles(df: DataFrame, column: str, qs: list[float]) -> tuple[int, dict]:
     """Linear-interpolation quantiles at 0-based position q * (n - 1)."""
-    long_df = long_form(df, [column]).persist()
-    stats = series_stats(long_df)
-    n = stats.get(column, (0, None, None))[0]
-    if not n:
-        return 0, {q: None for q in qs}
-    ranks = set()
-    for q in qs:
-        pos = q * (n - 1)
-        ranks.update({math.floor(pos), min(math.floor(pos) + 1, n - 1)})
-    picked = select_ranks(long_df, {column: sorted(ranks)}, stats)
-    out = {}
+    def around(n: int) -> set[int]:
+        return {min(math.floor(q * (n - 1)) + up, n - 1) for q in qs for up in (0, 1)}
+
+    counts, found = _ranked(df, [column], around)
+    n, out = counts[column], {}
     for q in qs:
-        pos = q * (n - 1)
-        lo_i = math.floor(pos)
-        hi_i = min(lo_i + 1, n - 1)
-        a, b = picked[(column, lo_i)][0], picked[(column, hi_i)][0]
-        out[q] = a + (b - a) * (pos - lo_i)
-    long_df.unpersist()
+        at = q * (n - 1)
+        low = math.floor(at) if n else 0
+        if n:
+            a, b = found[column, low][0], found[column, min(low + 1, n - 1)][0]
+        out[q] = (a if a == b else a + (b - a) * (at - low)) if n else None
     return n, out

@@ -1,12 +1,10 @@
 """Train/test splits with exact sizes that do not depend on partitioning.
 
 * ``random_holdout`` -- a seeded pseudo-random split with exactly ``ceil(n * share)`` test
-  rows.  Each row gets a seeded 64-bit hash of its whole content; the test rows are those
-  whose hash is below the exact k-th smallest hash (found by distributed rank selection).
-  Rows that share the cut-off hash are identical copies (or, very rarely, a collision);
-  they are reduced to distinct rows with counts and re-emitted in the exact numbers
-  needed, so even a group of copies that holds a third of the table is never handled in
-  one task.
+  rows.  Each row gets a seeded hash of the values that come from the sales line itself:
+  averaged product features differ in their last bits with the order of summation.  The test
+  rows are those below the exact k-th smallest hash; rows that share it are copies, and are
+  numbered by a distributed sort.
 * ``ordered_holdout`` -- a positional split: rows are sorted by the given columns (a
   range shuffle; identical rows are spread by a random tie-breaker so a hot row does not
   land in one partition), written to the checkpoint folder, and numbered by adding each
@@ -20,17 +18,12 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from fillsight.functions.columns import clip01
 from fillsight.operators.features import TARGET
-from fillsight.operators.quantiles import select_ranks
+from fillsight.operators.quantiles import order_statistics
 from fillsight.functions.frames import local_frame
 
-TIE_LIMIT = 100_000
-REPEAT_CHUNK = 100_000
-
-
 def exact_ceil(n: int, share: float) -> int:
     """ceil(n * share) with the share read as the decimal it is written as."""
     return math.ceil(n * Fraction(str(share)))
@@ -40,58 +33,27 @@ def exact_floor(n: int, share: float) -> int:
     return math.floor(n * Fraction(str(share)))
 
 
-def _repeat_rows(small: DataFrame, count_col: str) -> DataFrame:
-    """Emit each row ``count_col`` times, in chunks, so a large count spreads over tasks."""
-    chunks = small.withColumn("_chunk", F.explode(F.sequence(
-        F.lit(0).cast("long"), (F.ceil(F.col(count_col) / REPEAT_CHUNK) - 1).cast("long"))))
-    chunks = chunks.repartition("_chunk")
-    size = F.least(F.lit(REPEAT_CHUNK).cast("long"),
-                   F.col(count_col) - F.col("_chunk") * REPEAT_CHUNK)
-    return (chunks.withColumn("_i", F.explode(F.sequence(F.lit(1).cast("long"), size)))
-            .drop("_chunk", "_i", count_col))
-
-
 def random_holdout(dataset: DataFrame, test_share: float = 0.2, seed: int = 42,
                    target: str = TARGET) -> DataFrame:
     """Rows with a target, the target clipped to [0, 1], and ``split`` 'train' or 'test'."""
     if target not in dataset.columns:
         raise ValueError(f"the dataset has no target column {target!r}")
-    spark = dataset.sparkSession
-    cols = dataset.columns
-    rows = (dataset.where(F.col(target).isNotNull())
-            .withColumn(target, clip01(F.col(target)))
-            .withColumn("_h", F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])))
-    rows = rows.persist()
+    columns = dataset.columns
+    own = [c for c in columns if not c.startswith(("inv_", "po_"))]
+    # 53 bits, which a double holds exactly.
+    order = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *own), 11).cast("double")
+    rows = (dataset.where(F.col(target).isNotNull()).withColumn(target, clip01(F.col(target)))
+            .withColumn("_order", order))
     n = rows.count()
     k = exact_ceil(n, test_share)
     if k == 0:
-        out = rows.withColumn("split", F.lit("train")).select(*cols, "split")
-        return out
-    picked = select_ranks(rows.select(F.lit("h").alias("key"), F.col("_h").alias("value")),
-                          {"h": [k - 1]})
-    cut, below = picked[("h", k - 1)]
-    clear = (rows.where(F.col("_h") != cut)
-             .withColumn("split", F.when(F.col("_h") < cut, "test").otherwise("train"))
-             .select(*cols, "split"))
-    need = k - below
-    tied = rows.where(F.col("_h") == cut).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    tied_rows = tied.limit(TIE_LIMIT + 1).collect()
-    if len(tied_rows) > TIE_LIMIT:
-        raise RuntimeError("too many distinct rows share the cut-off hash")
-    tied_rows.sort(key=lambda r: repr(tuple(r[c] for c in cols)))
-    plan = []
-    for r in tied_rows:
-        take = min(need, r["_n"])
-        need -= take
-        values = tuple(r[c] for c in cols)
-        if take:
-            plan.append(values + ("test", take))
-        if r["_n"] - take:
-            plan.append(values + ("train", r["_n"] - take))
-    schema = T.StructType(list(dataset.select(*cols).schema.fields)
-                          + [T.StructField("split", T.StringType()), T.StructField("_n", T.LongType())])
-    regenerated = _repeat_rows(local_frame(spark, plan, schema), "_n")
-    return clear.unionByName(regenerated)
+        return rows.select(*columns, F.lit("train").alias("split"))
+    cut, below = order_statistics(rows.select("_order"), {"_order": {k - 1}}, {"_order": n})["_order", k - 1]
+    clear = rows.where(F.col("_order") != cut).withColumn(
+        "split", F.when(F.col("_order") < cut, "test").otherwise("train"))
+    tied = global_positions(rows.where(F.col("_order") == cut), own).withColumn(
+        "split", F.when(F.col("position") <= k - below, "test").otherwise("train"))
+    return clear.select(*columns, "split").unionByName(tied.select(*columns, "split"))
 
 
 def global_positions(df: DataFrame, order_cols: list[str], seed: int = 7) -> DataFrame:
@@ -124,7 +86,7 @@ def global_positions(df: DataFrame, order_cols: list[str], seed: int = 7) -> Dat
 def ordered_holdout(sales: DataFrame, order_cols: list[str], test_fraction: float = 0.2
                     ) -> DataFrame:
     """The first floor(n * (1 - test_fraction)) rows in order train, the rest test."""
-    positioned = global_positions(sales.select(*order_cols), order_cols).persist()
+    positioned = global_positions(sales.select(*order_cols), order_cols)
     n = positioned.count()
     n_train = exact_floor(n, 1 - Fraction(str(test_fraction)))
     return positioned.withColumn(

@@ -44,10 +44,6 @@ PREDICTION_SCHEMA = ("SO_Number STRING, Product STRING, Pharmacy_Name STRING, "
                      "review_required BOOLEAN, review_reason STRING")
 
 
-class ValidationFailed(Exception):
-    """Raised by callers that want an exception instead of an empty result."""
-
-
 # ---------------------------------------------------------------------------------------
 # Validation gate
 
@@ -58,8 +54,8 @@ def validation_gate(spark: SparkSession, tables: dict[str, DataFrame], out: str
     findings, passed, counts = Q.validate_source_tables(tables)
     S.write_table(findings.coalesce(1), os.path.join(out, "findings"))
     S.write_manifest(spark, os.path.join(out, "row_counts"), counts)
-    for r in findings.where("severity = 'error'").limit(5).collect():
-        log.warning("validation error: %s", r["message"])
+    for r in findings.collect():
+        log.warning("validation %s: %s", r["severity"], r["message"])
     return findings, passed, counts
 
 
@@ -123,17 +119,17 @@ def promotion_allowed(baseline_mae: float | None, candidate_mae: float | None) -
     return candidate_mae <= 0.9 * baseline_mae
 
 
-def training_report_job(spark: SparkSession, tables: dict[str, DataFrame], out: str
-                        ) -> DataFrame:
+def training_report_job(spark: SparkSession, tables: dict[str, DataFrame], out: str, holdout_path: str,
+                        model_path: str, manifest_path: str) -> DataFrame:
     """Validate, build and split the training set, fit baseline and candidate, gate.
 
-    On a failed validation the findings are written and the report is empty.
+    The holdout, the model and the manifest go where scoring and evaluation read them.  On a failed validation the findings are written and the report is empty.
     """
     findings, passed, counts = validation_gate(spark, tables, os.path.join(out, "validation"))
     if not passed:
         return local_frame(spark, [], REPORT_SCHEMA)
-    holdout = build_holdout(tables, os.path.join(out, "holdout"))
-    model = fit_candidate(holdout, os.path.join(out, "model"), os.path.join(out, "manifest"))
+    holdout = build_holdout(tables, holdout_path)
+    model = fit_candidate(holdout, model_path, manifest_path)
     split_counts = {r["split"]: r["count"] for r in holdout.groupBy("split").count().collect()}
     _, base = baseline_metrics(holdout)
     cand = ME.five_metrics(score_holdout(model, holdout), "actual", "predicted")
@@ -147,8 +143,8 @@ def training_report_job(spark: SparkSession, tables: dict[str, DataFrame], out:
                      allowed, reason))
     report = local_frame(spark, rows, REPORT_SCHEMA)
     S.write_json_report(report, os.path.join(out, "metrics"))
-    S.write_manifest(spark, os.path.join(out, "manifest"),
-                     {"stage": DEPLOYMENT_STAGE, "model": os.path.join(out, "model"),
+    S.write_manifest(spark, manifest_path,
+                     {"stage": DEPLOYMENT_STAGE, "model": model_path,
                       "production_promotion_allowed": allowed, "row_counts": counts})
     return report
 
@@ -210,14 +206,11 @@ def product_mean_context(tables: dict[str, DataFrame], thresholds: R.Thresholds
                          ) -> DataFrame:
     """Every sales line scored by the product-mean model fitted on all sales, routed."""
     sales = tables[Q.SALES]
-    lookup = M.fit_product_means(sales).persist()
-    ctx = FE.product_context(tables[Q.INVENTORY], tables[Q.PURCHASE_ORDERS]).select(
-        F.col("Product_Name").alias("_ctx_product"), "inv_zero_stock_rate",
-        "po_short_receipt_rate")
+    lookup = M.fit_product_means(sales)
     lines = M.product_mean_predictions(
         sales.select("SO_Number", "Product", "Pharmacy_Name", "Quantity_Ordered", "Unit_Price"),
         lookup)
-    lines = FE.join_product_table(lines, ctx, "Product", "_ctx_product")
+    lines = FE.join_product_features(lines, tables[Q.INVENTORY], tables[Q.PURCHASE_ORDERS])
     routed = R.add_prediction_context(lines, thresholds)
     return routed.select(*R.PREDICTION_COLUMNS, "inv_zero_stock_rate", "po_short_receipt_rate")
 
@@ -260,7 +253,7 @@ def fit_fallback_lookup(sales: DataFrame, path: str) -> DataFrame:
     """Fit the product-mean lookup on the positional train rows and save it."""
     split = fallback_split(sales)
     lookup = M.fit_product_means(split.where(F.col("split") == "train"))
-    S.write_table(lookup.coalesce(1), path)
+    S.write_table(lookup, path)
     return sales.sparkSession.read.parquet(path)
 
 
@@ -277,9 +270,9 @@ def product_mean_report_job(spark: SparkSession, sales: DataFrame, out: str) ->
         log.warning("fallback training stopped: %s", problem[0]["message"])
         S.write_manifest(spark, os.path.join(out, "gate"), {"message": problem[0]["message"]})
         return local_frame(spark, [], FALLBACK_REPORT_SCHEMA)
-    split = fallback_split(sales).persist()
+    split = fallback_split(sales)
     lookup = M.fit_product_means(split.where(F.col("split") == "train"))
-    S.write_table(lookup.coalesce(1), os.path.join(out, "lookup"))
+    S.write_table(lookup, os.path.join(out, "lookup"))
     lookup = spark.read.parquet(os.path.join(out, "lookup"))
     global_mean = lookup.where("scope = 'global'").first()["mean_rate"]
     test = split.where(F.col("split") == "test").withColumn("actual", fulfillment_rate())
@@ -324,7 +317,7 @@ def product_mean_predictions_job(spark: SparkSession, sales: DataFrame, lookup_p
 def model_diagnostics_job(spark: SparkSession, tables: dict[str, DataFrame], holdout: DataFrame,
                           model: M.CandidateModel, out: str) -> DataFrame:
     """All diagnostics sections of a saved candidate, as (section, item, value) rows."""
-    scored = score_holdout(model, holdout).persist()
+    scored = score_holdout(model, holdout)
     full = FE.training_dataset(tables[Q.INVENTORY], tables[Q.PURCHASE_ORDERS], tables[Q.SALES])
     sections = []
     metrics = ME.five_metrics(scored, "actual", "predicted").drop("all_rows")
@@ -341,7 +334,8 @@ def model_diagnostics_job(spark: SparkSession, tables: dict[str, DataFrame], hol
     sections.append(worst.select(F.lit("worst_fulfillment_groups").alias("section"),
                                  F.concat_ws(":", "slice", "value").alias("item"),
                                  F.col("mean_fulfillment_rate").alias("value")))
-    summary = D.review_summary(product_mean_context(tables))
+    lines = FE.inference_dataset(tables[Q.INVENTORY], tables[Q.PURCHASE_ORDERS], tables[Q.SALES])
+    summary = D.review_summary(score_lines(model, lines))
     sections.append(summary.select(F.lit("review_summary").alias("section"),
                                    F.col("measure").alias("item"), "value"))
     out_df = sections[0]

@@ -2,9 +2,9 @@
 ``<name>.parquet`` and returns a DataFrame.
 
 The work a query leaves behind (findings, holdout, models, sinks, checkpoints) goes under
-the shared work folder in a sub-folder keyed by the data folder and the library's code,
-so reruns over the same data and code reuse it and a changed library never reads stale
-results.
+the shared work folder in a sub-folder keyed by the data files and the library's code,
+so reruns over the same data and code reuse it, and neither changed data nor a changed
+library reads stale results.
 """
 
 from __future__ import annotations
@@ -51,12 +51,22 @@ RUN_TAG = "fillsight.run_tag"
 def data_work(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """The work sub-folder for one data folder, this version of the code and the run tag."""
     tag = spark.conf.get(RUN_TAG, "") or ""
-    key = hashlib.sha1((os.path.abspath(data_dir) + "|" + tag).encode()).hexdigest()[:12]
+    key = hashlib.sha1("|".join((data_dir, tag, S.files_state(spark, data_dir))).encode()).hexdigest()[:12]
     return os.path.join(work_folder(spark), "fillsight", f"{key}-{_code_digest()}", *parts)
 
 
-def _sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return S.read_sources(spark, data_dir)
+# Session setting that names a lasting folder for stream progress and sinks.  Without it they
+# belong to one state of data and code, and a changed library starts its streams anew.
+STREAM_FOLDER = "fillsight.stream_folder"
+
+
+def stream_work(spark: SparkSession, data_dir: str, name: str) -> str:
+    folder = spark.conf.get(STREAM_FOLDER, "")
+    return os.path.join(folder, name) if folder else data_work(spark, data_dir, "streams", name)
+
+
+def _sources(spark: SparkSession, data_dir: str, following_month: bool = False) -> dict[str, DataFrame]:
+    return S.read_sources(spark, data_dir, following_month)
 
 
 def _sales(spark, data_dir):
@@ -72,18 +82,19 @@ def _fit_set(spark, data_dir) -> DataFrame:
     return _dataset(spark, data_dir).where(F.col(FE.TARGET).isNotNull())
 
 
-def _holdout(spark, data_dir) -> DataFrame:
-    return J.build_holdout(_sources(spark, data_dir), data_work(spark, data_dir, "holdout"))
+def _training_paths(spark, data_dir, following_month: bool = False) -> tuple[str, str, str]:
+    """Holdout, model and manifest of a month, shared by training, evaluation and scoring."""
+    base = data_work(spark, data_dir, "following_month" if following_month else "month")
+    return tuple(os.path.join(base, name) for name in ("holdout", "model", "manifest"))
 
 
-def _candidate_paths(spark, data_dir):
-    base = data_work(spark, data_dir, "candidate")
-    return os.path.join(base, "model"), os.path.join(base, "manifest")
+def _holdout(spark, data_dir) -> DataFrame:
+    return J.build_holdout(_sources(spark, data_dir), _training_paths(spark, data_dir)[0])
 
 
 def _candidate(spark, data_dir) -> M.CandidateModel:
     """The saved candidate for this data, fitted and saved on first use."""
-    model_path, manifest_path = _candidate_paths(spark, data_dir)
+    _, model_path, manifest_path = _training_paths(spark, data_dir)
     if S.path_exists(spark, os.path.join(model_path, "trees")) and S.path_exists(spark, manifest_path):
         return M.CandidateModel.load(spark, model_path)
     return J.fit_candidate(_holdout(spark, data_dir), model_path, manifest_path)
@@ -171,7 +182,7 @@ def first_invalid_sale(spark, data_dir):
 
 def sales_quarantine(spark, data_dir):
     out = data_work(spark, data_dir, "sales_quarantine")
-    rows = Q.quarantine_sales(_sales(spark, data_dir)).persist()
+    rows = Q.quarantine_sales(_sales(spark, data_dir))
     S.write_table(rows.where(F.col("quarantine_reason").isNull()), os.path.join(out, "clean"))
     S.write_table(rows.where(F.col("quarantine_reason").isNotNull()),
                   os.path.join(out, "quarantined"))
@@ -181,12 +192,12 @@ def sales_quarantine(spark, data_dir):
 
 def validate_requests(spark, data_dir):
     return ST.validate_requests_stream(spark, S.table_path(data_dir, S.REQUEST_TABLE),
-                                       data_work(spark, data_dir, "streams", "validate_requests"))
+                                       stream_work(spark, data_dir, "validate_requests"))
 
 
 def request_dedup(spark, data_dir):
     return ST.dedup_requests_stream(spark, S.table_path(data_dir, S.REQUEST_TABLE),
-                                    data_work(spark, data_dir, "streams", "request_dedup"))
+                                    stream_work(spark, data_dir, "request_dedup"))
 
 
 # --- features ----------------------------------------------------------------------------
@@ -265,7 +276,7 @@ def one_hot_encode(spark, data_dir):
 
 
 def preprocess(spark, data_dir):
-    fit = _fit_set(spark, data_dir).persist()
+    fit = _fit_set(spark, data_dir)
     prep, _, _ = M.fit_preprocessor(fit)
     return prep.transform(fit).select("SO_Number", "features")
 
@@ -296,7 +307,7 @@ def evaluate_model(spark, data_dir):
 
 def product_mean_fit(spark, data_dir):
     path = data_work(spark, data_dir, "product_means")
-    S.write_table(M.fit_product_means(_sales(spark, data_dir)).coalesce(1), path)
+    S.write_table(M.fit_product_means(_sales(spark, data_dir)), path)
     return spark.read.parquet(path)
 
 
@@ -338,12 +349,27 @@ def review_summary(spark, data_dir):
 
 
 def training_report(spark, data_dir):
-    return J.training_report_job(spark, _sources(spark, data_dir),
-                                 data_work(spark, data_dir, "training"))
+    return J.training_report_job(spark, _sources(spark, data_dir), data_work(spark, data_dir, "training"),
+                                 *_training_paths(spark, data_dir))
+
+
+def training_report_clean(spark, data_dir):
+    """The training job over the following month, whose extracts pass validation."""
+    return J.training_report_job(spark, _sources(spark, data_dir, True), data_work(spark, data_dir, "training_following"),
+                                 *_training_paths(spark, data_dir, True))
+
+
+def batch_predictions_clean(spark, data_dir):
+    """Batch scoring of the following month with the model that its training job saved."""
+    _, model_path, manifest_path = _training_paths(spark, data_dir, True)
+    if not S.path_exists(spark, manifest_path):
+        training_report_clean(spark, data_dir)
+    return J.batch_predictions_job(spark, _sources(spark, data_dir, True), model_path,
+                                   data_work(spark, data_dir, "batch_following"))
 
 
 def batch_predictions(spark, data_dir):
-    model_path, _ = _candidate_paths(spark, data_dir)
+    _, model_path, _ = _training_paths(spark, data_dir)
     return J.batch_predictions_job(spark, _sources(spark, data_dir), model_path,
                                    data_work(spark, data_dir, "batch"))
 
@@ -432,14 +458,11 @@ def _static_context(spark, data_dir) -> DataFrame:
 
 
 def score_requests(spark, data_dir):
-    model_path, manifest_path = _candidate_paths(spark, data_dir)
+    _, model_path, manifest_path = _training_paths(spark, data_dir)
     _candidate(spark, data_dir)
     model = J.load_model(spark, model_path)
     manifest = S.read_manifest(spark, manifest_path)
-    verdict_path = os.path.join(data_work(spark, data_dir, "training"), "manifest")
-    verdict = False
-    if S.path_exists(spark, verdict_path):
-        verdict = bool(S.read_manifest(spark, verdict_path).get("production_promotion_allowed"))
+    verdict = bool(manifest.get("production_promotion_allowed"))
     stage = manifest.get("stage", J.DEPLOYMENT_STAGE)
     context = _static_context(spark, data_dir)
 
@@ -453,7 +476,7 @@ def score_requests(spark, data_dir):
     source = S.table_path(data_dir, S.REQUEST_TABLE)
     schema = score(ST.read_request_stream(spark, source)).schema
     return ST.score_requests_stream(spark, source,
-                                    data_work(spark, data_dir, "streams", "score_requests"),
+                                    stream_work(spark, data_dir, "score_requests"),
                                     score, schema)
 
 
@@ -474,7 +497,7 @@ def stream_product_mean_scores(spark, data_dir):
     source = S.table_path(data_dir, S.REQUEST_TABLE)
     schema = score(ST.read_request_stream(spark, source)).schema
     return ST.score_requests_stream(spark, source,
-                                    data_work(spark, data_dir, "streams", "product_mean_scores"),
+                                    stream_work(spark, data_dir, "product_mean_scores"),
                                     score, schema)
 
 

@@ -18,6 +18,10 @@ from fillsight.functions.frames import local_frame
 
 SOURCE_TABLES = ("product_inventory", "purchase_orders", "sales_invoiced")
 REQUEST_TABLE = "order_requests"
+#: The same extracts of the month after, in the same order.
+FOLLOWING_MONTH = ("next_inventory", "next_purchase_orders", "next_sales")
+#: How exported CSV files write a missing value, to tell it from an empty text.
+NULL_TEXT = "\\N"
 
 # Numeric columns of each source table (the rest are text).
 NUMERIC_COLUMNS = {
@@ -36,9 +40,23 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def read_sources(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The three monthly extracts, keyed by table name."""
-    return {name: read_table(spark, folder, name) for name in SOURCE_TABLES}
+def read_sources(spark: SparkSession, folder: str, following_month: bool = False) -> dict[str, DataFrame]:
+    """The three extracts of a month, keyed by table name."""
+    files = FOLLOWING_MONTH if following_month else SOURCE_TABLES
+    return {name: read_table(spark, folder, file) for name, file in zip(SOURCE_TABLES, files)}
+
+
+def files_state(spark: SparkSession, folder: str) -> str:
+    """Names, lengths and times of the source files, which change when the data does."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    state = []
+    for name in (*SOURCE_TABLES, REQUEST_TABLE, *FOLLOWING_MONTH):
+        table = jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
+        if fs.exists(table):
+            state += [f"{name} {file.getPath().getName()} {file.getLen()} {file.getModificationTime()}" for file in fs.listStatus(table)]
+    return "\n".join(sorted(state))
 
 
 def read_csv_source(spark: SparkSession, path: str, table: str,
@@ -48,7 +66,7 @@ def read_csv_source(spark: SparkSession, path: str, table: str,
     Values listed in ``null_tokens`` (for example ``"NA"``) become null.  Columns that
     are absent stay absent, so schema checks can report them.
     """
-    raw = (spark.read.option("header", True).option("escape", '"')
+    raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
            .option("inferSchema", False).option("encoding", "UTF-8")
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
            .csv(path))
@@ -65,9 +83,9 @@ def read_csv_source(spark: SparkSession, path: str, table: str,
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """A headed CSV written by ``write_csv``, every value as text (empty stays empty)."""
-    return (spark.read.option("header", True).option("escape", '"')
-            .option("inferSchema", False).option("emptyValue", "")
+    """A headed CSV written by ``write_csv``, every value as text, exactly as it was."""
+    return (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+            .option("inferSchema", False).option("nullValue", NULL_TEXT)
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .csv(path))
 
@@ -82,8 +100,8 @@ def write_json_report(df: DataFrame, path: str) -> None:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Headed CSV; empty strings stay empty (not quoted) and spaces are kept."""
-    (df.write.mode("overwrite").option("header", True).option("emptyValue", "")
+    """Headed CSV with quotes doubled, spaces kept, empty text quoted and null as NULL_TEXT."""
+    (df.write.mode("overwrite").option("header", True).option("escape", '"').option("nullValue", NULL_TEXT)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 

@@ -72,8 +72,7 @@ def test_training_report_beats_baseline(spark, clean_dir):
 
 
 def test_batch_predictions_and_queue(spark, clean_dir):
-    model_path, manifest = Q._candidate_paths(spark, clean_dir)
-    Q._candidate(spark, clean_dir)
+    Q.training_report(spark, clean_dir)
     preds = Q.batch_predictions(spark, clean_dir)
     rows = preds.collect()
     assert len(rows) == 400
