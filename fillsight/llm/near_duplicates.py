@@ -11,8 +11,9 @@ close enough are confirmed on the full shingle sets.
 
 Groups of copies are never paired with each other: equal sets are one member, each bucket
 first links its members to one of them, and only members that are still in different
-components are compared after that.  Large groups of edited copies leave many of them; there the
-shingles that no other candidate has bound what two documents can have in common.
+components are compared after that.  All buckets order their members alike, so that a group
+has few such hubs.  Large groups of edited copies leave many members apart; there parity bitmaps
+of the shingle sets give a lower bound of how many shingles two documents differ in.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ CHUNKS, CHUNK_VALUES = 12, 6
 #: Two bits of each of the 72 values form a sketch.  At the least similarity 18 of its 144
 #: bits differ, give or take 5; pairs beyond this number are not compared in full.
 SKETCH_DISTANCE = 40
+#: Bits of a parity bitmap: each shingle flips one of them.
+PARITY_BITS = 1024
 
 _random = np.random.default_rng(20)
 _FACTORS = _random.integers(0, 1 << 32, CHUNKS * CHUNK_VALUES, dtype=np.uint32) | np.uint32(1)
@@ -83,21 +86,34 @@ def sketches(signature: np.ndarray) -> np.ndarray:
     return (bits << (2 * np.arange(24))).sum(axis=2)
 
 
+def parity_bitmap(own: np.ndarray) -> np.ndarray:
+    """Parity of the number of shingles that fall on each bit, as 64-bit integers.
+
+    Common shingles cancel out when two bitmaps are combined by exclusive or, so two sets
+    differ in at least as many shingles as their bitmaps differ in bits.
+    """
+    counts = np.bincount((own >> np.uint64(20)).astype(np.int64) % PARITY_BITS, minlength=PARITY_BITS)
+    return np.packbits(counts & 1).view(np.int64)
+
+
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         values, bounds = shingles(batch.column("text"))
         sizes, marks = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.uint64)
+        parity = np.zeros((batch.num_rows, PARITY_BITS // 64), np.int64)
         for row in range(batch.num_rows):
             own = np.unique(values[bounds[row]:bounds[row + 1]])
-            sizes[row], marks[row] = len(own), own.sum()
+            sizes[row], marks[row], parity[row] = len(own), own.sum(), parity_bitmap(own)
         signature = np.zeros((batch.num_rows, len(_FACTORS)), np.uint16)
         full = np.diff(bounds) > 0
         if full.any():
             signature[full] = signatures(values, np.append(bounds[:-1][full], bounds[-1]))
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(sizes), pa.array(mix(marks).view(np.int64)),
-             pa.array([row.tobytes() for row in signature], pa.binary()), *map(pa.array, sketches(signature).T)],
-            ["doc_id", "n_shingles", "set_hash", "signature", "s0", "s1", "s2"])
+             pa.array([row.tobytes() for row in signature], pa.binary()), *map(pa.array, sketches(signature).T),
+             pa.ListArray.from_arrays(pa.array(np.arange(batch.num_rows + 1, dtype=np.int32) * parity.shape[1]),
+                                      pa.array(parity.ravel()))],
+            ["doc_id", "n_shingles", "set_hash", "signature", "s0", "s1", "s2", "parity"])
 
 
 def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,13 +159,13 @@ def near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
     work_folder(spark)
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     signed = texts.mapInArrow(_signed, "doc_id bigint, n_shingles bigint, set_hash bigint, signature binary, "
-                                       "s0 bigint, s1 bigint, s2 bigint").checkpoint()
+                                       "s0 bigint, s1 bigint, s2 bigint, parity array<bigint>").checkpoint()
     equal = (signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
              .groupBy("set_hash", "n_shingles").agg(F.min("doc_id").alias("first_id")))
     members = (signed.join(equal.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
                .dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "id").checkpoint())
     sketched = members.select("id", F.struct(F.col("n_shingles").alias("n"), "s0", "s1", "s2").alias("sketch"))
-    bucket = Window.partitionBy("key").orderBy(F.xxhash64("key", "id"), "id").rowsBetween(
+    bucket = Window.partitionBy("key").orderBy(F.xxhash64("id"), "id").rowsBetween(
         Window.unboundedPreceding, Window.unboundedFollowing)
     crowded = (members.select("id", "signature").mapInArrow(_keyed, "key bigint, id bigint")
                .withColumn("hub", F.first("id").over(bucket)).withColumn("members", F.count("*").over(bucket))
@@ -171,31 +187,30 @@ def near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
     links = _confirmed(first, sets).checkpoint()
     found = connected_components(links)
 
-    # Overlap with any other candidate is at most the shingles that are not a document's alone.
-    candidates = first.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    alone = (sets.join(candidates, "id", "left_semi").select("id", F.explode("shingles").alias("shingle"))
-             .groupBy("shingle").agg(F.count("*").alias("n"), F.min("id").alias("id")).where("n = 1")
-             .groupBy("id").agg(F.count("*").alias("alone")))
-    bounded = candidates.join(alone, "id", "left").select("id", F.coalesce("alone", F.lit(0)).alias("alone"))
-
-    def overlap_possible(a: str, b: str, a_alone: str, b_alone: str) -> Column:
-        n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
-        most = F.least(n - F.col(a_alone), m - F.col(b_alone))
-        known = F.col(a_alone).isNotNull() & F.col(b_alone).isNotNull()
-        return ~known | ((100 + SIMILAR_PERCENT) * most >= SIMILAR_PERCENT * (n + m))
+    def few_differences(a: str, b: str) -> Column:
+        """The parity bitmaps allow the least similarity."""
+        bits = F.aggregate(F.zip_with(f"{a}_parity", f"{b}_parity", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                           F.lit(0), lambda total, x: total + x)
+        return (100 + SIMILAR_PERCENT) * bits <= (100 - SIMILAR_PERCENT) * (F.col(f"{a}_sketch.n") + F.col(f"{b}_sketch.n"))
 
     # Members that the first links left outside their hub's component meet the whole bucket.
-    placed = (crowded.join(found, "id", "left").join(found.toDF("hub", "hub_component"), "hub", "left")
-              .withColumn("component", F.coalesce("component", "id"))
-              .withColumn("apart", F.col("component") != F.coalesce("hub_component", "hub"))
-              .join(sketched, "id").join(bounded, "id", "left")
-              .select("key", "id", "component", "apart", "sketch", "alone"))
-    others = placed.where("apart").select("key", F.col("id").alias("other"), F.col("component").alias("other_component"),
-                                          F.col("sketch").alias("other_sketch"), F.col("alone").alias("other_alone"))
-    rest = (others.join(placed, "key")
-            .where((F.col("component") != F.col("other_component")) & close("sketch", "other_sketch")
-                   & overlap_possible("sketch", "other_sketch", "alone", "other_alone"))
-            .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+    apart = (crowded.join(found, "id", "left").join(found.toDF("hub", "hub_component"), "hub", "left")
+             .withColumn("component", F.coalesce("component", "id"))
+             .where(F.col("component") != F.coalesce("hub_component", "hub"))
+             .select("key", "id", "component").checkpoint())
+    described = members.select("id", "parity", F.struct(F.col("n_shingles").alias("n"), "s0", "s1", "s2").alias("sketch"))
+    a_side = apart.join(described, "id").select(
+        "key", F.col("id").alias("a"), F.col("component").alias("a_component"),
+        F.col("sketch").alias("a_sketch"), F.col("parity").alias("a_parity"))
+    b_side = (crowded.join(apart.select("key").distinct(), "key", "left_semi")
+              .join(apart.select("key", "id", F.lit(True).alias("apart")), ["key", "id"], "left")
+              .join(found, "id", "left").join(described, "id").select(
+                  "key", F.col("id").alias("b"), F.coalesce("component", "id").alias("b_component"), "apart",
+                  F.col("sketch").alias("b_sketch"), F.col("parity").alias("b_parity")))
+    rest = (a_side.join(b_side, "key")
+            .where((F.col("a_component") != F.col("b_component")) & (F.col("apart").isNull() | (F.col("a") < F.col("b")))
+                   & close("a_sketch", "b_sketch") & few_differences("a", "b"))
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
             .join(first, ["a", "b"], "left_anti"))
     more = _confirmed(rest, sets).checkpoint()
     if not more.isEmpty():

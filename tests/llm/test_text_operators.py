@@ -57,6 +57,16 @@ def low(text):
     return re.sub("[A-Z]+", lambda found: found[0].lower(), text or "")
 
 
+def test_parity_bitmaps_never_overstate_differences():
+    random_sets = np.random.default_rng(3)
+    for size in (0, 1, 40, 900, 5000):
+        pool = random_sets.integers(0, 1 << 63, 2 * size + 1, dtype=np.uint64)
+        a, b = np.unique(pool[:size + size // 2]), np.unique(pool[size // 2:])
+        bits = near_duplicates.parity_bitmap(a) ^ near_duplicates.parity_bitmap(b)
+        assert int(np.bitwise_count(bits.view(np.uint64)).sum()) <= len(np.setxor1d(a, b))
+        assert not (near_duplicates.parity_bitmap(a) ^ near_duplicates.parity_bitmap(a[::-1])).any()
+
+
 def test_near_duplicates_match_all_pairs(spark, rows, documents, empty):
     sets = {}
     for i, text, *_ in rows:
