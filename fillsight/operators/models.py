@@ -3,31 +3,29 @@ product-mean lookup model.
 
 Fitted state is small and explicit: fill values (one number per numeric input), the
 category dictionary (one entry per training category), the tree ensemble, and one mean
-per product.  Fill values are exact medians found by distributed rank selection, never a
+per product.  The candidate is one saved pipeline from model inputs to predictions.  Fill values are exact medians found by distributed rank selection, never a
 per-task buffer of all values.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-import os
-
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fillsight.functions.columns import clip01, fulfillment_rate
-from fillsight.operators.boosting import BoostedTrees, fit_boosted_trees
 from fillsight.operators.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES, TARGET
 from fillsight.operators.quantiles import exact_medians
-from fillsight.functions.frames import local_frame
+from fillsight.operators.splits import global_positions
+from fillsight.session import work_folder
 
 UNKNOWN = "UNKNOWN"
 
 # Candidate model settings: absolute-error boosting, 80 trees of depth 2, learning rate
-# 0.03, at least 30 rows per leaf.  The fit is deterministic, so the seed of 42 needs no
-# random generator.
+# 0.03, at least 30 rows per leaf.
 BOOSTING = dict(lossType="absolute", maxIter=80, stepSize=0.03, maxDepth=2,
                 minInstancesPerNode=30, seed=42)
 
@@ -66,125 +64,73 @@ def fill_values(train: DataFrame, numeric: list[str], categorical: list[str],
     return rows
 
 
-def category_dictionary(train: DataFrame, categorical: list[str]) -> DataFrame:
+def category_dictionary(train: DataFrame, categorical: list[str], min_rows: int = 1) -> DataFrame:
     """(column_name, category, slot): each training category, slot by code-point rank.
 
-    Missing values count as the category UNKNOWN.  Values are reduced to distinct
-    (column, value) pairs before ranking, so the ranking window holds a dictionary, not
-    rows.
+    Missing values count as the category UNKNOWN.  Only categories with at least
+    ``min_rows`` rows get a slot.  Rows are reduced to one per category first; those are
+    numbered by a distributed sort, so no task holds the dictionary of a column.
     """
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"),
                                F.coalesce(F.col(c), F.lit(UNKNOWN)).alias("category"))
                       for c in categorical])
-    distinct = train.select(F.inline(pairs)).distinct()
-    from pyspark.sql.window import Window
-    w = Window.partitionBy("column_name").orderBy("category")
-    return distinct.withColumn("slot", (F.row_number().over(w) - 1).cast("int"))
+    counted = train.select(F.inline(pairs)).groupBy("column_name", "category").count()
+    ranked = global_positions(counted.where(F.col("count") >= min_rows).drop("count"), ["column_name", "category"])
+    starts = ranked.groupBy("column_name").agg(F.min("position").alias("start"))
+    return ranked.join(starts, "column_name").select(
+        "column_name", "category", (F.col("position") - F.col("start")).cast("int").alias("slot"))
 
 
-def fit_preprocessor(train: DataFrame, approximate: bool = False
-                     ) -> tuple[PipelineModel, list[tuple], DataFrame]:
+def fit_preprocessor(train: DataFrame, approximate: bool = False, min_rows: int = 1) -> PipelineModel:
     """Fit the transform from model inputs to a ``features`` vector.
 
     Numbers are filled with training medians, categories with UNKNOWN and then one-hot
-    encoded with one slot per training category (an unseen value is all zeros).  Returns
-    the fitted transform, the fill rows and the category dictionary.
+    encoded with one slot per training category that has at least ``min_rows`` rows; any
+    other value is all zeros.
     """
     numeric, categorical = model_columns(train)
     fills = fill_values(train, numeric, categorical, approximate)
-    kept_numeric = [r[0] for r in fills if r[1] == "numeric"]
     selects = ["*"]
     for name, kind, value, text in fills:
         if kind == "numeric":
-            selects.append(f"coalesce(CAST(`{name}` AS DOUBLE), {value!r}) AS `f__{name}`")
+            selects.append(f"coalesce(nanvl(CAST(`{name}` AS DOUBLE), CAST(NULL AS DOUBLE)), "
+                           f"CAST('{value!r}' AS DOUBLE)) AS `f__{name}`")
         else:
-            selects.append(f"coalesce(`{name}`, '{UNKNOWN}') AS `c__{name}`")
-    filler = SQLTransformer(statement=f"SELECT {', '.join(selects)} FROM __THIS__")
-    dictionary = category_dictionary(train, categorical).persist()
-    labels = {c: [] for c in categorical}
+            selects.append(f"coalesce(`{name}`, '{text}') AS `c__{name}`")
+    stages = [SQLTransformer(statement=f"SELECT {', '.join(selects)} FROM __THIS__")]
     # The dictionary is the model's own state (one entry per category), so it is held on
     # the driver like any fitted model.
-    for r in dictionary.orderBy("column_name", "slot").collect():
-        labels[r["column_name"]].append(r["category"])
-    stages = [filler]
-    for c in categorical:
+    labels: dict[str, list[str]] = {}
+    for r in category_dictionary(train, categorical, min_rows).orderBy("column_name", "slot").collect():
+        labels.setdefault(r["column_name"], []).append(r["category"])
+    encoded = [c for c in categorical if c in labels]
+    for c in encoded:
         stages.append(StringIndexerModel.from_labels(
             labels[c], inputCol=f"c__{c}", outputCol=f"i__{c}", handleInvalid="keep"))
-    indexed = PipelineModel(stages=list(stages)).transform(train.limit(0))
-    encoder = OneHotEncoder(inputCols=[f"i__{c}" for c in categorical],
-                            outputCols=[f"o__{c}" for c in categorical],
-                            dropLast=True, handleInvalid="error").fit(indexed)
-    stages.append(encoder)
+    if encoded:
+        indexed = PipelineModel(stages=list(stages)).transform(train.limit(0))
+        stages.append(OneHotEncoder(inputCols=[f"i__{c}" for c in encoded],
+                                    outputCols=[f"o__{c}" for c in encoded],
+                                    dropLast=True, handleInvalid="error").fit(indexed))
     stages.append(VectorAssembler(
-        inputCols=[f"f__{c}" for c in kept_numeric] + [f"o__{c}" for c in categorical],
+        inputCols=[f"f__{r[0]}" for r in fills if r[1] == "numeric"] + [f"o__{c}" for c in encoded],
         outputCol="features"))
-    return PipelineModel(stages=stages), fills, dictionary
-
+    return PipelineModel(stages=stages)
 
-class CandidateModel:
-    """Fill values plus boosted trees: the saved candidate that scoring jobs load.
 
-    ``transform`` fills missing numbers with the training medians and missing categories
-    with UNKNOWN, then adds ``prediction`` from the trees -- all as column expressions, so
-    the same model scores batches and streams.
-    """
+def fit_boosted(train: DataFrame, approximate: bool = False) -> PipelineModel:
+    """Fit the transform and the boosted trees on rows that carry a clipped ``label``.
 
-    def __init__(self, fills: list[tuple], trees: BoostedTrees):
-        self.fills = fills
-        self.trees = trees
-
-    def filled(self, df: DataFrame) -> DataFrame:
-        cols = {}
-        for name, kind, value, text in self.fills:
-            if kind == "numeric":
-                cols[f"f__{name}"] = F.coalesce(F.col(name).cast("double"), F.lit(value))
-            else:
-                cols[f"c__{name}"] = F.coalesce(F.col(name).cast("string"), F.lit(text))
-        return df.withColumns(cols)
-
-    def transform(self, df: DataFrame) -> DataFrame:
-        helpers = [c for c in self.trees.numeric + self.trees.categorical]
-        return self.trees.transform(self.filled(df)).drop(*helpers)
-
-    def save(self, spark, path: str) -> None:
-        local_frame(spark, self.fills, FILL_SCHEMA).coalesce(1) \
-            .write.mode("overwrite").parquet(os.path.join(path, "fills"))
-        self.trees.save(spark, os.path.join(path, "trees"))
-
-    @staticmethod
-    def load(spark, path: str) -> "CandidateModel":
-        fills = [tuple(r) for r in spark.read.parquet(os.path.join(path, "fills")).collect()]
-        order = {c: i for i, c in enumerate(NUMERIC_FEATURES + CATEGORICAL_FEATURES)}
-        fills.sort(key=lambda r: order.get(r[0], len(order)))
-        return CandidateModel(fills, BoostedTrees.load(spark, os.path.join(path, "trees")))
-
-
-def fit_boosted(train: DataFrame, approximate: bool = False) -> CandidateModel:
-    """Fit fill values and the boosted trees on rows that carry a clipped ``label``.
-
-    The training rows are spread over all cores before fitting; the trees test
-    categories directly, which is the one-hot split without one slot per category.
+    A category with fewer rows than a leaf needs can never be split off, so it gets no slot.
+    The training rows are spread over all cores before fitting.
     """
-    from fillsight.session import work_folder
     spark = train.sparkSession
     work_folder(spark)
-    numeric, categorical = model_columns(train)
-    fills = fill_values(train, numeric, categorical, approximate)
-    shell = CandidateModel(fills, BoostedTrees([], [], []))
-    prepared = shell.filled(train)
-    num_cols = [f"f__{r[0]}" for r in fills if r[1] == "numeric"]
-    cat_cols = [f"c__{r[0]}" for r in fills if r[1] == "categorical"]
-    parts = max(spark.sparkContext.defaultParallelism * 2, 2)
-    rows = prepared.select(*num_cols, *cat_cols, "label").repartition(parts)
-    # Inventory and purchase features come from the product join, so they repeat on every
-    # line of a product: the split search sums them per distinct value tuple first.
-    per_product = [c for c in num_cols + cat_cols
-                   if c.startswith(("f__inv_", "f__po_", "c__inv_", "c__po_"))]
-    trees = fit_boosted_trees(rows, "label", num_cols, cat_cols,
-                              n_trees=BOOSTING["maxIter"], learning_rate=BOOSTING["stepSize"],
-                              depth=BOOSTING["maxDepth"], min_rows=BOOSTING["minInstancesPerNode"],
-                              grouped=per_product)
-    return CandidateModel(fills, trees)
+    transform = fit_preprocessor(train, approximate, BOOSTING["minInstancesPerNode"])
+    parts = max(spark.sparkContext.defaultParallelism, 2)
+    rows = transform.transform(train).select("features", "label").repartition(parts)
+    trees = GBTRegressor(**BOOSTING).fit(rows)
+    return PipelineModel(stages=[*transform.stages, trees])
 
 
 # ---------------------------------------------------------------------------------------

@@ -104,13 +104,22 @@ CHECK_COLUMNS = ["table_name", "check_name", "column_name", "violations", "messa
 
 @dataclass(frozen=True)
 class Check:
-    """One counted rule: ``count`` is an aggregate; the message is prefix + N + suffix."""
+    """One counted rule; the message is prefix + N + suffix.
+
+    ``broken`` tells whether a row by itself breaks the rule.  ``count`` is the number of such
+    rows, unless the rule needs the whole table and ``table_count`` says how to count.
+    """
     check_name: str
     column_name: str
-    count: Column
+    broken: Column
     prefix: str
     suffix: str
     severity: str = "error"
+    table_count: Column | None = None
+
+    @property
+    def count(self) -> Column:
+        return count_if(self.broken) if self.table_count is None else self.table_count
 
 
 def _date_parse(fmt: str):
@@ -122,54 +131,63 @@ def table_checks(df: DataFrame, table: str, kinds: set[str] | None = None) -> li
     label = TABLE_LABELS[table]
     checks: list[Check] = []
     for c in NON_EMPTY_COLUMNS.get(table, []):
-        checks.append(Check("empty", c, count_if(is_blank(c)), f"{label}.{c} has ",
+        checks.append(Check("empty", c, is_blank(c), f"{label}.{c} has ",
                             " empty values."))
     for c in UNIQUE_COLUMNS.get(table, []):
         # count_distinct skips nulls, so the key is wrapped in a struct: null is one value.
-        checks.append(Check("duplicate", c,
-                            F.count(F.lit(1)) - F.count_distinct(F.struct(F.col(c))),
-                            f"{label}.{c} has ", " duplicate values."))
+        checks.append(Check("duplicate", c, F.lit(False), f"{label}.{c} has ", " duplicate values.",
+                            table_count=F.count(F.lit(1)) - F.count_distinct(F.struct(F.col(c)))))
     for c in NON_NEGATIVE_COLUMNS.get(table, []):
         v = number_of(df, c)
-        checks.append(Check("non_numeric", c, count_if(v.isNull()), f"{label}.{c} has ",
+        checks.append(Check("non_numeric", c, v.isNull(), f"{label}.{c} has ",
                             " non-numeric values."))
-        checks.append(Check("negative", c, count_if(v < 0), f"{label}.{c} has ",
+        checks.append(Check("negative", c, v < 0, f"{label}.{c} has ",
                             " negative values."))
     for c in POSITIVE_COLUMNS.get(table, []):
-        checks.append(Check("non_positive", c, count_if(number_of(df, c) <= 0),
+        checks.append(Check("non_positive", c, number_of(df, c) <= 0,
                             f"{label}.{c} has ", " non-positive values."))
     invalid_dates = {}
     for c, fmt in DATE_COLUMNS.get(table, []):
-        invalid_dates[c] = count_if(_date_parse(fmt)(c).isNull())
-        checks.append(Check("invalid_date", c, invalid_dates[c], f"{label}.{c} has ",
+        invalid = _date_parse(fmt)(c).isNull()
+        invalid_dates[c] = count_if(invalid)
+        checks.append(Check("invalid_date", c, invalid, f"{label}.{c} has ",
                             " invalid dates."))
     if table == INVENTORY:
         total = number_of(df, "Lagos") + number_of(df, "Ibadan")
         checks.append(Check("location_stock", "Qty_On_Hand",
-                            count_if(total > number_of(df, "Qty_On_Hand")), f"{label} has ",
+                            total > number_of(df, "Qty_On_Hand"), f"{label} has ",
                             " rows where Lagos + Ibadan is greater than Qty_On_Hand.",
                             severity="warning"))
     if table == PURCHASE_ORDERS:
         # Skipped (counted as zero) unless every date in both columns is valid.
-        late = count_if(valid_dmy("Delivery_Date") < valid_dmy("Order_Date"))
+        late = valid_dmy("Delivery_Date") < valid_dmy("Order_Date")
         all_valid = (invalid_dates["Order_Date"] == 0) & (invalid_dates["Delivery_Date"] == 0)
-        checks.append(Check("date_order", "Delivery_Date",
-                            F.when(all_valid, late).otherwise(F.lit(0)), f"{label} has ",
-                            " rows where Delivery_Date is before Order_Date."))
+        checks.append(Check("date_order", "Delivery_Date", late, f"{label} has ",
+                            " rows where Delivery_Date is before Order_Date.",
+                            table_count=F.when(all_valid, count_if(late)).otherwise(F.lit(0))))
     for c, limit in NOT_EXCEEDING.get(table, []):
         checks.append(Check("over_quantity", c,
-                            count_if(number_of(df, c) > number_of(df, limit)),
+                            number_of(df, c) > number_of(df, limit),
                             f"{label} has ", f" rows where {c} is greater than {limit}."))
     if table == PURCHASE_ORDERS:
         expected = round_cents(number_of(df, "Qty_Received") * number_of(df, "Unit_Price"))
         gap = F.abs(expected - round_cents(number_of(df, "Total")))
-        checks.append(Check("total_mismatch", "Total", count_if(gap > 0.01), f"{label} has ",
+        checks.append(Check("total_mismatch", "Total", gap > 0.01, f"{label} has ",
                             " rows where Total does not equal Qty_Received * Unit_Price."))
     if kinds is not None:
         checks = [c for c in checks if c.check_name in kinds]
     return checks
 
 
+def row_is_invalid(df: DataFrame, table: str) -> Column:
+    """Whether a table of only this row would have an error finding; never null."""
+    invalid = F.lit(False)
+    for check in table_checks(df, table):
+        if check.severity == "error":
+            invalid = invalid | F.coalesce(check.broken, F.lit(False))
+    return invalid
+
+
 def run_checks(df: DataFrame, table: str, checks: list[Check]) -> DataFrame:
     """Evaluate all checks in one aggregate and return findings numbered from 1."""
     spark = df.sparkSession

@@ -12,6 +12,7 @@ from __future__ import annotations
 import logging
 import os
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,25 +76,25 @@ def build_holdout(tables: dict[str, DataFrame], path: str, test_share: float = 0
 
 
 def fit_candidate(holdout: DataFrame, model_path: str, manifest_path: str,
-                  approximate_medians: bool = False) -> M.CandidateModel:
+                  approximate_medians: bool = False) -> PipelineModel:
     """Fit fill values and boosted trees on the train rows; save them and a manifest."""
     spark = holdout.sparkSession
     train = M.with_label(holdout.where(F.col("split") == "train"))
     model = M.fit_boosted(train, approximate_medians)
-    model.save(spark, model_path)
+    model.write().overwrite().save(model_path)
     S.write_manifest(spark, manifest_path, {"stage": DEPLOYMENT_STAGE, "model": model_path,
                                             "production_promotion_allowed": None})
-    return M.CandidateModel.load(spark, model_path)
+    return PipelineModel.load(model_path)
 
 
-def load_model(spark: SparkSession, model_path: str) -> M.CandidateModel:
+def load_model(spark: SparkSession, model_path: str) -> PipelineModel:
     """Load a saved candidate; a missing model is an error."""
-    if not S.path_exists(spark, os.path.join(model_path, "trees")):
+    if not S.path_exists(spark, os.path.join(model_path, "metadata")):
         raise FileNotFoundError(f"no saved model at {model_path}")
-    return M.CandidateModel.load(spark, model_path)
+    return PipelineModel.load(model_path)
 
 
-def score_holdout(model: M.CandidateModel, holdout: DataFrame) -> DataFrame:
+def score_holdout(model: PipelineModel, holdout: DataFrame) -> DataFrame:
     """Test rows with ``actual`` (clipped target) and ``predicted`` (clipped prediction)."""
     test = holdout.where(F.col("split") == "test")
     return (model.transform(test)
@@ -153,7 +154,7 @@ def training_report_job(spark: SparkSession, tables: dict[str, DataFrame], out:
 # Batch scoring and the review queue
 
 
-def score_lines(model: M.CandidateModel, inference: DataFrame,
+def score_lines(model: PipelineModel, inference: DataFrame,
                 thresholds: R.Thresholds = R.DEFAULT) -> DataFrame:
     """Model predictions routed to review; keeps the inference columns."""
     scored = model.transform(inference).withColumn("predicted_fulfillment_rate",
@@ -315,7 +316,7 @@ def product_mean_predictions_job(spark: SparkSession, sales: DataFrame, lookup_p
 
 
 def model_diagnostics_job(spark: SparkSession, tables: dict[str, DataFrame], holdout: DataFrame,
-                          model: M.CandidateModel, out: str) -> DataFrame:
+                          model: PipelineModel, out: str) -> DataFrame:
     """All diagnostics sections of a saved candidate, as (section, item, value) rows."""
     scored = score_holdout(model, holdout)
     full = FE.training_dataset(tables[Q.INVENTORY], tables[Q.PURCHASE_ORDERS], tables[Q.SALES])

@@ -13,6 +13,7 @@ import hashlib
 import os
 from functools import lru_cache
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,11 +93,11 @@ def _holdout(spark, data_dir) -> DataFrame:
     return J.build_holdout(_sources(spark, data_dir), _training_paths(spark, data_dir)[0])
 
 
-def _candidate(spark, data_dir) -> M.CandidateModel:
+def _candidate(spark, data_dir) -> PipelineModel:
     """The saved candidate for this data, fitted and saved on first use."""
     _, model_path, manifest_path = _training_paths(spark, data_dir)
-    if S.path_exists(spark, os.path.join(model_path, "trees")) and S.path_exists(spark, manifest_path):
-        return M.CandidateModel.load(spark, model_path)
+    if S.path_exists(spark, manifest_path):
+        return J.load_model(spark, model_path)
     return J.fit_candidate(_holdout(spark, data_dir), model_path, manifest_path)
 
 
@@ -277,8 +278,7 @@ def one_hot_encode(spark, data_dir):
 
 def preprocess(spark, data_dir):
     fit = _fit_set(spark, data_dir)
-    prep, _, _ = M.fit_preprocessor(fit)
-    return prep.transform(fit).select("SO_Number", "features")
+    return M.fit_preprocessor(fit).transform(fit).select("SO_Number", "features")
 
 
 def mean_baseline(spark, data_dir):
