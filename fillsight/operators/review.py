@@ -43,6 +43,7 @@ DEFAULT = Thresholds()
 BATCH_WITHOUT_SETTINGS = Thresholds(rate=0.50, shortfall=None)
 # The fallback scoring profile: higher rate limit, lower shortfall limit, no context.
 FALLBACK = Thresholds(rate=0.50, shortfall=100_000.0, context=False)
+PROFILES = {"default": DEFAULT, "settings_absent": BATCH_WITHOUT_SETTINGS, "fallback": FALLBACK}
 
 
 def _true(c: Column) -> Column:

@@ -26,6 +26,7 @@ from fillsight.operators import quality as Q
 from fillsight.operators import review as R
 from fillsight.operators import splits as SP
 from fillsight.plans import jobs as J
+from fillsight.plans import monitoring as MO
 from fillsight.session import work_folder
 from fillsight.sources import tables as S
 from fillsight.streaming import requests as ST
@@ -348,6 +349,18 @@ def review_summary(spark, data_dir):
     return D.review_summary(J.product_mean_context(_sources(spark, data_dir)))
 
 
+# Session setting that names the review profile of batch scoring, one of ``review.PROFILES``.
+REVIEW_PROFILE = "fillsight.review_profile"
+
+
+def review_profile(spark: SparkSession) -> R.Thresholds:
+    return R.PROFILES[spark.conf.get(REVIEW_PROFILE, "default")]
+
+
+def review_profiles(spark, data_dir):
+    return MO.profile_workload(J.product_mean_context(_sources(spark, data_dir)))
+
+
 def training_report(spark, data_dir):
     return J.training_report_job(spark, _sources(spark, data_dir), data_work(spark, data_dir, "training"),
                                  *_training_paths(spark, data_dir))
@@ -365,13 +378,13 @@ def batch_predictions_clean(spark, data_dir):
     if not S.path_exists(spark, manifest_path):
         training_report_clean(spark, data_dir)
     return J.batch_predictions_job(spark, _sources(spark, data_dir, True), model_path,
-                                   data_work(spark, data_dir, "batch_following"))
+                                   data_work(spark, data_dir, "batch_following"), review_profile(spark))
 
 
 def batch_predictions(spark, data_dir):
     _, model_path, _ = _training_paths(spark, data_dir)
     return J.batch_predictions_job(spark, _sources(spark, data_dir), model_path,
-                                   data_work(spark, data_dir, "batch"))
+                                   data_work(spark, data_dir, "batch"), review_profile(spark))
 
 
 def review_queue(spark, data_dir):
@@ -442,6 +455,33 @@ def model_diagnostics(spark, data_dir):
                                    data_work(spark, data_dir, "diagnostics"))
 
 
+# --- month change --------------------------------------------------------------------------
+
+def clean_extracts(spark, data_dir):
+    return MO.clean_extracts_job(spark, _sources(spark, data_dir), data_work(spark, data_dir, "clean_extracts"))
+
+
+def drift_report(spark, data_dir):
+    return MO.drift_report_job(spark, _sources(spark, data_dir), _sources(spark, data_dir, True), data_work(spark, data_dir, "drift"))
+
+
+def model_monitoring(spark, data_dir):
+    return MO.monitoring_job(spark, _sales(spark, data_dir), _sources(spark, data_dir, True)[Q.SALES],
+                             data_work(spark, data_dir, "monitoring"))
+
+
+def retraining_report(spark, data_dir):
+    """The saved models of both months on the following month's holdout."""
+    holdout_path, model_path, manifest_path = _training_paths(spark, data_dir, True)
+    if not S.path_exists(spark, manifest_path):
+        training_report_clean(spark, data_dir)
+    if not S.path_exists(spark, manifest_path):  # the month failed validation
+        return local_frame(spark, [], MO.COMPARISON_SCHEMA)
+    allowed = bool(S.read_manifest(spark, manifest_path).get("production_promotion_allowed"))
+    return MO.retraining_report_job(spark, _sources(spark, data_dir, True), spark.read.parquet(holdout_path), _candidate(spark, data_dir),
+                                    J.load_model(spark, model_path), allowed, data_work(spark, data_dir, "retraining"))
+
+
 # --- streams -------------------------------------------------------------------------------
 
 SCORE_COLUMNS = ["request_id", "received_at", "SO_Number", "Product", "Pharmacy_Name",

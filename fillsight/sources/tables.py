@@ -82,6 +82,22 @@ def read_csv_source(spark: SparkSession, path: str, table: str,
     return raw.select(*cols)
 
 
+def import_extracts(spark: SparkSession, paths: dict[str, str], out: str) -> dict[str, DataFrame]:
+    """Import headed CSV extracts, given by table name, as typed Parquet tables below ``out``.
+
+    Columns are found by name and others ignored; an empty field is null.  A missing column
+    stops the import before anything is written.
+    """
+    from fillsight.operators.quality import REQUIRED_COLUMNS, missing_columns
+    extracts = {table: read_csv_source(spark, path, table, null_tokens=("",)) for table, path in paths.items()}
+    problems = [f"{table} lacks {', '.join(missing)}" for table, df in extracts.items() if (missing := missing_columns(df, table))]
+    if problems:
+        raise ValueError(f"extracts without required columns: {'; '.join(problems)}")
+    for table, df in extracts.items():
+        write_table(df.select(*REQUIRED_COLUMNS[table]), table_path(out, table))
+    return {table: read_table(spark, out, table) for table in extracts}
+
+
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """A headed CSV written by ``write_csv``, every value as text, exactly as it was."""
     return (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
