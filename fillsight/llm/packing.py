@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import heapq
+import json
 import os
 import re
 import zlib
@@ -46,31 +47,41 @@ PIECES = ("doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tok
 
 @lru_cache(maxsize=2)
 def _encoding(rank_file: str):
-    """The tokenizer, and the number of bytes of each of its tokens."""
+    """The tokenizer, the number of bytes of each of its tokens, and the tokens added to its vocabulary.
+
+    Added tokens, such as a document separator, are single ids wherever a text holds them.
+    """
     import tiktoken
     with open(rank_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    sizes = np.zeros(max(ranks.values()) + 1, np.int64)
-    sizes[list(ranks.values())] = list(map(len, ranks))
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}), sizes
+    added = {}
+    settings = os.path.splitext(rank_file)[0] + ".json"
+    if os.path.exists(settings):
+        with open(settings, "rb") as file:
+            added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+    lengths = {token.encode(): i for token, i in added.items()} | ranks
+    sizes = np.zeros(max(lengths.values()) + 1, np.int64)
+    sizes[list(lengths.values())] = list(map(len, lengths))
+    encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=added)
+    return encoding, sizes, [token.encode() for token in added]
 
 
 def _encode_parts(parts: list[bytes], plain: np.ndarray, rank_file: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Ids of all parts in one array, with the place and number of each part's ids.
 
-    Plain parts start with at most one space and do not end in white space, so a line break
-    keeps them apart and they are encoded as one text.
+    Plain parts start with at most one space, do not end in white space and hold no added
+    token, so a line break keeps them apart and they are encoded as one text.
     """
-    encoding, token_bytes = _encoding(rank_file)
+    encoding, token_bytes, _ = _encoding(rank_file)
     joined = [part for part, alone in zip(parts, plain) if alone]
-    ids = np.array(encoding.encode_to_numpy(b"\n".join(joined).decode()), np.uint32)
+    ids = np.array(encoding.encode_to_numpy(b"\n".join(joined).decode(), disallowed_special=()), np.uint32)
     begins = np.cumsum(token_bytes[ids]) - token_bytes[ids]
     sizes = np.fromiter(map(len, joined), np.int64, len(joined))
     first = np.cumsum(sizes + 1) - sizes - 1
     at, count = np.empty(len(parts), np.int64), np.empty(len(parts), np.int64)
     at[plain] = np.searchsorted(begins, first)
     count[plain] = np.searchsorted(begins, first + sizes) - at[plain]
-    others = [encoding.encode_ordinary(parts[i].decode()) for i in np.flatnonzero(~plain)]
+    others = [encoding.encode(parts[i].decode(), allowed_special="all") for i in np.flatnonzero(~plain)]
     count[~plain] = np.fromiter(map(len, others), np.int64, len(others))
     at[~plain] = len(ids) + np.cumsum(count[~plain]) - count[~plain]
     return np.concatenate([ids, *(np.array(own, np.uint32) for own in others)]), at, count
@@ -98,7 +109,11 @@ def token_ids(column: pa.Array, rank_file: str) -> tuple[np.ndarray, np.ndarray]
     raw = data.tobytes()
     begin, end = starts[first], ends[first]
     plain = ~space[end - 1] & (~space[begin] | (data[begin] == 32) & ~space[np.minimum(begin + 1, n - 1)])
-    pool, at, count = _encode_parts([raw[i:j] for i, j in zip(begin.tolist(), end.tolist())], plain, rank_file)
+    parts = [raw[i:j] for i, j in zip(begin.tolist(), end.tolist())]
+    for token in _encoding(rank_file)[2]:
+        if token in raw:
+            plain &= np.fromiter((token not in own for own in parts), bool, len(parts))
+    pool, at, count = _encode_parts(parts, plain, rank_file)
     own = count[part]
     ends = np.cumsum(own)
     ids = pool[np.arange(ends[-1]) + np.repeat(at[part] - (ends - own), own)]
@@ -107,7 +122,7 @@ def token_ids(column: pa.Array, rank_file: str) -> tuple[np.ndarray, np.ndarray]
         rows = np.split(ids, bounds[1:-1])
         for row, text in enumerate(column.to_pylist()):
             if text and _WIDE_SPACE.search(text):
-                rows[row] = np.array(_encoding(rank_file)[0].encode_ordinary(text), np.uint32)
+                rows[row] = np.array(_encoding(rank_file)[0].encode(text, allowed_special="all"), np.uint32)
         ids, bounds = np.concatenate(rows), np.cumsum([0, *map(len, rows)])
     return ids, bounds
 
@@ -181,7 +196,8 @@ def packed_sequences(documents: DataFrame, rank_file: str) -> DataFrame:
     ``sequence_id`` and ``offset`` say where it goes.  Each id of each document is in exactly
     one piece.  A null or empty text consists of the closing id alone.  Repeated rows are
     packed as often as they occur, and a row without an id gives pieces without one.
-    ``rank_file`` lists the vocabulary's tokens by rank and must exist on every executor.
+    ``rank_file`` lists the vocabulary's tokens by rank and must exist on every executor, as
+    must the JSON file of the same name beside it if the vocabulary has added tokens.
     """
     return documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(_packer(rank_file), PIECES)
 

@@ -40,6 +40,8 @@ def rows():
             texts.append(" ".join(edited))
         texts.append(base.upper())
     texts += [None, "", "   \n\t", "one", "one", "a b c", "A b C", "漢字 é 　 x", "x" * 50_000, prose(rng, 20_000), "\x00 \x00"]
+    # Made up: scraped text that holds the vocabulary's separator token.
+    texts += ["one<|endoftext|>two", "a b \n <|endoftext|>\n\n <|endoftext|> c  <|endoftext|>", "漢\u3000<|endoftext|> \u3000x"]
     return [(i * 7, text, "en", "clash", 3) for i, text in enumerate(texts)]
 
 
