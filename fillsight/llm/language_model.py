@@ -2,31 +2,35 @@
 
 The model mixes maximum-likelihood bigram and unigram estimates with a uniform one.  The
 weights depend on how often the context was seen and are learned by expectation
-maximisation on counts from documents held out of the estimates.
+maximisation on tuning documents, whose own pairs are taken out of the counts first.
 
-Memory stays bounded at any corpus size.  The most frequent words are states of their own;
-the others share a state with words about as frequent, and are told apart within it by
-their own counts: p(word | context) = p(state | context) * p(word | state).  Every word of
-every training document is counted.  A fixed number of common words travels with the job;
-the counts of all rarer words are joined to the documents by a shuffle.
+Every word and every pair of neighbouring words of the training documents is counted.
+Memory stays bounded at any corpus size: the counts of frequent words and pairs travel with
+the job, and those of all others meet the documents in a shuffle.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fillsight.llm.words import row_words, slices
+from fillsight.llm.words import mix, row_words, slices
 from fillsight.session import work_folder
 
-OWN_STATES = 500
-COMMON_WORDS = 1 << 17
+#: A word is frequent if it makes up this share of the tokens, so at most 2^23 words are.
+FREQUENT_WORD = 1 / (1 << 23)
+#: Frequent pairs are found in one of so many documents, and counted in all of them.
+PAIR_SAMPLE = 16
+FREQUENT_PAIR = 1 / (1 << 22)
 EM_ROUNDS = 40
+#: Steps per doubling in which counts are grouped to learn the weights.
+STEPS = 8
 #: The token that closes every document: the hash of an empty word.
 END = np.zeros(1, np.uint64)
 _MERGE_AT = 1 << 22
@@ -45,150 +49,178 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts: list[tuple[np.ndarray, np.ndarray]] = []
+def pair_hashes(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The token before each token (a document starts after an END), and a hash of both."""
+    before = np.concatenate([END, words[:-1]])
+    before[bounds[:-1]] = END[0]
+    return before, mix(before * np.uint64(0x9E3779B97F4A7C15) + words)
 
-    def merged() -> tuple[np.ndarray, np.ndarray]:
-        return _summed(np.concatenate([k for k, _ in parts]), np.concatenate([c for _, c in parts]))
 
-    for batch in slices(batches):
-        parts.append(np.unique(tokens(batch.column("text"))[0], return_counts=True))
-        if sum(len(k) for k, _ in parts[1:]) > _MERGE_AT:
-            parts[:] = [merged()]
-    if parts:
-        words, counts = merged()
-        for i in range(0, len(words), 1 << 18):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(words[i:i + (1 << 18)].view(np.int64)), pa.array(counts[i:i + (1 << 18)])], ["word", "n"])
+def _counter(keys: Callable[[pa.Array], np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Counts the keys of all texts of a task."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts: list[tuple[np.ndarray, np.ndarray]] = []
+
+        def merged() -> tuple[np.ndarray, np.ndarray]:
+            return _summed(np.concatenate([k for k, _ in parts]), np.concatenate([c for _, c in parts]))
+
+        for batch in slices(batches):
+            parts.append(np.unique(keys(batch.column("text")), return_counts=True))
+            if sum(len(k) for k, _ in parts[1:]) > _MERGE_AT:
+                parts[:] = [merged()]
+        if parts:
+            found, counts = merged()
+            for i in range(0, len(found), 1 << 18):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found[i:i + (1 << 18)].view(np.int64)), pa.array(counts[i:i + (1 << 18)])], ["word", "n"])
+    return count
+
+
+def _counts(texts: DataFrame, keys: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    return (texts.select("text").mapInArrow(_counter(keys), "word bigint, n bigint")
+            .groupBy("word").agg(F.sum("n").alias("n")))
 
 
 @dataclass
-class Vocabulary:
-    """Counts of the common words, sorted by hash, and totals over all words."""
+class Counts:
+    """Counts of frequent words or pairs, sorted by hash."""
 
-    words: np.ndarray
+    keys: np.ndarray
     counts: np.ndarray
-    states: np.ndarray
-    n_states: int
+
+    @classmethod
+    def of(cls, counted: DataFrame) -> Counts:
+        found = counted.toArrow()
+        keys, counts = found["word"].to_numpy().view(np.uint64), found["n"].to_numpy()
+        order = np.argsort(keys)
+        return cls(keys[order], counts[order])
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The count of each key, or -1 for one that is not frequent."""
+        if not len(self.keys):
+            return np.full(len(keys), -1)
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, self.counts[at], -1)
+
+
+@dataclass
+class Model:
+    """Totals of the training documents and the weights of the three estimates by context frequency."""
+
     tokens: int
     types: int
+    weights: np.ndarray
 
-    @property
-    def rare_tokens(self) -> int:
-        return self.tokens - int(self.counts.sum())
+    def estimates(self, n: np.ndarray, before_n: np.ndarray, word_n: np.ndarray) -> np.ndarray:
+        """Bigram, unigram and uniform estimate; a context never seen says what the unigrams say."""
+        unigram = word_n / max(self.tokens, 1)
+        return np.stack([np.where(before_n > 0, n / np.maximum(before_n, 1), unigram), unigram,
+                         np.full(len(n), 1 / (self.types + 1))])
 
-    @property
-    def rare_types(self) -> int:
-        return self.types - len(self.words)
+    def probability(self, n: np.ndarray, before_n: np.ndarray, word_n: np.ndarray) -> np.ndarray:
+        """Probability of a word seen ``word_n`` times, ``n`` of them after a context seen ``before_n`` times."""
+        return np.einsum("nk,kn->n", self.weights[_bucket(before_n)], self.estimates(n, before_n, word_n))
 
-    def find(self, words: np.ndarray) -> np.ndarray:
-        """Index of each word among the common ones, or their number for any other word."""
-        if not len(self.words):
-            return np.zeros(len(words), np.int64)
-        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        return np.where(self.words[at] == words, at, len(self.words))
+    def base(self, word_n: np.ndarray) -> np.ndarray:
+        return np.log10((word_n + 1) / (self.tokens + self.types + 1))
 
+    def learn(self, n: np.ndarray, before_n: np.ndarray, word_n: np.ndarray, times: np.ndarray) -> None:
+        """Sets the weights that make pairs with these counts, seen ``times`` times, most likely."""
+        parts, bucket = self.estimates(n, before_n, word_n), _bucket(before_n)
+        for b in np.unique(bucket):
+            p, own = parts[:, bucket == b], times[bucket == b]
+            for _ in range(EM_ROUNDS):
+                share = self.weights[b][:, None] * p
+                self.weights[b] = (share / share.sum(0) * own).sum(1) / own.sum()
+            self.weights[b] = (self.weights[b] * own.sum() + 1) / (own.sum() + 3)
 
-def vocabulary(counted: DataFrame) -> Vocabulary:
-    """Common words are the COMMON_WORDS most frequent of those seen twice or more."""
-    totals = counted.agg(F.sum("n").alias("tokens"), F.count("*").alias("types")).first()
-    top = counted.where("n > 1").orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toArrow()
-    words, counts = top["word"].to_numpy().view(np.uint64), top["n"].to_numpy()
-    band = np.log2(np.maximum(counts, 1)).astype(np.int64)
-    states = np.where(np.arange(len(counts)) < OWN_STATES, np.arange(len(counts)), OWN_STATES + 1 + band)
-    order = np.argsort(words)
-    # The last entry stands for every word that is not common; its state is OWN_STATES.
-    return Vocabulary(words[order], counts[order], np.append(states[order], OWN_STATES),
-                      OWN_STATES + 65, totals["tokens"] or 0, totals["types"])
-
-
-def _pairs(found: Vocabulary, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Index of each token, its state pair (a document starts after an END), and the bounds."""
-    words, bounds = tokens(column)
-    at = found.find(words)
-    states = found.states[at]
-    before = np.concatenate([[0], states[:-1]])
-    before[bounds[:-1]] = found.states[found.find(END)[0]]
-    return at, before * found.n_states + states, bounds
-
-
-def _count_pairs(found: Vocabulary) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        size = found.n_states ** 2
-        kept, tuning = np.zeros(size, np.int64), np.zeros(size, np.int64)
-        for batch in slices(batches):
-            _, pairs, bounds = _pairs(found, batch.column("text"))
-            aside = np.repeat(batch.column("tuning").to_numpy(zero_copy_only=False), np.diff(bounds))
-            tuning += np.bincount(pairs[aside], minlength=size)
-            kept += np.bincount(pairs[~aside], minlength=size)
-        seen = np.flatnonzero(kept + tuning)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(kept[seen]), pa.array(tuning[seen])],
-                                         ["pair", "kept", "tuning"])
-    return count
 
+def _bucket(before_n: np.ndarray) -> np.ndarray:
+    return np.log2(before_n + 1).astype(np.int64)
 
-def interpolate(kept: np.ndarray, tuning: np.ndarray) -> np.ndarray:
-    """Probability of each state after each context, from two square count tables.
 
-    Estimates come from ``kept``; the weights of each context-frequency bucket maximise the
-    likelihood of ``tuning``.  The final estimates use both tables with those weights.
+PAIRS = ("doc_id bigint, role int, pair bigint, times bigint, n bigint, "
+         "before bigint, before_n bigint, word bigint, word_n bigint")
+
+
+def _pairs(words: Counts, pairs: Counts, kind: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """One row for each different pair of a document, of one kind.
+
+    ``frequent`` pairs come with their count ``n``; ``other`` ones consist of frequent words,
+    and ``rare`` ones hold a word whose count is not known here and given as -1.
     """
-    def estimates(counts: np.ndarray) -> np.ndarray:
-        rows, columns = counts.sum(1, keepdims=True), counts.sum(0, keepdims=True)
-        unigram = np.broadcast_to(columns / max(columns.sum(), 1), counts.shape)
-        return np.stack([counts / np.maximum(rows, 1), unigram, np.full(counts.shape, 1 / len(counts))])
-
-    def buckets(counts: np.ndarray) -> np.ndarray:
-        return np.log2(counts.sum(1) + 1).astype(int)
-
-    parts, bucket = estimates(kept), buckets(kept)
-    weights = np.full((65, 3), 1 / 3)
-    for b in np.unique(bucket):
-        own = tuning[bucket == b]
-        seen = own > 0
-        if not seen.any():
-            continue
-        p, n = parts[:, bucket == b][:, seen], own[seen]
-        for _ in range(EM_ROUNDS):
-            share = weights[b][:, None] * p
-            weights[b] = (share / share.sum(0) * n).sum(1) / n.sum()
-        weights[b] = (weights[b] * n.sum() + 1) / (n.sum() + 3)
-    parts, bucket = estimates(kept + tuning), buckets(kept + tuning)
-    return np.einsum("hk,khw->hw", weights[bucket], parts)
-
-
-def _score(found: Vocabulary, after: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Sums over each document's common words, and one row for each of its rarer words."""
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            own, bounds = tokens(batch.column("text"))
+            before, pair = pair_hashes(own, bounds)
+            n, before_n, word_n = pairs.find(pair), words.find(before), words.find(own)
+            known = (before_n >= 0) & (word_n >= 0)
+            at = np.flatnonzero({"frequent": known & (n >= 0), "other": known & (n < 0), "rare": ~known}[kind])
+            row = np.repeat(np.arange(batch.num_rows), np.diff(bounds))[at]
+            order = np.lexsort((pair[at], row))
+            at, row = at[order], row[order]
+            new = np.ones(len(at), bool)
+            new[1:] = (pair[at[1:]] != pair[at[:-1]]) | (row[1:] != row[:-1])
+            first = np.flatnonzero(new)
+            times = np.diff(np.append(first, len(at)))
+            at, row = at[first], pa.array(row[first])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(row), batch.column("role").take(row), pa.array(pair[at].view(np.int64)),
+                 pa.array(times), pa.array(n[at]), pa.array(before[at].view(np.int64)), pa.array(before_n[at]),
+                 pa.array(own[at].view(np.int64)), pa.array(word_n[at])],
+                [field.split()[0] for field in PAIRS.split(", ")])
+    return emit
+
+
+def _with_count(rows: DataFrame, counted: DataFrame, name: str) -> DataFrame:
+    """Fills the unknown counts of the words in one column; the other rows are spread by their pair."""
+    unknown = F.col(f"{name}_n") < 0
+    found = counted.select(F.col("word").alias("key"), F.col("n").alias("found"))
+    return (rows.withColumn("key", F.when(unknown, F.col(name)).otherwise(F.col("pair"))).join(found, "key", "left")
+            .withColumn(f"{name}_n", F.when(unknown, F.coalesce("found", F.lit(0))).otherwise(F.col(f"{name}_n")))
+            .drop("key", "found"))
+
+
+SUMS = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
+
+
+def _score_rows(model: Model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            times, n, before_n, word_n = (batch.column(name).to_numpy() for name in ("times", "n", "before_n", "word_n"))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(times), pa.array(times * (word_n > 0)), pa.array(times * model.base(word_n)),
+                 pa.array(times * np.log10(model.probability(n, before_n, word_n)))],
+                [field.split()[0] for field in SUMS.split(", ")])
+    return score
+
+
+def _score_frequent(words: Counts, pairs: Counts, model: Model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Sums over the frequent pairs of each document."""
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        log_after = np.log10(after).ravel()
-        size = np.bincount(found.states[:-1], found.counts, found.n_states)
-        within = np.append(np.log10(found.counts / size[found.states[:-1]]), 0.0)
-        base = np.append(np.log10((found.counts + 1) / (found.tokens + found.types + 1)), 0.0)
         for batch in slices(batches):
-            at, pairs, bounds = _pairs(found, batch.column("text"))
-            ids, starts = batch.column("doc_id"), bounds[:-1]
-            common = at < len(found.words)
-            n = batch.num_rows
-            # Rows with sums have random keys, which spread them over all tasks of the join.
-            yield _scored(ids, np.full(n, -1), np.random.default_rng(bounds[-1]).integers(0, 1 << 62, n), np.diff(bounds),
-                          np.add.reduceat(common.astype(np.int64), starts),
-                          np.add.reduceat(base[at], starts), np.add.reduceat(log_after[pairs] + within[at], starts))
-            words = tokens(batch.column("text"))[0][~common]
-            rows = np.repeat(np.arange(n), np.diff(bounds))[~common]
-            order = np.lexsort((words, rows))
-            words, rows = words[order], rows[order]
-            first = np.flatnonzero(np.concatenate(
-                [[True], (words[1:] != words[:-1]) | (rows[1:] != rows[:-1])])) if len(words) else np.empty(0, np.int64)
-            times = np.diff(np.append(first, len(words)))
-            none = np.zeros(len(first))
-            yield _scored(ids.take(pa.array(rows[first])), times, words[first].view(np.int64), none.astype(np.int64),
-                          none.astype(np.int64), none, none)
+            own, bounds = tokens(batch.column("text"))
+            before, pair = pair_hashes(own, bounds)
+            n, before_n, word_n = pairs.find(pair), words.find(before), words.find(own)
+            at = np.flatnonzero((n >= 0) & (before_n >= 0) & (word_n >= 0))
+            row = np.repeat(np.arange(batch.num_rows), np.diff(bounds))[at]
+            total = lambda values: np.bincount(row, values, batch.num_rows)
+            count = pa.array(total(None).astype(np.int64))
+            known = pa.array(total(word_n[at] > 0).astype(np.int64))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), count, known, pa.array(total(model.base(word_n[at]))),
+                 pa.array(total(np.log10(model.probability(n[at], before_n[at], word_n[at]))))],
+                [field.split()[0] for field in SUMS.split(", ")])
     return score
 
 
-def _scored(ids: pa.Array, times: np.ndarray, word: np.ndarray, *sums: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([ids, pa.array(times), pa.array(word), *map(pa.array, sums)],
-                                      ["doc_id", "times", "word", "n_tokens", "n_known", "base_score", "score"])
+def _learn(model: Model, tuning: DataFrame) -> None:
+    """Learns the weights from the tuning documents' pairs, without what each document adds to the counts."""
+    step = lambda name: F.round(F.log2(F.col(name) - F.col("times") + 1) * STEPS).cast("int").alias(name)
+    cells = (tuning.select(step("n"), step("before_n"), step("word_n"), "times")
+             .groupBy("n", "before_n", "word_n").agg(F.sum("times").alias("times")).toArrow())
+    counts = [np.exp2(cells[name].to_numpy() / STEPS) - 1 for name in ("n", "before_n", "word_n")]
+    model.learn(*counts, cells["times"].to_numpy())
 
 
 def language_scores(spark: SparkSession, documents: DataFrame, held_out: Column, tuning: Column) -> DataFrame:
@@ -200,34 +232,36 @@ def language_scores(spark: SparkSession, documents: DataFrame, held_out: Column,
     unigrams) and ``score`` (under the model).  A null text is empty and consists of END.
     Rows that repeat an id are scored together, as one document.
     """
-    work_folder(spark)
+    folder = f"{work_folder(spark)}/language-model-{uuid.uuid4()}"
+    held_out, tuning = (F.coalesce(flag, F.lit(False)) for flag in (held_out, tuning))
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text",
-                             F.coalesce(held_out, F.lit(False)).alias("held_out"),
-                             F.coalesce(tuning, F.lit(False)).alias("tuning"))
-    training = texts.where(~F.col("held_out"))
-    counted = (training.select("text").mapInArrow(_count_words, "word bigint, n bigint")
-               .groupBy("word").agg(F.sum("n").alias("n")).checkpoint())
-    found = vocabulary(counted)
-    pairs = (training.select("text", "tuning").mapInArrow(_count_pairs(found), "pair bigint, kept bigint, tuning bigint")
-             .groupBy("pair").agg(F.sum("kept").alias("kept"), F.sum("tuning").alias("tuning")).toArrow())
-    tables = np.zeros((2, found.n_states ** 2))
-    for table, name in zip(tables, ("kept", "tuning")):
-        table[pairs["pair"].to_numpy()] = pairs[name].to_numpy()
-    after = interpolate(*tables.reshape(2, found.n_states, found.n_states))
-
-    scored = texts.select("doc_id", "text").mapInArrow(
-        _score(found, after), "doc_id bigint, times bigint, word bigint, n_tokens bigint, n_known bigint, "
-                              "base_score double, score double")
-    rare = F.col("times") > 0
-    seen = F.coalesce("n", F.lit(0))
-    add = lambda denominator: F.when(rare, F.col("times") * F.log10((seen + 1) / F.lit(float(denominator)))).otherwise(0.0)
-    return (scored.join(counted, "word", "left").groupBy("doc_id").agg(
-                F.sum("n_tokens").alias("n_tokens"),
-                F.sum(F.col("n_known") + F.when(rare & (seen > 0), F.col("times")).otherwise(0)).alias("n_known"),
-                F.sum(F.col("base_score") + add(found.tokens + found.types + 1)).alias("base_score"),
-                F.sum(F.col("score") + add(found.rare_tokens + found.rare_types + 1)).alias("score"))
-            .select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "n_tokens", "n_known",
-                    F.lit(found.tokens).cast("bigint").alias("train_tokens"), "base_score", "score"))
+                             F.when(held_out, 0).when(tuning, 2).otherwise(1).alias("role"))
+    training = texts.where("role > 0")
+    counted = _counts(training, lambda column: tokens(column)[0]).checkpoint()
+    totals = counted.agg(F.sum("n").alias("tokens"), F.count("*").alias("types")).first()
+    model = Model(totals["tokens"] or 0, totals["types"], np.full((65, 3), 1 / 3))
+    words = Counts.of(counted.where(F.col("n") >= max(2, model.tokens * FREQUENT_WORD)))
+
+    hashes = lambda column: pair_hashes(*tokens(column))[1]
+    sample = training.where(F.pmod(F.xxhash64("doc_id"), F.lit(PAIR_SAMPLE)) == 0)
+    often = Counts.of(_counts(sample, hashes).where(F.col("n") >= max(3, model.tokens / PAIR_SAMPLE * FREQUENT_PAIR)))
+    pairs = Counts.of(_counts(training, lambda column: (own := hashes(column))[often.find(own) >= 0]))
+
+    rows = lambda kind, of: of.mapInArrow(_pairs(words, pairs, kind), PAIRS)
+    rare = _with_count(_with_count(rows("rare", texts), counted, "before"), counted, "word")
+    columns = ["doc_id", "role", "pair", "times", "before_n", "word_n"]
+    seen = F.sum(F.when(F.col("role") > 0, F.col("times")).otherwise(0)).over(Window.partitionBy("pair"))
+    (rows("other", texts).select(columns).union(rare.select(columns)).withColumn("n", seen).drop("pair")
+     .write.parquet(folder))
+    others = spark.read.parquet(folder)
+    needed = ["times", "n", "before_n", "word_n"]
+    _learn(model, others.where("role = 2").select(needed).union(rows("frequent", texts.where("role = 2")).select(needed)))
+
+    return (others.select("doc_id", *needed).mapInArrow(_score_rows(model), SUMS)
+            .union(texts.select("doc_id", "text").mapInArrow(_score_frequent(words, pairs, model), SUMS))
+            .groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in ("n_tokens", "n_known", "base_score", "score")))
+            .select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+                    F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score"))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -118,8 +118,27 @@ def test_language_model_counts_and_beats_unigrams(spark, rows, documents, empty)
 
 def test_interpolated_probabilities_add_up():
     rng = np.random.default_rng(3)
-    after = language_model.interpolate(rng.integers(0, 5, (9, 9)), rng.integers(0, 5, (9, 9)))
-    assert np.allclose(after.sum(axis=1)[after.sum(axis=1) > 0.99], 1) and (after > 0).all()
+    table = rng.integers(0, 5, (9, 9))
+    table[4] = 0
+    model = language_model.Model(int(table.sum()), 9, np.full((65, 3), 1 / 3))
+    before, word = (side.ravel() for side in np.indices(table.shape))
+    counts = table.ravel(), table.sum(1)[before], table.sum(0)[word]
+    model.learn(*counts, rng.integers(1, 5, table.size))
+    after = model.probability(*counts).reshape(table.shape)
+    unseen = model.probability(np.zeros(9), table.sum(1), np.zeros(9))
+    assert np.allclose(after.sum(axis=1) + unseen, 1) and (after > 0).all()
+
+
+def test_pairs_of_rarer_words_are_learned(spark):
+    rng = random.Random(8)
+    follower = {f"a{i}": f"b{(i * 7) % 900}" for i in range(900)}
+    texts = [" ".join(f"{a} {follower[a]}" for a in rng.choices(list(follower), k=60)) for _ in range(300)]
+    a = rng.choices(list(follower), k=60)
+    texts += [" ".join(f"{w} {follower[w]}" for w in a), " ".join(f"{w} {follower[v]}" for w, v in zip(a, a[1:] + a[:1]))]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = language_model.language_scores(spark, documents, F.col("doc_id") >= 300, F.col("doc_id") % 5 == 2)
+    known, swapped = (r.score for r in found.where("doc_id >= 300").orderBy("doc_id").collect())
+    assert known > swapped + 120  # the same words: 60 learned pairs against 60 unseen ones
 
 
 def test_packing_round_trip(rows, documents, empty):
