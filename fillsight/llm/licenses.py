@@ -3,6 +3,10 @@
 Texts are cut into sentences and normalised.  Sentences that licence notices are made of map
 to identifiers, and a rule names a licence by the identifiers that follow each other in its
 notice.  Only known sentences count, so names and years between them do not matter.
+
+Covered are the SPDX lines of all licences in SPDX_LINES, and usual notices of MIT, Apache 2.0,
+GPL 2 and 3, LGPL 2.1 and 3, AGPL 3, BSD (two and three clauses), MPL 2.0, ISC, the Unlicense,
+CC0 and the Creative Commons licences BY, BY-SA and BY-NC 4.0.  Other licences get no row.
 """
 
 from __future__ import annotations
@@ -21,12 +25,23 @@ _BSD_BINARY = ("Redistributions in binary form must reproduce the above copyrigh
 _BSD_NAME = ("Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
              "products derived from this software without specific prior written permission.")
 
+_GNU_3 = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} General Public "
+          "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any "
+          "later version.")
+_ISC = ("Permission to use, copy, modify, {} distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies.")
+
+#: Identifiers recognised after "SPDX-License-Identifier:".
+SPDX_LINES = (
+    "MIT", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "MPL-2.0", "ISC", "Unlicense", "CC0-1.0", "CC-BY-4.0", "CC-BY-SA-4.0",
+    "CC-BY-NC-4.0", *(f"{name}{suffix}" for name in ("GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0")
+                      for suffix in ("", "-only", "-or-later")))
+
 #: Licence (SPDX identifier) and the sentences of one of its usual notices, in order.
 RULES: tuple[tuple[str, tuple[str, ...]], ...] = (
     ("MIT", ("Released under the MIT License.",)),
     ("MIT", ("Licensed under the MIT License.",)),
     ("MIT", ("This project is licensed under the MIT License.",)),
-    ("MIT", ("SPDX-License-Identifier: MIT",)),
     ("MIT", ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
              "documentation files (the \"Software\"), to deal in the Software without restriction, including without "
              "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
@@ -34,12 +49,9 @@ RULES: tuple[tuple[str, tuple[str, ...]], ...] = (
              "The above copyright notice and this permission notice shall be included in all copies or substantial portions "
              "of the Software.")),
     ("Apache-2.0", ("Licensed under the Apache License, Version 2.0.",)),
-    ("Apache-2.0", ("SPDX-License-Identifier: Apache-2.0",)),
     ("Apache-2.0", ("Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
                     "compliance with the License.",)),
     ("GPL-3.0", ("This work is licensed under the GNU General Public License, version 3.",)),
-    ("GPL-3.0-only", ("SPDX-License-Identifier: GPL-3.0-only",)),
-    ("GPL-3.0-or-later", ("SPDX-License-Identifier: GPL-3.0-or-later",)),
     ("GPL-3.0-or-later", ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
                           "General Public License as published by the Free Software Foundation, either version 3 of the "
                           "License, or (at your option) any later version.",)),
@@ -54,6 +66,18 @@ RULES: tuple[tuple[str, tuple[str, ...]], ...] = (
     ("CC-BY-4.0", ("This work is licensed under a Creative Commons Attribution 4.0 International License.",)),
     ("CC-BY-SA-4.0", ("Licensed under CC BY-SA 4.0.",)),
     ("CC-BY-SA-4.0", ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",)),
+    ("LGPL-2.1-or-later", ("This library is free software; you can redistribute it and/or modify it under the terms of the GNU "
+                           "Lesser General Public License as published by the Free Software Foundation; either version 2.1 of "
+                           "the License, or (at your option) any later version.",)),
+    ("LGPL-3.0-or-later", (_GNU_3.format("Lesser"),)),
+    ("AGPL-3.0-or-later", (_GNU_3.format("Affero"),)),
+    ("MPL-2.0", ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",)),
+    ("ISC", (_ISC.format("and/or"),)),
+    ("ISC", (_ISC.format("and"),)),
+    ("Unlicense", ("This is free and unencumbered software released into the public domain.",)),
+    ("CC0-1.0", ("To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring "
+                 "rights to this software to the public domain worldwide.",)),
+    *((name, (f"SPDX-License-Identifier: {name}",)) for name in SPDX_LINES),
 )
 
 _SENTENCE_END = r"(?<=[.!?:;])\s+"

@@ -141,6 +141,25 @@ def test_pairs_of_rarer_words_are_learned(spark):
     assert known > swapped + 120  # the same words: 60 learned pairs against 60 unseen ones
 
 
+def test_common_licences_are_recognised(spark):
+    texts = {
+        "BSD-3-Clause": "# SPDX-License-Identifier: BSD-3-Clause\nimport os",
+        "GPL-2.0": "/* SPDX-License-Identifier: GPL-2.0 */\nint x;",
+        "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL "
+                   "was not distributed with this\nfile, You can obtain one at https://mozilla.org/MPL/2.0/.",
+        "Unlicense": "This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy it.",
+        "AGPL-3.0-or-later": "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU "
+                             "Affero General Public License as published by\nthe Free Software Foundation, either version 3 of "
+                             "the License, or\n(at your option) any later version.",
+        "ISC": "Copyright (c) 2020 A. Name\n\nPermission to use, copy, modify, and/or distribute this software for any\npurpose "
+               "with or without fee is hereby granted, provided that the above\ncopyright notice and this permission notice "
+               "appear in all copies.",
+    }
+    documents = spark.createDataFrame(list(enumerate(texts.values())), "doc_id bigint, text string")
+    found = [(r.doc_id, r.license) for r in licenses.document_licenses(documents).collect()]
+    assert sorted(found) == list(enumerate(texts))
+
+
 def test_packing_round_trip(rows, documents, empty):
     from tokenizers import Tokenizer
     folder = os.environ["TOKENIZER_DIR"]
