@@ -1,10 +1,13 @@
 """Exact order statistics without collecting a column into one task.
 
 Spark's exact ``percentile`` and ``median`` buffer every value of a group in one task, which
-does not survive a very large training set.  Here each pass asks ``percentile_approx`` for two
-values just below and just above each wanted rank and counts how many values lie before and
-between them.  The interval shrinks some thousandfold per pass, whatever the distribution, so
-a few passes over all columns at once find the exact values; only they reach the driver.
+does not survive a very large training set.  Here quantile sketches name two values just below and
+just above each wanted rank.  Counting the values before, at and between them finds the rank or
+leaves a much smaller open interval for the next pass, so a few passes over all columns at once find
+the exact values; only they reach the driver.
+
+Sketches of single partitions are merged in two levels, first those of a group of partitions and
+then, column by column, those of the groups.  No task reads a sketch of every partition.
 """
 
 from __future__ import annotations
@@ -14,7 +17,9 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ACCURACY = 10_000
+#: Values that a sketch keeps; fewer values are kept exactly.
+SKETCH_SIZE = 1024
+MERGE_GROUPS = 1024
 
 
 def _number(column: str) -> Column:
@@ -22,6 +27,30 @@ def _number(column: str) -> Column:
     return F.nanvl(F.col(column).cast("double"), F.lit(None).cast("double")).alias(column)
 
 
+def merged_sketches(df: DataFrame, values: list[Column]) -> DataFrame:
+    """``target`` (position in ``values``) and the ``sketch`` of its values, one row each."""
+    grouped = df.withColumn("_group", F.spark_partition_id() % MERGE_GROUPS).groupBy("_group").agg(
+        *(F.kll_sketch_agg_double(value, SKETCH_SIZE).alias(f"s{i}") for i, value in enumerate(values)))
+    return (grouped.select(F.inline(F.array(*(F.struct(F.lit(i).alias("target"), F.col(f"s{i}").alias("sketch"))
+                                              for i in range(len(values))))))
+            .groupBy("target").agg(F.kll_merge_agg_double("sketch").alias("sketch")))
+
+
+def _enclosing(df: DataFrame, spans: dict[tuple, set[int]]) -> dict[tuple, dict[int, tuple[float, float]]]:
+    """For each span (column, low, high, values before, values inside) two values around each rank."""
+    values, around = [], F.lit(None).cast("array<double>")
+    for i, ((column, low, high, before, n), ranks) in enumerate(spans.items()):
+        above = F.lit(True) if low is None else F.col(column) > low
+        below = F.lit(True) if high is None else F.col(column) < high
+        values.append(F.when(above & below, F.col(column)))
+        slack = 0 if n <= SKETCH_SIZE else math.ceil(4 * n / SKETCH_SIZE)
+        at = [min(max((rank - before + 0.5 + side) / n, 0.0), 1.0) for rank in sorted(ranks) for side in (-slack, slack)]
+        around = F.when(F.col("target") == i, F.kll_sketch_get_quantile_double("sketch", F.array(*map(F.lit, at)))).otherwise(around)
+    found = {row.target: row.around for row in merged_sketches(df, values).select("target", around.alias("around")).collect()}
+    return {span: {rank: (found[i][2 * k], found[i][2 * k + 1]) for k, rank in enumerate(sorted(ranks))}
+            for i, (span, ranks) in enumerate(spans.items())}
+
+
 def order_statistics(df: DataFrame, ranks: dict[str, set[int]], counts: dict[str, int]
                      ) -> dict[tuple[str, int], tuple[float, int]]:
     """Values at 0-based ascending ranks, and how many values are smaller.
@@ -29,32 +58,27 @@ def order_statistics(df: DataFrame, ranks: dict[str, set[int]], counts: dict[str
     The columns are doubles without NaN; ``counts`` holds their numbers of non-null values.
     """
     found: dict[tuple[str, int], tuple[float, int]] = {}
-    # Per target: interval ends, values before it, values in it, ranks to leave on each side.
-    wanted = {(c, r): (-math.inf, math.inf, 0, counts[c], 0) for c, own in ranks.items() for r in own}
-    while wanted:
-        targets = list(wanted.items())
-        bounds = df.agg(*(_around(c, r, *state).alias(f"t{i}") for i, ((c, r), state) in enumerate(targets))).first()
-        sizes = df.agg(*(F.array(F.count_if(F.col(c) < low), F.count_if(F.col(c) <= high)).alias(f"t{i}")
-                         for i, (((c, _), _), (low, high)) in enumerate(zip(targets, bounds)))).first()
-        for ((c, r), state), (low, high), (before, upto) in zip(targets, bounds, sizes):
-            if not before <= r < upto:
-                wanted[c, r] = (*state[:4], 2 * state[4] + 1)
-            elif low == high:
-                found[c, r] = (low, before)
-                del wanted[c, r]
+    spans = {(column, None, None, 0, counts[column]): set(own) for column, own in ranks.items() if own}
+    while spans:
+        ends = _enclosing(df, spans)
+        targets = [(span, rank, *ends[span][rank]) for span, own in spans.items() for rank in own]
+        sizes = df.agg(*(F.array(*(F.count_if(test) for value in (low, high) for test in (F.col(span[0]) < value, F.col(span[0]) <= value)))
+                         .alias(f"t{i}") for i, (span, _, low, high) in enumerate(targets))).first()
+        spans = {}
+        for ((column, first, last, before, n), rank, low, high), (under_low, upto_low, under_high, upto_high) in zip(targets, sizes):
+            if under_low <= rank < upto_low:
+                found[column, rank] = (low, under_low)
+            elif under_high <= rank < upto_high:
+                found[column, rank] = (high, under_high)
+            elif rank < under_low:
+                spans.setdefault((column, first, low, before, under_low - before), set()).add(rank)
+            elif rank < under_high:
+                spans.setdefault((column, low, high, upto_low, under_high - upto_low), set()).add(rank)
             else:
-                wanted[c, r] = (low, high, before, upto - before, 0)
+                spans.setdefault((column, high, last, upto_high, before + n - upto_high), set()).add(rank)
     return found
 
 
-def _around(column: str, rank: int, low: float, high: float, before: int, n: int, slack: int) -> Column:
-    """Two values that enclose the rank; the summary of few values is exact and needs no room."""
-    slack += 0 if n <= ACCURACY // 2 else math.ceil(2 * n / ACCURACY)
-    at = [min(max((rank - before + 0.5 + side) / n, 0.0), 1.0) for side in (-slack, slack)]
-    inside = F.when(F.col(column).between(low, high), F.col(column))
-    return F.percentile_approx(inside, F.array(*map(F.lit, at)), ACCURACY)
-
-
 def _ranked(df: DataFrame, columns: list[str], ranks) -> tuple[dict[str, int], dict[tuple[str, int], tuple[float, int]]]:
     """Counts of the columns, and their order statistics at ``ranks(count)``."""
     numbers = df.select(*map(_number, columns)).persist()
