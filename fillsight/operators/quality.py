@@ -1,8 +1,8 @@
 """Data-quality checks over the three source extracts.
 
 Checks are declared as data (``Check``) and compiled into **one aggregate pass per
-table**, so validating a table costs one scan plus, for the uniqueness checks, one
-map-side-combined shuffle of the key.  Only the findings (a handful of rows) reach the
+table**.  Uniqueness is counted apart, by a two-step aggregate that reads and shuffles
+nothing but the key: combined map-side, each key travels with one count.  Only the findings (a handful of rows) reach the
 driver, and only when a job needs the pass/fail verdict.
 
 A finding has the columns ``seq, table_name, check_name, column_name, severity,
@@ -21,6 +21,7 @@ from fillsight.functions.frames import local_frame
 from fillsight.functions.columns import (
     clean_text, count_if, is_blank, number_of, round_cents, valid_dmy, valid_ymd,
 )
+from fillsight.session import work_folder
 
 INVENTORY = "product_inventory"
 PURCHASE_ORDERS = "purchase_orders"
@@ -107,7 +108,8 @@ class Check:
     """One counted rule; the message is prefix + N + suffix.
 
     ``broken`` tells whether a row by itself breaks the rule.  ``count`` is the number of such
-    rows, unless the rule needs the whole table and ``table_count`` says how to count.
+    rows, unless the rule needs the whole table and ``table_count`` says how to count, or
+    ``unique`` is set and the repeats of the column's values are counted.
     """
     check_name: str
     column_name: str
@@ -116,6 +118,7 @@ class Check:
     suffix: str
     severity: str = "error"
     table_count: Column | None = None
+    unique: bool = False
 
     @property
     def count(self) -> Column:
@@ -134,9 +137,7 @@ def table_checks(df: DataFrame, table: str, kinds: set[str] | None = None) -> li
         checks.append(Check("empty", c, is_blank(c), f"{label}.{c} has ",
                             " empty values."))
     for c in UNIQUE_COLUMNS.get(table, []):
-        # count_distinct skips nulls, so the key is wrapped in a struct: null is one value.
-        checks.append(Check("duplicate", c, F.lit(False), f"{label}.{c} has ", " duplicate values.",
-                            table_count=F.count(F.lit(1)) - F.count_distinct(F.struct(F.col(c)))))
+        checks.append(Check("duplicate", c, F.lit(False), f"{label}.{c} has ", " duplicate values.", unique=True))
     for c in NON_NEGATIVE_COLUMNS.get(table, []):
         v = number_of(df, c)
         checks.append(Check("non_numeric", c, v.isNull(), f"{label}.{c} has ",
@@ -188,24 +189,38 @@ def row_is_invalid(df: DataFrame, table: str) -> Column:
     return invalid
 
 
+def repeats(df: DataFrame, column: str) -> DataFrame:
+    """``violations``: how many rows repeat a value of the column; null counts as one value."""
+    copies = df.groupBy(column).agg(F.count(F.lit(1)).alias("copies"))
+    return copies.agg(F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("violations"))
+
+
+def violation_counts(df: DataFrame, checks: list[Check]) -> DataFrame:
+    """``number`` (from 1, in the order of ``checks``) and ``violations`` of each check; number 0 counts the rows."""
+    counts = [F.struct(F.lit(0).alias("number"), F.count(F.lit(1)).alias("violations"))]
+    counts += [F.struct(F.lit(i).alias("number"), check.count.cast("long").alias("violations"))
+               for i, check in enumerate(checks, 1) if not check.unique]
+    out = df.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+    for i, check in enumerate(checks, 1):
+        if check.unique:
+            out = out.unionByName(repeats(df, check.column_name).select(F.lit(i).alias("number"), "violations"))
+    return out
+
+
 def run_checks(df: DataFrame, table: str, checks: list[Check]) -> DataFrame:
-    """Evaluate all checks in one aggregate and return findings numbered from 1."""
+    """The findings of all checks, numbered from 1."""
     spark = df.sparkSession
     if not checks:
         return local_frame(spark, [], FINDING_SCHEMA)
     label = TABLE_LABELS.get(table, table)
-    counts = df.agg(*[c.count.cast("long").alias(f"n{i}") for i, c in enumerate(checks)])
-    items = F.array(*[
-        F.struct(F.lit(label).alias("table_name"), F.lit(c.check_name).alias("check_name"),
-                 F.lit(c.column_name).alias("column_name"), F.lit(c.severity).alias("severity"),
-                 F.col(f"n{i}").alias("violations"),
-                 F.concat(F.lit(c.prefix), F.col(f"n{i}").cast("string"),
-                          F.lit(c.suffix)).alias("message"))
-        for i, c in enumerate(checks)
-    ])
-    kept = F.filter(items, lambda x: x["violations"] > 0)
-    return (counts.select(F.posexplode(kept).alias("pos", "f"))
-            .select((F.col("pos") + 1).cast("int").alias("seq"), "f.*"))
+    texts = F.array(*(F.struct(F.lit(c.check_name).alias("check_name"), F.lit(c.column_name).alias("column_name"),
+                               F.lit(c.severity).alias("severity"), F.lit(c.prefix).alias("prefix"), F.lit(c.suffix).alias("suffix"))
+                      for c in checks))
+    found = (violation_counts(df, checks).where((F.col("number") > 0) & (F.col("violations") > 0))
+             .withColumn("check", F.get(texts, F.col("number") - 1)))
+    return renumber(found.select(
+        "number", F.lit(label).alias("table_name"), "check.check_name", "check.column_name", "check.severity", "violations",
+        F.concat("check.prefix", F.col("violations").cast("string"), "check.suffix").alias("message")), "number")
 
 
 def missing_columns(df: DataFrame, table: str) -> list[str]:
@@ -287,7 +302,8 @@ def cross_table_findings(tables: dict[str, DataFrame], preview: int = 10) -> Dat
     if any(missing_columns(df, t) for t, df in tables.items()):
         return local_frame(spark, [(1, CROSS_TABLE_LABEL, "schema", "", "error", 1, CROSS_TABLE_SCHEMA_MESSAGE)],
             FINDING_SCHEMA)
-    gaps = coverage_gaps(tables).persist()
+    work_folder(spark)
+    gaps = coverage_gaps(tables).checkpoint()
     counts = gaps.groupBy("pair", "coverage").agg(F.count(F.lit(1)).alias("violations"))
     # The preview is a bounded top-k per pair (each pair its own TakeOrderedAndProject),
     # so no task ever holds a whole key list.
@@ -322,25 +338,23 @@ def renumber(findings: DataFrame, order_col: str) -> DataFrame:
 
 
 def _table_findings(df: DataFrame, table: str) -> tuple[list[tuple], int]:
-    """Findings of one table and its row count, from one aggregate (a few values)."""
+    """Findings of one table and its row count (a few values)."""
     spark = df.sparkSession
     if missing_columns(df, table):
         rows = [tuple(r) for r in required_columns_finding(spark, df, table).collect()]
         return rows, df.count()
     checks = table_checks(df, table)
-    row = df.agg(F.count(F.lit(1)).alias("_rows"),
-                 *[c.count.cast("long").alias(f"n{i}") for i, c in enumerate(checks)]).first()
+    counts = {r["number"]: r["violations"] for r in violation_counts(df, checks).collect()}
     label = TABLE_LABELS[table]
-    found = [(0, label, c.check_name, c.column_name, c.severity, row[f"n{i}"],
-              f"{c.prefix}{row[f'n{i}']}{c.suffix}")
-             for i, c in enumerate(checks) if row[f"n{i}"] > 0]
-    return found, row["_rows"]
+    found = [(0, label, c.check_name, c.column_name, c.severity, counts[i], f"{c.prefix}{counts[i]}{c.suffix}")
+             for i, c in enumerate(checks, 1) if counts[i] > 0]
+    return found, counts[0]
 
 
 def validate_source_tables(tables: dict[str, DataFrame]) -> tuple[DataFrame, bool, dict[str, int]]:
     """Run every table's checks, then the cross-table checks if nothing failed so far.
 
-    Each table costs one aggregate, which also yields its row count.  Returns the
+    The checks of each table also yield its row count.  Returns the
     findings (a few rows), whether the run passes (no finding is an error) and the row
     count of each table.
     """

@@ -34,3 +34,11 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
 def test_product_features_are_broadcast(spark, data_dir):
     plan = _plan(Q.training_dataset(spark, data_dir))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_order_numbers_are_shuffled_alone(spark, data_dir):
+    """Counting repeats shuffles the key with one count, none of the other checks' counts."""
+    plan = _plan(Q.validate_sales(spark, data_dir))
+    keyed = [line for line in plan.splitlines() if "keys=[SO_Number" in line and "functions=" in line]
+    assert keyed and all(line.count("count(") == 1 for line in keyed)
+    assert "distinct" not in plan.lower()
