@@ -1,10 +1,12 @@
 """Preprocessing, the candidate boosted-tree model, the mean baseline and the
 product-mean lookup model.
 
-Fitted state is small and explicit: fill values (one number per numeric input), the
-category dictionary (one entry per training category), the tree ensemble, and one mean
-per product.  The candidate is one saved pipeline from model inputs to predictions.  Fill values are exact medians found by distributed rank selection, never a
-per-task buffer of all values.
+Fitted state is explicit: fill values (one number per numeric input), the category
+dictionary (one row per training category), the tree ensemble, and one mean per product.
+``feature_vectors`` joins the dictionary to the rows, so it may have any number of categories.
+The candidate is one saved pipeline from model inputs to predictions; it knows only categories
+frequent enough for a leaf.  Fill values are exact medians found by distributed rank selection,
+never a per-task buffer of all values.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fillsight.functions.columns import clip01, fulfillment_rate
+from fillsight.functions.frames import local_frame
 from fillsight.operators.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES, TARGET
 from fillsight.operators.quantiles import exact_medians
 from fillsight.operators.splits import global_positions
@@ -81,15 +84,8 @@ def category_dictionary(train: DataFrame, categorical: list[str], min_rows: int
         "column_name", "category", (F.col("position") - F.col("start")).cast("int").alias("slot"))
 
 
-def fit_preprocessor(train: DataFrame, approximate: bool = False, min_rows: int = 1) -> PipelineModel:
-    """Fit the transform from model inputs to a ``features`` vector.
-
-    Numbers are filled with training medians, categories with UNKNOWN and then one-hot
-    encoded with one slot per training category that has at least ``min_rows`` rows; any
-    other value is all zeros.
-    """
-    numeric, categorical = model_columns(train)
-    fills = fill_values(train, numeric, categorical, approximate)
+def filled_inputs(fills: list[tuple]) -> SQLTransformer:
+    """Adds ``f__`` and ``c__`` columns: the numeric and categorical inputs without gaps."""
     selects = ["*"]
     for name, kind, value, text in fills:
         if kind == "numeric":
@@ -97,9 +93,42 @@ def fit_preprocessor(train: DataFrame, approximate: bool = False, min_rows: int
                            f"CAST('{value!r}' AS DOUBLE)) AS `f__{name}`")
         else:
             selects.append(f"coalesce(`{name}`, '{text}') AS `c__{name}`")
-    stages = [SQLTransformer(statement=f"SELECT {', '.join(selects)} FROM __THIS__")]
-    # The dictionary is the model's own state (one entry per category), so it is held on
-    # the driver like any fitted model.
+    return SQLTransformer(statement=f"SELECT {', '.join(selects)} FROM __THIS__")
+
+
+def feature_vectors(rows: DataFrame, fills: list[tuple], dictionary: DataFrame) -> DataFrame:
+    """The rows with a sparse ``features`` vector: filled numbers, then one slot per category of each input.
+
+    ``dictionary`` is the table of ``category_dictionary``.  It stays distributed: each categorical
+    input looks up its slot by a join, and only the number of slots of each input reaches the
+    driver.  A category without a slot is all zeros.
+    """
+    sizes = {r["column_name"]: r["slots"] for r in
+             dictionary.groupBy("column_name").agg((F.max("slot") + 1).alias("slots")).collect()}
+    encoded = [name for name, kind, *_ in fills if kind == "categorical" and name in sizes]
+    out = filled_inputs(fills).transform(rows)
+    for c in encoded:
+        slots = dictionary.where(F.col("column_name") == c).select(F.col("category").alias(f"c__{c}"), F.col("slot").alias(f"i__{c}"))
+        # One slot more than there are categories stands for all others; the encoder drops it.
+        out = out.join(slots, f"c__{c}", "left").fillna(sizes[c], [f"i__{c}"])
+    if encoded:
+        last = local_frame(rows.sparkSession, [tuple(float(sizes[c]) for c in encoded)], ", ".join(f"`i__{c}` DOUBLE" for c in encoded))
+        out = OneHotEncoder(inputCols=[f"i__{c}" for c in encoded], outputCols=[f"o__{c}" for c in encoded],
+                            dropLast=True).fit(last).transform(out)
+    inputs = [f"f__{name}" for name, kind, *_ in fills if kind == "numeric"] + [f"o__{c}" for c in encoded]
+    return VectorAssembler(inputCols=inputs, outputCol="features").transform(out).select(*rows.columns, "features")
+
+
+def fit_transform(train: DataFrame, approximate: bool = False, min_rows: int = 1) -> PipelineModel:
+    """Fit the candidate's own transform from model inputs to a ``features`` vector.
+
+    It gives the vectors of ``feature_vectors`` as a pipeline that can be saved with the trees.
+    Its labels are part of the model, held by the driver and every task: at most one for every
+    ``min_rows`` training rows.
+    """
+    numeric, categorical = model_columns(train)
+    fills = fill_values(train, numeric, categorical, approximate)
+    stages = [filled_inputs(fills)]
     labels: dict[str, list[str]] = {}
     for r in category_dictionary(train, categorical, min_rows).orderBy("column_name", "slot").collect():
         labels.setdefault(r["column_name"], []).append(r["category"])
@@ -126,7 +155,7 @@ def fit_boosted(train: DataFrame, approximate: bool = False) -> PipelineModel:
     """
     spark = train.sparkSession
     work_folder(spark)
-    transform = fit_preprocessor(train, approximate, BOOSTING["minInstancesPerNode"])
+    transform = fit_transform(train, approximate, BOOSTING["minInstancesPerNode"])
     parts = max(spark.sparkContext.defaultParallelism, 2)
     rows = transform.transform(train).select("features", "label").repartition(parts)
     trees = GBTRegressor(**BOOSTING).fit(rows)

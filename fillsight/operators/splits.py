@@ -24,6 +24,9 @@ from fillsight.operators.features import TARGET
 from fillsight.operators.quantiles import order_statistics
 from fillsight.functions.frames import local_frame
 
+UNCLIPPED = "unclipped"
+
+
 def exact_ceil(n: int, share: float) -> int:
     """ceil(n * share) with the share read as the decimal it is written as."""
     return math.ceil(n * Fraction(str(share)))
@@ -35,14 +38,14 @@ def exact_floor(n: int, share: float) -> int:
 
 def random_holdout(dataset: DataFrame, test_share: float = 0.2, seed: int = 42,
                    target: str = TARGET) -> DataFrame:
-    """Rows with a target, the target clipped to [0, 1], and ``split`` 'train' or 'test'."""
+    """Rows with a target, the target clipped to [0, 1], ``unclipped`` as it was, and ``split`` 'train' or 'test'."""
     if target not in dataset.columns:
         raise ValueError(f"the dataset has no target column {target!r}")
-    columns = dataset.columns
-    own = [c for c in columns if not c.startswith(("inv_", "po_"))]
+    columns = [*dataset.columns, UNCLIPPED]
+    own = [c for c in dataset.columns if not c.startswith(("inv_", "po_"))]
     # 53 bits, which a double holds exactly.
     order = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *own), 11).cast("double")
-    rows = (dataset.where(F.col(target).isNotNull()).withColumn(target, clip01(F.col(target)))
+    rows = (dataset.where(F.col(target).isNotNull()).withColumn(UNCLIPPED, F.col(target)).withColumn(target, clip01(F.col(target)))
             .withColumn("_order", order))
     n = rows.count()
     k = exact_ceil(n, test_share)

@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import logging
 import os
+from functools import reduce
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fillsight.functions.columns import clip01, fulfillment_rate
@@ -315,34 +316,39 @@ def product_mean_predictions_job(spark: SparkSession, sales: DataFrame, lookup_p
 # Diagnostics
 
 
+def score_all_lines(tables: dict[str, DataFrame], holdout: DataFrame, model: PipelineModel, path: str) -> DataFrame:
+    """Every sales line with its model inputs, target, prediction and review decision, scored once and saved.
+
+    ``split`` says where a line stands in the holdout; lines without a target have none.
+    """
+    full = FE.training_dataset(tables[Q.INVENTORY], tables[Q.PURCHASE_ORDERS], tables[Q.SALES])
+    unlabelled = full.where(F.col(FE.TARGET).isNull())
+    routed = score_lines(model, holdout.unionByName(unlabelled, allowMissingColumns=True))
+    context = [c for c in R.PREDICTION_COLUMNS if c not in holdout.columns]
+    S.write_table(routed.select(*holdout.columns, *context), path)
+    return full.sparkSession.read.parquet(path)
+
+
 def model_diagnostics_job(spark: SparkSession, tables: dict[str, DataFrame], holdout: DataFrame,
                           model: PipelineModel, out: str) -> DataFrame:
     """All diagnostics sections of a saved candidate, as (section, item, value) rows."""
-    scored = score_holdout(model, holdout)
-    full = FE.training_dataset(tables[Q.INVENTORY], tables[Q.PURCHASE_ORDERS], tables[Q.SALES])
-    sections = []
-    metrics = ME.five_metrics(scored, "actual", "predicted").drop("all_rows")
-    sections.append(_long("metrics", metrics))
-    sections.append(_long("target_distribution", D.target_distribution(full)))
-    corr = D.feature_correlations(full)
-    sections.append(corr.select(F.lit("feature_correlations").alias("section"),
-                                F.col("feature").alias("item"), F.col("correlation").alias("value")))
-    slices = D.error_slices(scored)
-    sections.append(slices.select(F.lit("error_slices").alias("section"),
-                                  F.concat_ws(":", "slice", "value").alias("item"),
-                                  F.col("mean_absolute_error").alias("value")))
-    worst = D.worst_fulfillment_groups(full)
-    sections.append(worst.select(F.lit("worst_fulfillment_groups").alias("section"),
-                                 F.concat_ws(":", "slice", "value").alias("item"),
-                                 F.col("mean_fulfillment_rate").alias("value")))
-    lines = FE.inference_dataset(tables[Q.INVENTORY], tables[Q.PURCHASE_ORDERS], tables[Q.SALES])
-    summary = D.review_summary(score_lines(model, lines))
-    sections.append(summary.select(F.lit("review_summary").alias("section"),
-                                   F.col("measure").alias("item"), "value"))
-    out_df = sections[0]
-    for s in sections[1:]:
-        out_df = out_df.unionByName(s)
-    S.write_json_report(out_df, os.path.join(out, "diagnostics"))
+    lines = score_all_lines(tables, holdout, model, os.path.join(out, "scored"))
+    test = lines.where("split = 'test'").withColumns({"actual": F.col(FE.TARGET), "predicted": F.col("predicted_fulfillment_rate")})
+    full = lines.withColumn(FE.TARGET, F.col(SP.UNCLIPPED))
+
+    def section(name: str, rows: DataFrame, item: Column, value: str) -> DataFrame:
+        return rows.select(F.lit(name).alias("section"), item.alias("item"), F.col(value).alias("value"))
+
+    group = F.concat_ws(":", "slice", "value")
+    sections = [
+        _long("metrics", ME.five_metrics(test, "actual", "predicted").drop("all_rows")),
+        _long("target_distribution", D.target_distribution(full)),
+        section("feature_correlations", D.feature_correlations(full), F.col("feature"), "correlation"),
+        section("error_slices", D.error_slices(test), group, "mean_absolute_error"),
+        section("worst_fulfillment_groups", D.worst_fulfillment_groups(full), group, "mean_fulfillment_rate"),
+        section("review_summary", D.review_summary(lines), F.col("measure"), "value"),
+    ]
+    S.write_json_report(reduce(DataFrame.unionByName, sections), os.path.join(out, "diagnostics"))
     return spark.read.json(os.path.join(out, "diagnostics"), schema="section STRING, item STRING, value DOUBLE")
 
 

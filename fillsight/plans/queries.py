@@ -251,7 +251,7 @@ def product_context(spark, data_dir):
 # --- splits, preprocessing and models -----------------------------------------------------
 
 def random_holdout(spark, data_dir):
-    return _holdout(spark, data_dir)
+    return _holdout(spark, data_dir).drop(SP.UNCLIPPED)
 
 
 def ordered_holdout(spark, data_dir):
@@ -279,7 +279,11 @@ def one_hot_encode(spark, data_dir):
 
 def preprocess(spark, data_dir):
     fit = _fit_set(spark, data_dir)
-    return M.fit_preprocessor(fit).transform(fit).select("SO_Number", "features")
+    numeric, categorical = M.model_columns(fit)
+    path = data_work(spark, data_dir, "category_dictionary")
+    S.write_table(M.category_dictionary(fit, categorical), path)
+    fills = M.fill_values(fit, numeric, categorical)
+    return M.feature_vectors(fit, fills, spark.read.parquet(path)).select("SO_Number", "features")
 
 
 def mean_baseline(spark, data_dir):
@@ -488,6 +492,9 @@ SCORE_COLUMNS = ["request_id", "received_at", "SO_Number", "Product", "Pharmacy_
                  "Quantity_Ordered", "Unit_Price", "predicted_fulfillment_rate",
                  "predicted_risk_band", "estimated_shortfall_value", "review_required",
                  "review_reason"]
+SCORE_SCHEMA = ("request_id BIGINT, received_at TIMESTAMP, SO_Number STRING, Product STRING, Pharmacy_Name STRING, "
+                "Quantity_Ordered DOUBLE, Unit_Price DOUBLE, predicted_fulfillment_rate DOUBLE, predicted_risk_band STRING, "
+                "estimated_shortfall_value DOUBLE, review_required BOOLEAN, review_reason STRING")
 
 
 def _static_context(spark, data_dir) -> DataFrame:
@@ -498,9 +505,8 @@ def _static_context(spark, data_dir) -> DataFrame:
 
 
 def score_requests(spark, data_dir):
-    _, model_path, manifest_path = _training_paths(spark, data_dir)
-    _candidate(spark, data_dir)
-    model = J.load_model(spark, model_path)
+    _, _, manifest_path = _training_paths(spark, data_dir)
+    model = _candidate(spark, data_dir)
     manifest = S.read_manifest(spark, manifest_path)
     verdict = bool(manifest.get("production_promotion_allowed"))
     stage = manifest.get("stage", J.DEPLOYMENT_STAGE)
@@ -513,11 +519,8 @@ def score_requests(spark, data_dir):
         return routed.select(*SCORE_COLUMNS, F.lit(stage).alias("deployment_stage"),
                              F.lit(verdict).alias("production_promotion_allowed"))
 
-    source = S.table_path(data_dir, S.REQUEST_TABLE)
-    schema = score(ST.read_request_stream(spark, source)).schema
-    return ST.score_requests_stream(spark, source,
-                                    stream_work(spark, data_dir, "score_requests"),
-                                    score, schema)
+    return ST.score_requests_stream(spark, S.table_path(data_dir, S.REQUEST_TABLE), stream_work(spark, data_dir, "score_requests"),
+                                    score, f"{SCORE_SCHEMA}, deployment_stage STRING, production_promotion_allowed BOOLEAN")
 
 
 def stream_product_mean_scores(spark, data_dir):
@@ -534,12 +537,8 @@ def stream_product_mean_scores(spark, data_dir):
         lines = FE.join_product_table(lines, context, "Product", "_ctx_product")
         return R.add_prediction_context(lines).select(*SCORE_COLUMNS)
 
-    source = S.table_path(data_dir, S.REQUEST_TABLE)
-    schema = score(ST.read_request_stream(spark, source)).schema
-    return ST.score_requests_stream(spark, source,
-                                    stream_work(spark, data_dir, "product_mean_scores"),
-                                    score, schema)
-
+    return ST.score_requests_stream(spark, S.table_path(data_dir, S.REQUEST_TABLE),
+                                    stream_work(spark, data_dir, "product_mean_scores"), score, SCORE_SCHEMA)
 
 
 # --- reference SQL -------------------------------------------------------------------------

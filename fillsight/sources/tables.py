@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fillsight.functions.columns import text_number
@@ -123,10 +123,13 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def export_predictions_text(predictions: DataFrame) -> DataFrame:
-    """Text form of predictions: rate to 6 places, shortfall to 2, lower-case booleans."""
+    """Text form of predictions: rate to 6 places, shortfall to 2, lower-case booleans; a missing value stays missing."""
+    def places(column: str, digits: int) -> Column:
+        return F.when(F.col(column).isNotNull(), F.format_string(f"%.{digits}f", column))
+
     return predictions.withColumns({
-        "predicted_fulfillment_rate": F.format_string("%.6f", "predicted_fulfillment_rate"),
-        "estimated_shortfall_value": F.format_string("%.2f", "estimated_shortfall_value"),
+        "predicted_fulfillment_rate": places("predicted_fulfillment_rate", 6),
+        "estimated_shortfall_value": places("estimated_shortfall_value", 2),
         "review_required": F.lower(F.col("review_required").cast("string")),
     })
 

@@ -16,14 +16,28 @@ SCHEMA = "Quantity_Ordered DOUBLE, Unit_Price DOUBLE, Product STRING, label DOUB
 def test_vectors_fill_gaps_and_ignore_unseen_categories(spark):
     train = spark.createDataFrame([(1.0, None, "a", 0.0), (3.0, None, "b", 0.0), (8.0, None, None, 0.0), (None, None, "b", 0.0)], SCHEMA)
     lines = spark.createDataFrame([(5.0, 2.0, "b", 0.0), (None, None, None, 0.0), (float("nan"), 1.0, "new", 0.0)], SCHEMA)
-    transform = M.fit_preprocessor(train)
+    transform = M.fit_transform(train)
     # Unit_Price has no value in training, so it is left out.  Slots: UNKNOWN, a, b.
     assert [r.features.toArray().tolist() for r in transform.transform(lines).collect()] == [
         [5.0, 0.0, 0.0, 1.0], [3.0, 1.0, 0.0, 0.0], [3.0, 0.0, 0.0, 0.0]]
-    common = M.fit_preprocessor(train, min_rows=2)
+    common = M.fit_transform(train, min_rows=2)
     assert [r.features.toArray().tolist() for r in common.transform(lines).collect()] == [[5.0, 1.0], [3.0, 0.0], [3.0, 0.0]]
 
 
+def test_joined_dictionary_gives_the_same_vectors(spark):
+    """Rows that look their slots up in a table get the vectors of the fitted pipeline."""
+    rows = [(float(i % 11) if i % 5 else None, float(i), f"p{i * i % 37}" if i % 7 else None, 0.0) for i in range(300)]
+    train = spark.createDataFrame(rows, SCHEMA).repartition(4)
+    lines = train.union(spark.createDataFrame([(None, float("nan"), "new", 1.0), (2.0, 1.0, "", None)], SCHEMA))
+    numeric, categorical = M.model_columns(train)
+    vectors = M.feature_vectors(lines, M.fill_values(train, numeric, categorical), M.category_dictionary(train, categorical))
+    assert vectors.columns == [*lines.columns, "features"]
+    expected = M.fit_transform(train).transform(lines).select(*vectors.columns)
+    assert sorted(map(repr, vectors.collect())) == sorted(map(repr, expected.collect()))
+    one = vectors.where("Product = 'p1'").first().features
+    assert len(one) == 2 + train.select(F.coalesce("Product", F.lit("UNKNOWN"))).distinct().count() and len(one.indices) == 3
+
+
 def test_saved_model_predicts_held_out_rows(spark):
     rows = [(float(i * 37 % 100), 1.0, "abcd"[i % 4], (0.9 if i % 4 == 1 else 0.3) + (0.05 if i * 37 % 100 > 60 else 0.0))
             for i in range(400)]

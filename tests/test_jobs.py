@@ -133,6 +133,49 @@ def test_score_requests_stream(spark, clean_dir):
     assert all(0 <= r["predicted_fulfillment_rate"] <= 1 for r in rows)
 
 
+def test_replayed_batch_fills_both_tables_once(spark, clean_dir):
+    """A batch whose tables were written before its progress was saved runs again."""
+    from fillsight.streaming import requests as ST
+    source, out = S.table_path(clean_dir, "order_requests"), tempfile.mkdtemp(prefix="fillsight-replay-")
+    schema = "request_id BIGINT, doubled DOUBLE"
+
+    def score(rows):
+        return rows.select("request_id", (2 * F.col("Quantity_Ordered")).alias("doubled"))
+
+    def tables():
+        return [sorted(spark.read.parquet(os.path.join(out, "tables", name)).select("request_id").collect())
+                for name in ("scores", "quarantine")]
+
+    ST.score_requests_stream(spark, source, out, score, schema)
+    first = tables()
+    assert [len(rows) for rows in first] == [51, 10]
+    commits = os.path.join(out, "_checkpoints", "tables", "commits")
+    for name in os.listdir(commits):
+        os.remove(os.path.join(commits, name))
+    assert ST.score_requests_stream(spark, source, out, score, schema).count() == 51
+    assert tables() == first and os.listdir(commits)
+
+
+def test_diagnostics_repeat_the_single_reports(spark, clean_dir):
+    found = {(r["section"], r["item"]): r["value"] for r in Q.model_diagnostics(spark, clean_dir).collect()}
+    metrics = Q.evaluate_model(spark, clean_dir).withColumnRenamed("test_rows", "rows")
+    expected = {("metrics", k): v for k, v in metrics.first().asDict().items()}
+    expected |= {("target_distribution", k): v for k, v in Q.target_distribution(spark, clean_dir).first().asDict().items()}
+    expected |= {("feature_correlations", r["feature"]): r["correlation"] for r in Q.feature_correlations(spark, clean_dir).collect()}
+    expected |= {("error_slices", f"{r['slice']}:{r['value']}"): r["mean_absolute_error"]
+                 for r in Q.error_slices(spark, clean_dir).collect()}
+    expected |= {("worst_fulfillment_groups", f"{r['slice']}:{r['value']}"): r["mean_fulfillment_rate"]
+                 for r in Q.worst_fulfillment_groups(spark, clean_dir).collect()}
+    lines = Q.batch_predictions(spark, clean_dir).toPandas()
+    expected |= {("review_summary", "rows"): len(lines), ("review_summary", "review_required"): lines.review_required.sum(),
+                 ("review_summary", "review_rate"): lines.review_required.mean()}
+    expected |= {("review_summary", f"band:{band}"): n for band, n in lines.predicted_risk_band.value_counts().items()}
+    reasons = {key: value for key, value in found.items() if key[1].startswith("reason:")}
+    assert set(found) - set(reasons) == set(expected)
+    assert {key: value for key, value in found.items() if key not in reasons} == pytest.approx(expected)
+    assert reasons == {key: lines.review_reason.str.contains(key[1][7:], regex=False).sum() for key in reasons}
+
+
 def test_csv_source_round_trip(spark):
     folder = tempfile.mkdtemp(prefix="fillsight-csv-")
     path = os.path.join(folder, "sales.csv")
@@ -153,6 +196,12 @@ def test_prediction_export_text(spark):
                                "review_required BOOLEAN")
     row = S.export_predictions_text(df).first()
     assert (row[0], row[1], row[2]) == ("0.123457", "1234.57", "true")
+    missing = spark.createDataFrame([(None, None, None)], df.schema)
+    assert tuple(S.export_predictions_text(missing).first()) == (None, None, None)
+    path = os.path.join(tempfile.mkdtemp(prefix="fillsight-export-"), "csv")
+    S.write_csv(S.export_predictions_text(df.union(missing)), path)
+    written = S.read_csv_text(spark, path).collect()
+    assert {tuple(r) for r in written} == {("0.123457", "1234.57", "true"), (None, None, None)}
 
 
 def test_dedup_resumes_after_stop(spark):

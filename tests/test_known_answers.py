@@ -8,6 +8,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from fillsight.operators import diagnostics as D
 from fillsight.operators import features as FE
 from fillsight.operators import metrics as ME
 from fillsight.operators import quality as Q
@@ -283,3 +284,13 @@ def test_first_invalid_sale_rules(spark):
     assert out["message"] == "Quantity_Invoiced must be numeric at CSV row 2."
     empty = Q.first_invalid_sale(spark.createDataFrame([], SALES_SCHEMA)).first()
     assert empty["message"] == "Sales file is empty." and empty["csv_row"] is None
+
+
+def test_correlations_of_worked_values(spark):
+    """By hand: 1, 2, 3, 4 against 2, 4, 5, 9 has the moments 11, 5 and 26; a constant has no correlation."""
+    rows = [(1.0, 0.1, None, 4.0, 2.0), (2.0, 0.1, 7.0, 3.0, 4.0), (3.0, 0.1, None, 2.0, 5.0), (4.0, 0.1, 8.0, 1.0, 9.0),
+            (50.0, 0.1, 9.0, None, None)] + [(None, 0.1, None, None, 0.3)] * 40
+    df = spark.createDataFrame(rows, "a DOUBLE, constant DOUBLE, few DOUBLE, falling DOUBLE, target DOUBLE").repartition(9)
+    found = D.feature_correlations(df, "target", features=["a", "constant", "few", "falling"]).collect()
+    assert [(r["rank"], r["feature"]) for r in found] == [(1, "few"), (2, "a"), (3, "falling")]
+    assert [r["correlation"] for r in found] == pytest.approx([1.0, 11 / (5 * 26) ** 0.5, -11 / (5 * 26) ** 0.5])

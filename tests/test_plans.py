@@ -4,7 +4,9 @@ and the product table broadcast to sales lines."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from fillsight.operators import diagnostics as D
 from fillsight.plans import queries as Q
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas",
@@ -42,3 +44,11 @@ def test_order_numbers_are_shuffled_alone(spark, data_dir):
     keyed = [line for line in plan.splitlines() if "keys=[SO_Number" in line and "functions=" in line]
     assert keyed and all(line.count("count(") == 1 for line in keyed)
     assert "distinct" not in plan.lower()
+
+
+def test_error_slices_score_rows_once(spark):
+    rows = spark.range(200).select(
+        *((F.col("id") % n).cast("string").alias(c) for n, c in ((7, "Product"), (5, "Pharmacy_Name"), (3, "inv_product_category"))),
+        (F.col("id") / 200).alias("actual"), F.rand(1).alias("predicted"))
+    slices = D.error_slices(rows, top=4)
+    assert _plan(slices).count("rand(1)") == 1 and slices.count() == 11
