@@ -7,7 +7,8 @@ have, by the pigeonhole principle, a chunk with at most one difference; a key is
 made of each chunk with each of its positions left out, and such signatures share a key.
 Documents as similar as the threshold miss every key with a probability of about 1 in
 10,000, and more similar ones far less often.  Pairs with a common key whose signatures are
-close enough are confirmed on the full shingle sets.
+close enough are confirmed on the full shingle sets.  Signatures that agree in whole chunks share many
+keys; the first such chunk alone brings them together.
 
 Groups of copies are never paired with each other: equal sets are one member, each bucket
 first links its members to one of them, and only members that are still in different
@@ -72,12 +73,24 @@ def signatures(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return out
 
 
+def _weighted(signature: np.ndarray) -> np.ndarray:
+    return ((signature.astype(np.uint64) + np.uint64(1)) * _WEIGHTS).reshape(-1, CHUNKS, CHUNK_VALUES)
+
+
 def index_keys(signature: np.ndarray) -> np.ndarray:
-    """A key for each chunk of each signature and each of the chunk's positions left out."""
-    weighted = (signature.astype(np.uint64) + np.uint64(1)) * _WEIGHTS
-    chunks = weighted.reshape(-1, CHUNKS, CHUNK_VALUES)
+    """A key for each chunk of each signature and each of the chunk's positions left out.
+
+    Its last seven bits are the number of the position left out.
+    """
+    chunks = _weighted(signature)
     left_out = np.arange(CHUNKS * CHUNK_VALUES, dtype=np.uint64).reshape(CHUNKS, CHUNK_VALUES)
-    return mix(chunks.sum(axis=2, keepdims=True) - chunks + left_out * _STEP).reshape(len(signature), -1)
+    keys = mix(chunks.sum(axis=2, keepdims=True) - chunks + left_out * _STEP)
+    return (keys & ~np.uint64(127) | left_out).reshape(len(signature), -1)
+
+
+def chunk_hashes(signature: np.ndarray) -> np.ndarray:
+    """A 32-bit hash of each chunk of each signature."""
+    return mix(_weighted(signature).sum(axis=2)).astype(np.uint32).view(np.int32)
 
 
 def sketches(signature: np.ndarray) -> np.ndarray:
@@ -96,6 +109,10 @@ def parity_bitmap(own: np.ndarray) -> np.ndarray:
     return np.packbits(counts & 1).view(np.int64)
 
 
+def _lists(rows: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]), pa.array(rows.ravel()))
+
+
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         values, bounds = shingles(batch.column("text"))
@@ -111,9 +128,8 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(sizes), pa.array(mix(marks).view(np.int64)),
              pa.array([row.tobytes() for row in signature], pa.binary()), *map(pa.array, sketches(signature).T),
-             pa.ListArray.from_arrays(pa.array(np.arange(batch.num_rows + 1, dtype=np.int32) * parity.shape[1]),
-                                      pa.array(parity.ravel()))],
-            ["doc_id", "n_shingles", "set_hash", "signature", "s0", "s1", "s2", "parity"])
+             _lists(parity), _lists(chunk_hashes(signature))],
+            ["doc_id", "n_shingles", "set_hash", "signature", "s0", "s1", "s2", "parity", "chunks"])
 
 
 def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,7 +175,7 @@ def near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
     work_folder(spark)
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     signed = texts.mapInArrow(_signed, "doc_id bigint, n_shingles bigint, set_hash bigint, signature binary, "
-                                       "s0 bigint, s1 bigint, s2 bigint, parity array<bigint>").checkpoint()
+                                       "s0 bigint, s1 bigint, s2 bigint, parity array<bigint>, chunks array<int>").checkpoint()
     equal = (signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
              .groupBy("set_hash", "n_shingles").agg(F.min("doc_id").alias("first_id")))
     members = (signed.join(equal.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
@@ -193,23 +209,28 @@ def near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
                            F.lit(0), lambda total, x: total + x)
         return (100 + SIMILAR_PERCENT) * bits <= (100 - SIMILAR_PERCENT) * (F.col(f"{a}_sketch.n") + F.col(f"{b}_sketch.n"))
 
+    def first_meeting() -> Column:
+        """The key leaves out the first position of the first chunk that both have, if they have one."""
+        chunk = F.array_position(F.zip_with("a_chunks", "b_chunks", lambda x, y: x == y), True)
+        return (chunk == 0) | (F.col("key").bitwiseAND(127) == (chunk - 1) * CHUNK_VALUES)
+
     # Members that the first links left outside their hub's component meet the whole bucket.
     apart = (crowded.join(found, "id", "left").join(found.toDF("hub", "hub_component"), "hub", "left")
              .withColumn("component", F.coalesce("component", "id"))
              .where(F.col("component") != F.coalesce("hub_component", "hub"))
              .select("key", "id", "component").checkpoint())
-    described = members.select("id", "parity", F.struct(F.col("n_shingles").alias("n"), "s0", "s1", "s2").alias("sketch"))
+    described = members.select("id", "parity", "chunks", F.struct(F.col("n_shingles").alias("n"), "s0", "s1", "s2").alias("sketch"))
     a_side = apart.join(described, "id").select(
         "key", F.col("id").alias("a"), F.col("component").alias("a_component"),
-        F.col("sketch").alias("a_sketch"), F.col("parity").alias("a_parity"))
+        F.col("sketch").alias("a_sketch"), F.col("parity").alias("a_parity"), F.col("chunks").alias("a_chunks"))
     b_side = (crowded.join(apart.select("key").distinct(), "key", "left_semi")
               .join(apart.select("key", "id", F.lit(True).alias("apart")), ["key", "id"], "left")
               .join(found, "id", "left").join(described, "id").select(
                   "key", F.col("id").alias("b"), F.coalesce("component", "id").alias("b_component"), "apart",
-                  F.col("sketch").alias("b_sketch"), F.col("parity").alias("b_parity")))
+                  F.col("sketch").alias("b_sketch"), F.col("parity").alias("b_parity"), F.col("chunks").alias("b_chunks")))
     rest = (a_side.join(b_side, "key")
             .where((F.col("a_component") != F.col("b_component")) & (F.col("apart").isNull() | (F.col("a") < F.col("b")))
-                   & close("a_sketch", "b_sketch") & few_differences("a", "b"))
+                   & close("a_sketch", "b_sketch") & first_meeting() & few_differences("a", "b"))
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
             .join(first, ["a", "b"], "left_anti"))
     more = _confirmed(rest, sets).checkpoint()

@@ -15,9 +15,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from xxhash import xxh64_intdigest
 
 SLICE_BYTES = 2 << 20
 _CHUNK = 1 << 18
+_LONG_WORD = 64
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -97,7 +99,11 @@ def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
         np.cumsum((fold[data[low:high]].astype(np.uint64) + np.uint64(1)) * up[:size], out=sums[1:])
         s = starts[i:j] - low
         out[i:j] = (sums[ends[i:j] - low] - sums[s]) * down[s]
-    return mix(out)
+    out = mix(out)
+    # Some different words of a thousand letters and more share this sum, whatever its base.
+    for i in np.flatnonzero(ends - starts > _LONG_WORD):
+        out[i] = xxh64_intdigest(fold[data[starts[i]:ends[i]]].tobytes())
+    return out
 
 
 def row_words(column: pa.Array, separators: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:

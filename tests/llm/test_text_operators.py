@@ -89,6 +89,16 @@ def test_near_duplicates_match_all_pairs(spark, rows, documents, empty):
     assert near_duplicates.near_duplicates(spark, empty).count() == 0
 
 
+def test_long_words_do_not_share_a_hash(spark):
+    """Made-up words after the Thue-Morse sequence: any sum of powers modulo 2 ** 64 takes both for one."""
+    sequence = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    swapped = sequence.translate(str.maketrans("ab", "ba"))
+    docs = spark.createDataFrame([(1, f"{sequence} {sequence}"), (2, f"{swapped} {swapped}"), (3, f"{sequence.upper()} {sequence}")],
+                                 "doc_id bigint, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(spark, docs).collect()}
+    assert found == {1: 1, 2: 2, 3: 1}
+
+
 def test_rows_without_id_are_kept(spark):
     odd = spark.createDataFrame([(None, "a b c d e f"), (1, "a b c d e f"), (1, "a b c d e f")], "doc_id bigint, text string")
     found = near_duplicates.near_duplicates(spark, odd).collect()
