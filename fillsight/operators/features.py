@@ -100,14 +100,14 @@ def inventory_features(inventory: DataFrame) -> DataFrame:
     )
 
 
-def purchase_measures(purchase_orders: DataFrame) -> DataFrame:
-    """Per purchase-order row: receipt rate, lead time in days, short-receipt flag."""
+def purchase_measures(purchase_orders: DataFrame, *more: Column) -> DataFrame:
+    """Per purchase-order row: receipt rate, lead time in days, short-receipt flag, and any ``more`` columns."""
     ordered, received = number("Qty_Ordered"), number("Qty_Received")
     return purchase_orders.select(
         F.col("PO_Number"), F.col("Product_Name"),
         safe_divide(received, ordered).alias("po_receipt_rate"),
         F.datediff(valid_dmy("Delivery_Date"), valid_dmy("Order_Date")).alias("po_lead_time_days"),
-        F.when(received < ordered, 1).otherwise(0).cast("int").alias("po_short_receipt_flag"),
+        F.when(received < ordered, 1).otherwise(0).cast("int").alias("po_short_receipt_flag"), *more,
     )
 
 

@@ -125,7 +125,7 @@ class Check:
         return count_if(self.broken) if self.table_count is None else self.table_count
 
 
-def _date_parse(fmt: str):
+def date_parser(fmt: str):
     return valid_ymd if fmt == "ymd" else valid_dmy
 
 
@@ -149,7 +149,7 @@ def table_checks(df: DataFrame, table: str, kinds: set[str] | None = None) -> li
                             f"{label}.{c} has ", " non-positive values."))
     invalid_dates = {}
     for c, fmt in DATE_COLUMNS.get(table, []):
-        invalid = _date_parse(fmt)(c).isNull()
+        invalid = date_parser(fmt)(c).isNull()
         invalid_dates[c] = count_if(invalid)
         checks.append(Check("invalid_date", c, invalid, f"{label}.{c} has ",
                             " invalid dates."))

@@ -27,6 +27,7 @@ from fillsight.operators import review as R
 from fillsight.operators import splits as SP
 from fillsight.plans import jobs as J
 from fillsight.plans import monitoring as MO
+from fillsight.plans import supply as SU
 from fillsight.session import work_folder
 from fillsight.sources import tables as S
 from fillsight.streaming import requests as ST
@@ -486,6 +487,29 @@ def retraining_report(spark, data_dir):
                                     J.load_model(spark, model_path), allowed, data_work(spark, data_dir, "retraining"))
 
 
+def data_quality_trend(spark, data_dir):
+    return MO.quality_trend_job(_sources(spark, data_dir), _sources(spark, data_dir, True), data_work(spark, data_dir, "quality_trend"))
+
+
+# --- names, stock and suppliers ---------------------------------------------------------------
+
+def name_repair(spark, data_dir):
+    return SU.name_repair_job(spark, _sources(spark, data_dir), data_work(spark, data_dir, "name_repair"))
+
+
+def point_in_time_context(spark, data_dir):
+    """The stock and supply facts of both months, as known when each request was placed."""
+    months = [_sources(spark, data_dir, following) for following in (False, True)]
+    inventory, orders = (months[0][table].unionByName(months[1][table]) for table in (Q.INVENTORY, Q.PURCHASE_ORDERS))
+    return SU.point_in_time_job(spark, inventory, orders, S.read_table(spark, data_dir, S.REQUEST_TABLE),
+                                data_work(spark, data_dir, "point_in_time"))
+
+
+def supplier_followup(spark, data_dir):
+    tables = _sources(spark, data_dir)
+    return SU.supplier_followup_job(tables[Q.PURCHASE_ORDERS], tables[Q.SALES], data_work(spark, data_dir, "suppliers"))
+
+
 # --- streams -------------------------------------------------------------------------------
 
 SCORE_COLUMNS = ["request_id", "received_at", "SO_Number", "Product", "Pharmacy_Name",

@@ -8,7 +8,8 @@ import math
 import duckdb
 import pandas as pd
 
-SOURCE_VIEWS = ("product_inventory", "purchase_orders", "sales_invoiced", "order_requests")
+SOURCE_VIEWS = ("product_inventory", "purchase_orders", "sales_invoiced", "order_requests",
+                "next_inventory", "next_purchase_orders", "next_sales")
 
 
 def duckdb_result(folder: str, sql: str) -> pd.DataFrame:
@@ -20,13 +21,13 @@ def duckdb_result(folder: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):
         if math.isnan(v):
             return None
         return v
-    if isinstance(v, (pd.Timestamp, dt.datetime)):
+    if isinstance(v, (pd.Timestamp, dt.date)):
         ts = pd.Timestamp(v)
         if ts.tzinfo is not None:
             ts = ts.tz_convert("UTC").tz_localize(None)
@@ -35,8 +36,6 @@ def _norm(v):
         v = v.item()
         if isinstance(v, float) and math.isnan(v):
             return None
-    if v is pd.NA or v is pd.NaT:
-        return None
     return v
 
 
