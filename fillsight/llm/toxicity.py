@@ -1,7 +1,8 @@
 """Toxicity scores from a factorization machine over hashed terms.
 
-A term is the stem of a word together with how often it occurs at least, so that one chance
-occurrence and a habit are different terms.  The machine adds a weight for each term and,
+A term is a word, its stem, or, in scripts that write no spaces, a short sequence of characters,
+together with how often it occurs at least, so that one chance occurrence and a habit are
+different terms.  The machine adds a weight for each term and,
 for each pair of terms in a document, the product of their factor vectors: an insult weighs
 more next to the mention of a group than alone, which no sum of single weights expresses.
 """
@@ -20,10 +21,13 @@ from fillsight.llm.labelled import labelled_sample
 from fillsight.llm.words import PUNCTUATION, SPACE, cut_words, hash_words, keep_rows, slices, text_bytes
 
 TRAINING_DOCUMENTS = 12_000
-HASH_BITS = 22
+HASH_BITS = 26
 STEM_BYTES = 6
+#: Characters from this first byte on take three bytes or more: Chinese, Japanese, Thai and others without spaces.
+UNSPACED_FROM = 0xE0
 #: A term for each of these numbers of occurrences that a stem reaches.
 LEVELS = (1, 2, 4, 8)
+#: The machine keeps at most so many terms: those that tell most about the label.
 TERMS, FACTORS = 2_000, 8
 TOXIC_FROM = 0.7
 
@@ -32,8 +36,15 @@ def hashed_terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Row and term of everything that occurs in the column, sorted by row, each pair once."""
     data, offsets = text_bytes(column)
     starts, ends, bounds = cut_words(data, offsets, PUNCTUATION | SPACE)
-    stems = hash_words(data, starts, np.minimum(ends, starts + STEM_BYTES)) >> np.uint64(64 - HASH_BITS + 2)
-    rows = np.repeat(np.arange(len(column)), np.diff(bounds))
+    long = np.flatnonzero(ends - starts > STEM_BYTES)
+    inside = np.flatnonzero(data >= UNSPACED_FROM)
+    word = np.searchsorted(starts, inside, "right") - 1
+    full = (inside > starts[word]) & (inside + STEM_BYTES <= ends[word]) if len(starts) else np.empty(0, bool)
+    inside, word = inside[full], word[full]
+    hashes = np.concatenate([hash_words(data, starts, np.minimum(ends, starts + STEM_BYTES)), hash_words(data, starts[long], ends[long]),
+                             hash_words(data, inside, inside + STEM_BYTES)])
+    rows = np.repeat(np.arange(len(column)), np.diff(bounds))[np.concatenate([np.arange(len(starts)), long, word])]
+    stems = hashes >> np.uint64(64 - HASH_BITS + 2)
     pairs, times = np.unique((rows << HASH_BITS) + (stems.astype(np.int64) << 2), return_counts=True)
     found = [pairs[times >= least] + level for level, least in enumerate(LEVELS)]
     pairs = np.sort(np.concatenate(found))
@@ -41,7 +52,7 @@ def hashed_terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 #: How much more a missed toxic document counts in training than a false alarm.
-TOXIC_WEIGHT = 4.0
+TOXIC_WEIGHT = 8.0
 
 
 @dataclass
@@ -100,7 +111,7 @@ def fit(rows: np.ndarray, terms: np.ndarray, labels: np.ndarray, steps: int = 40
     values = np.concatenate([[np.log(labels.mean() / (1 - labels.mean()))], np.zeros(len(chosen)), start.ravel()])
     mean, square = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, steps + 1):
-        bias, weights, factors = values[0], values[1:len(chosen) + 1], values[len(chosen) + 1:].reshape(-1, FACTORS)
+        bias, weights, factors = values[0], values[1:len(chosen) + 1], values[len(chosen) + 1:].reshape(len(chosen), FACTORS)
         margins, sums = _margins(rows, at, n, bias, weights, factors)
         error = (1 / (1 + np.exp(-margins)) - labels) * weight / n
         each = error[rows]
@@ -109,7 +120,7 @@ def fit(rows: np.ndarray, terms: np.ndarray, labels: np.ndarray, steps: int = 40
             [np.bincount(at, pull[:, k], len(chosen)) for k in range(FACTORS)], axis=1) + penalty * factors).ravel()])
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope ** 2
         values = values - rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
-    return FactorizationMachine(chosen, float(values[0]), values[1:len(chosen) + 1], values[len(chosen) + 1:].reshape(-1, FACTORS))
+    return FactorizationMachine(chosen, float(values[0]), values[1:len(chosen) + 1], values[len(chosen) + 1:].reshape(len(chosen), FACTORS))
 
 
 def _sample_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
