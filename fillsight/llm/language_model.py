@@ -6,18 +6,19 @@ maximisation on tuning documents, whose own pairs are taken out of the counts fi
 
 Every word and every pair of neighbouring words of the training documents is counted.
 Memory stays bounded at any corpus size: the counts of frequent words and pairs travel with
-the job, and those of all others meet the documents in a shuffle.
+the job.  The other pairs go to buckets by their hash, where they are counted and scored, and
+each document's sums come back.  They travel as sorted, compressed blocks, which take about a
+third of the room of rows.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fillsight.llm.words import mix, row_words, slices
@@ -34,6 +35,15 @@ STEPS = 8
 #: The token that closes every document: the hash of an empty word.
 END = np.zeros(1, np.uint64)
 _MERGE_AT = 1 << 22
+#: A bucket receives about 2^20 pairs and tells them apart by 40 bits, so at any corpus size
+#: one pair in a million shares its count with another.
+_BUCKET_BITS, _KEY_BITS = 20, 40
+_KEY_MASK = np.uint64((1 << _KEY_BITS) - 1)
+_BLOCK_ROWS = 1 << 21
+#: Scores are added up in millionths (2^-20), in any order with the same result.
+_UNITS = 1 << 20
+#: Stands for a missing id between the steps.
+_NO_ID = -(1 << 63)
 
 
 def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -49,11 +59,15 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
+def pair_hash(before: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return mix(before * np.uint64(0x9E3779B97F4A7C15) + words)
+
+
 def pair_hashes(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The token before each token (a document starts after an END), and a hash of both."""
     before = np.concatenate([END, words[:-1]])
     before[bounds[:-1]] = END[0]
-    return before, mix(before * np.uint64(0x9E3779B97F4A7C15) + words)
+    return before, pair_hash(before, words)
 
 
 def _counter(keys: Callable[[pa.Array], np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -139,127 +153,293 @@ def _bucket(before_n: np.ndarray) -> np.ndarray:
     return np.log2(before_n + 1).astype(np.int64)
 
 
-PAIRS = ("doc_id bigint, role int, pair bigint, times bigint, n bigint, "
-         "before bigint, before_n bigint, word bigint, word_n bigint")
+def _bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """Spreads hashes evenly over buckets by their upper 24 bits."""
+    return ((hashes >> np.uint64(_KEY_BITS)) * np.uint64(buckets)) >> np.uint64(64 - _KEY_BITS)
+
 
+BLOCKS = "bucket bigint, size int, body binary"
 
-def _pairs(words: Counts, pairs: Counts, kind: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """One row for each different pair of a document, of one kind.
 
-    ``frequent`` pairs come with their count ``n``; ``other`` ones consist of frequent words,
-    and ``rare`` ones hold a word whose count is not known here and given as -1.
+def pack(bucket: np.ndarray, columns: list[np.ndarray]) -> pa.RecordBatch:
+    """One compressed block for each bucket; rows are sorted by bucket and first column.
+
+    The first column is stored as differences, and all columns byte by byte, so that the
+    many high bytes that are zero take no room.
+    """
+    cuts = [0, *(np.flatnonzero(bucket[1:] != bucket[:-1]) + 1).tolist(), len(bucket)]
+    values, codec = np.stack([column.astype(np.int64) for column in columns]), pa.Codec("zstd", 1)
+    bodies = []
+    for i, j in zip(cuts, cuts[1:]):
+        own = values[:, i:j].copy()
+        own[0, 1:] -= values[0, i:j - 1]
+        planes = own.view(np.uint8).reshape(len(columns), j - i, 8).transpose(0, 2, 1)
+        bodies.append(codec.compress(planes.tobytes(), asbytes=True))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(bucket[cuts[:-1]].astype(np.int64)), pa.array(np.diff(cuts).astype(np.int32)), pa.array(bodies, pa.binary())],
+        ["bucket", "size", "body"])
+
+
+def unpack(size: int, body: bytes, width: int) -> np.ndarray:
+    """The columns of a block of ``pack``, one row each."""
+    planes = np.frombuffer(pa.Codec("zstd").decompress(body, width * size * 8), np.uint8).reshape(width, 8, size)
+    values = np.ascontiguousarray(planes.transpose(0, 2, 1)).view(np.int64)[:, :, 0]
+    np.cumsum(values[0], out=values[0])
+    return values
+
+
+def _by_bucket(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[np.ndarray]:
+    """All rows of one bucket after the other, from blocks sorted by bucket."""
+    current, parts = None, []
+    for batch in batches:
+        for bucket, size, body in zip(*(batch.column(name).to_pylist() for name in ("bucket", "size", "body"))):
+            if bucket != current and parts:
+                yield np.concatenate(parts, axis=1)
+                parts = []
+            current = bucket
+            parts.append(unpack(size, body, width))
+    if parts:
+        yield np.concatenate(parts, axis=1)
+
+
+def _gathered(parts: Iterator[list[np.ndarray]]) -> Iterator[list[np.ndarray]]:
+    """Joins short columns to long ones, so that each bucket gets a block worth compressing."""
+    waiting: list[list[np.ndarray]] = []
+    for part in parts:
+        waiting.append(part)
+        if sum(len(columns[0]) for columns in waiting) >= _BLOCK_ROWS:
+            yield [np.concatenate(column) for column in zip(*waiting)]
+            waiting = []
+    if waiting and sum(len(columns[0]) for columns in waiting):
+        yield [np.concatenate(column) for column in zip(*waiting)]
+
+
+def _distinct_pairs(batch: pa.RecordBatch, words: Counts, pairs: Counts, kind: str) -> list[np.ndarray]:
+    """The different pairs of each document, of one kind, with their number of occurrences there.
+
+    ``frequent`` pairs have a known count; ``other`` ones consist of frequent words, and
+    ``half`` and ``rare`` ones hold one or two words whose count is unknown here and given as -1.
+    Columns: document, role, times, count, previous word, its count, word, its count.
     """
+    own, bounds = tokens(batch.column("text"))
+    before, pair = pair_hashes(own, bounds)
+    n, before_n, word_n = pairs.find(pair), words.find(before), words.find(own)
+    unknown = (before_n < 0).astype(np.int8) + (word_n < 0)
+    at = np.flatnonzero({"frequent": (unknown == 0) & (n >= 0), "other": (unknown == 0) & (n < 0),
+                         "half": unknown == 1, "rare": unknown == 2}[kind])
+    row = np.repeat(np.arange(batch.num_rows), np.diff(bounds))[at]
+    order = np.lexsort((pair[at], row))
+    at, row = at[order], row[order]
+    new = np.ones(len(at), bool)
+    new[1:] = (pair[at[1:]] != pair[at[:-1]]) | (row[1:] != row[:-1])
+    first = np.flatnonzero(new)
+    times = np.diff(np.append(first, len(at)))
+    at, row = at[first], row[first]
+    doc, role = (batch.column(name).to_numpy() for name in ("doc_id", "role"))
+    return [doc[row], role[row], times, n[at], before[at], before_n[at], own[at], word_n[at]]
+
+
+PAIRS = "doc_id bigint, role int, times bigint, before bigint, before_n bigint, word bigint, word_n bigint"
+
+
+def _unknown_pairs(words: Counts, pairs: Counts, kind: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Rows for the pairs that need the count of a word from a join."""
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            own, bounds = tokens(batch.column("text"))
-            before, pair = pair_hashes(own, bounds)
-            n, before_n, word_n = pairs.find(pair), words.find(before), words.find(own)
-            known = (before_n >= 0) & (word_n >= 0)
-            at = np.flatnonzero({"frequent": known & (n >= 0), "other": known & (n < 0), "rare": ~known}[kind])
-            row = np.repeat(np.arange(batch.num_rows), np.diff(bounds))[at]
-            order = np.lexsort((pair[at], row))
-            at, row = at[order], row[order]
-            new = np.ones(len(at), bool)
-            new[1:] = (pair[at[1:]] != pair[at[:-1]]) | (row[1:] != row[:-1])
-            first = np.flatnonzero(new)
-            times = np.diff(np.append(first, len(at)))
-            at, row = at[first], pa.array(row[first])
+            doc, role, times, _, before, before_n, word, word_n = _distinct_pairs(batch, words, pairs, kind)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(row), batch.column("role").take(row), pa.array(pair[at].view(np.int64)),
-                 pa.array(times), pa.array(n[at]), pa.array(before[at].view(np.int64)), pa.array(before_n[at]),
-                 pa.array(own[at].view(np.int64)), pa.array(word_n[at])],
+                [pa.array(column) for column in (doc, role, times, before.view(np.int64), before_n, word.view(np.int64), word_n)],
                 [field.split()[0] for field in PAIRS.split(", ")])
     return emit
 
 
-def _with_count(rows: DataFrame, counted: DataFrame, name: str) -> DataFrame:
-    """Fills the unknown counts of the words in one column; the other rows are spread by their pair."""
-    unknown = F.col(f"{name}_n") < 0
-    found = counted.select(F.col("word").alias("key"), F.col("n").alias("found"))
-    return (rows.withColumn("key", F.when(unknown, F.col(name)).otherwise(F.col("pair"))).join(found, "key", "left")
-            .withColumn(f"{name}_n", F.when(unknown, F.coalesce("found", F.lit(0))).otherwise(F.col(f"{name}_n")))
-            .drop("key", "found"))
+def _pair_blocks(parts: Iterator[list[np.ndarray]], buckets: int) -> Iterator[pa.RecordBatch]:
+    """Blocks of pair key, document, role, times, count of the previous word and of the word."""
+    for pair, *columns in _gathered(parts):
+        key = (_bucket_of(pair, buckets) << np.uint64(_KEY_BITS)) | (pair & _KEY_MASK)
+        order = np.argsort(key)
+        key = key[order]
+        yield pack(key >> np.uint64(_KEY_BITS), [key & _KEY_MASK, *(column[order] for column in columns)])
+
+
+def _joined_blocks(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Packs rows of ``PAIRS`` whose counts are all known."""
+    def columns(batch: pa.RecordBatch) -> list[np.ndarray]:
+        doc, role, times, before, before_n, word, word_n = (column.to_numpy() for column in batch.columns)
+        return [pair_hash(before.view(np.uint64), word.view(np.uint64)), doc, role, times, before_n, word_n]
+
+    return lambda batches: _pair_blocks(map(columns, batches), buckets)
+
+
+def _known_blocks(words: Counts, pairs: Counts, buckets: int,
+                  learning: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Packs the infrequent pairs of frequent words; for learning, only tuning documents need more than the count."""
+    def columns(batch: pa.RecordBatch) -> list[np.ndarray]:
+        doc, role, times, _, before, before_n, word, word_n = _distinct_pairs(batch, words, pairs, "other")
+        asks = role == 2 if learning else 1
+        return [pair_hash(before, word), doc * asks, role, times, before_n * asks, word_n * asks]
+
+    return lambda batches: _pair_blocks(map(columns, slices(batches)), buckets)
+
+
+def _counted_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The rows of each bucket, with the pair's count over all training documents in place of its key."""
+    for rows in _by_bucket(batches, 6):
+        rows = rows[:, np.argsort(rows[0])]
+        first = np.flatnonzero(np.concatenate([[True], rows[0, 1:] != rows[0, :-1]]))
+        n = np.add.reduceat(np.where(rows[2] > 0, rows[3], 0), first)
+        rows[0] = np.repeat(n, np.diff(np.append(first, rows.shape[1])))
+        yield rows
+
+
+CELLS = "n int, before_n int, word_n int, times bigint"
+
+
+def _cells(n: np.ndarray, before_n: np.ndarray, word_n: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
+    """Pairs grouped by their counts, in steps, without what the document itself adds to them."""
+    steps = np.stack([np.rint(np.log2(count - times + 1) * STEPS).astype(np.int32) for count in (n, before_n, word_n)])
+    cells, group = np.unique(steps, axis=1, return_inverse=True)
+    return pa.RecordBatch.from_arrays(
+        [*map(pa.array, cells), pa.array(np.bincount(group.ravel(), times, cells.shape[1]).astype(np.int64))],
+        ["n", "before_n", "word_n", "times"])
+
+
+def _bucket_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in _counted_pairs(batches):
+        n, _, _, times, before_n, word_n = rows[:, rows[2] == 2]
+        if len(n):
+            yield _cells(n, before_n, word_n, times)
+
+
+def _frequent_cells(words: Counts, pairs: Counts) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            _, _, times, n, _, before_n, _, word_n = _distinct_pairs(batch, words, pairs, "frequent")
+            if len(n):
+                yield _cells(n, before_n, word_n, times)
+    return cells
+
+
+def _learn(model: Model, counted: DataFrame) -> None:
+    """Learns the weights from the cells of all pairs of the tuning documents."""
+    cells = counted.groupBy("n", "before_n", "word_n").agg(F.sum("times").alias("times")).toArrow()
+    counts = [np.exp2(cells[name].to_numpy() / STEPS) - 1 for name in ("n", "before_n", "word_n")]
+    model.learn(*counts, cells["times"].to_numpy())
+
+
+def _bucket_scores(model: Model, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Sums of log10 probabilities by document, in whole units, as blocks for the document's bucket."""
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+        for n, doc, _, times, before_n, word_n in _counted_pairs(batches):
+            units = np.rint(times * np.log10(model.probability(n, before_n, word_n)) * _UNITS).astype(np.int64)
+            yield list(_summed(doc, units))
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for doc, units in _gathered(sums(batches)):
+            doc, units = _summed(doc, units)
+            bucket = _bucket_of(mix(doc.view(np.uint64)), buckets)
+            order = np.lexsort((doc, bucket))
+            yield pack(bucket[order], [doc[order], units[order]])
+    return scored
 
 
 SUMS = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
-def _score_rows(model: Model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            times, n, before_n, word_n = (batch.column(name).to_numpy() for name in ("times", "n", "before_n", "word_n"))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(times), pa.array(times * (word_n > 0)), pa.array(times * model.base(word_n)),
-                 pa.array(times * np.log10(model.probability(n, before_n, word_n)))],
-                [field.split()[0] for field in SUMS.split(", ")])
-    return score
+def _sums(doc: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+    types = (np.int64, np.int64, np.float64, np.float64)
+    return pa.RecordBatch.from_arrays([pa.array(doc), *(pa.array(column.astype(kind)) for column, kind in zip(columns, types))],
+                                      [field.split()[0] for field in SUMS.split(", ")])
+
+
+def _document_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for doc, units in _by_bucket(batches, 2):
+        doc, units = _summed(doc, units)
+        none = np.zeros(len(doc), np.int64)
+        yield _sums(doc, none, none, none, units / _UNITS)
 
 
-def _score_frequent(words: Counts, pairs: Counts, model: Model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Sums over the frequent pairs of each document."""
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _rare_word_sums(model: Model, limit: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Known tokens and base score of the words that are not frequent, from the joined pairs."""
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _by_bucket(batches, 6):
+            _, doc, _, times, _, word_n = rows[:, rows[5] < limit]
+            own, row = np.unique(doc, return_inverse=True)
+            total = lambda values: np.bincount(row, values, len(own))
+            yield _sums(own, total(times), total(times * (word_n > 0)), total(times * model.base(word_n)), np.zeros(len(own)))
+    return sums
+
+
+def _frequent_sums(words: Counts, pairs: Counts, model: Model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """What the frequent words and the frequent pairs add to each document's sums."""
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             own, bounds = tokens(batch.column("text"))
             before, pair = pair_hashes(own, bounds)
             n, before_n, word_n = pairs.find(pair), words.find(before), words.find(own)
-            at = np.flatnonzero((n >= 0) & (before_n >= 0) & (word_n >= 0))
-            row = np.repeat(np.arange(batch.num_rows), np.diff(bounds))[at]
-            total = lambda values: np.bincount(row, values, batch.num_rows)
-            count = pa.array(total(None).astype(np.int64))
-            known = pa.array(total(word_n[at] > 0).astype(np.int64))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), count, known, pa.array(total(model.base(word_n[at]))),
-                 pa.array(total(np.log10(model.probability(n[at], before_n[at], word_n[at]))))],
-                [field.split()[0] for field in SUMS.split(", ")])
-    return score
+            row = np.repeat(np.arange(batch.num_rows), np.diff(bounds))
 
+            def total(at: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
+                return np.bincount(row[at], values, batch.num_rows)
 
-def _learn(model: Model, tuning: DataFrame) -> None:
-    """Learns the weights from the tuning documents' pairs, without what each document adds to the counts."""
-    step = lambda name: F.round(F.log2(F.col(name) - F.col("times") + 1) * STEPS).cast("int").alias(name)
-    cells = (tuning.select(step("n"), step("before_n"), step("word_n"), "times")
-             .groupBy("n", "before_n", "word_n").agg(F.sum("times").alias("times")).toArrow())
-    counts = [np.exp2(cells[name].to_numpy() / STEPS) - 1 for name in ("n", "before_n", "word_n")]
-    model.learn(*counts, cells["times"].to_numpy())
+            word, both = np.flatnonzero(word_n >= 0), np.flatnonzero((n >= 0) & (before_n >= 0) & (word_n >= 0))
+            count = total(word)
+            yield _sums(batch.column("doc_id").to_numpy(), count, count, total(word, model.base(word_n[word])),
+                        total(both, np.log10(model.probability(n[both], before_n[both], word_n[both]))))
+    return sums
 
 
 def language_scores(spark: SparkSession, documents: DataFrame, held_out: Column, tuning: Column) -> DataFrame:
     """Scores every document with a model learned from those that are not ``held_out``.
 
-    ``tuning`` marks the training documents that set the mixture weights.  Returns
+    ``tuning`` marks the training documents that set the mixture weights.  Both flags may
+    use only ``doc_id``.  Returns
     ``doc_id``, ``held_out``, ``n_tokens`` (words and one END), ``n_known`` (tokens seen in
     training), ``train_tokens``, ``base_score`` (log10 probability of the text under add-one
     unigrams) and ``score`` (under the model).  A null text is empty and consists of END.
-    Rows that repeat an id are scored together, as one document.
+    Rows that repeat an id are scored together, as one document, and so are rows without one.
     """
-    folder = f"{work_folder(spark)}/language-model-{uuid.uuid4()}"
+    work_folder(spark)
     held_out, tuning = (F.coalesce(flag, F.lit(False)) for flag in (held_out, tuning))
-    texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text",
+    texts = documents.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_NO_ID)).alias("doc_id"), "text",
                              F.when(held_out, 0).when(tuning, 2).otherwise(1).alias("role"))
     training = texts.where("role > 0")
     counted = _counts(training, lambda column: tokens(column)[0]).checkpoint()
     totals = counted.agg(F.sum("n").alias("tokens"), F.count("*").alias("types")).first()
     model = Model(totals["tokens"] or 0, totals["types"], np.full((65, 3), 1 / 3))
-    words = Counts.of(counted.where(F.col("n") >= max(2, model.tokens * FREQUENT_WORD)))
+    buckets = min((model.tokens >> _BUCKET_BITS) + 1, 1 << (64 - _KEY_BITS))
+    limit = max(2, model.tokens * FREQUENT_WORD)
+    words = Counts.of(counted.where(F.col("n") >= limit))
 
     hashes = lambda column: pair_hashes(*tokens(column))[1]
     sample = training.where(F.pmod(F.xxhash64("doc_id"), F.lit(PAIR_SAMPLE)) == 0)
     often = Counts.of(_counts(sample, hashes).where(F.col("n") >= max(3, model.tokens / PAIR_SAMPLE * FREQUENT_PAIR)))
     pairs = Counts.of(_counts(training, lambda column: (own := hashes(column))[often.find(own) >= 0]))
 
-    rows = lambda kind, of: of.mapInArrow(_pairs(words, pairs, kind), PAIRS)
-    rare = _with_count(_with_count(rows("rare", texts), counted, "before"), counted, "word")
-    columns = ["doc_id", "role", "pair", "times", "before_n", "word_n"]
-    seen = F.sum(F.when(F.col("role") > 0, F.col("times")).otherwise(0)).over(Window.partitionBy("pair"))
-    (rows("other", texts).select(columns).union(rare.select(columns)).withColumn("n", seen).drop("pair")
-     .write.parquet(folder))
-    others = spark.read.parquet(folder)
-    needed = ["times", "n", "before_n", "word_n"]
-    _learn(model, others.where("role = 2").select(needed).union(rows("frequent", texts.where("role = 2")).select(needed)))
-
-    return (others.select("doc_id", *needed).mapInArrow(_score_rows(model), SUMS)
-            .union(texts.select("doc_id", "text").mapInArrow(_score_frequent(words, pairs, model), SUMS))
+    def looked_up(rows: DataFrame, name: str) -> DataFrame:
+        """Fills in the count of an infrequent word, 0 for one never seen in training."""
+        found = counted.where(F.col("n") < limit).select(F.col("word").alias("key"), F.col("n").alias("found"))
+        key = F.when(F.col("word_n") < 0, F.col("word")).otherwise(F.col("before")) if name == "either" else F.col(name)
+        fill = lambda own: F.when((F.col(f"{own}_n") < 0) & (key == F.col(own)), F.coalesce("found", F.lit(0))).otherwise(F.col(f"{own}_n"))
+        return rows.join(found, key == F.col("key"), "left").select(
+            "doc_id", "role", "times", "before", fill("before").alias("before_n"), "word", fill("word").alias("word_n"))
+
+    half, rare = (texts.mapInArrow(_unknown_pairs(words, pairs, kind), PAIRS) for kind in ("half", "rare"))
+    joined = (looked_up(half, "either").union(looked_up(looked_up(rare, "word"), "before"))
+              .mapInArrow(_joined_blocks(buckets), BLOCKS).checkpoint())
+    placed = lambda blocks: blocks.repartition("bucket").sortWithinPartitions("bucket")
+
+    known = training.mapInArrow(_known_blocks(words, pairs, buckets, True), BLOCKS)
+    _learn(model, placed(known.union(joined)).mapInArrow(_bucket_cells, CELLS)
+           .union(texts.where("role = 2").mapInArrow(_frequent_cells(words, pairs), CELLS)))
+
+    known = texts.mapInArrow(_known_blocks(words, pairs, buckets, False), BLOCKS)
+    scored = placed(known.union(joined)).mapInArrow(_bucket_scores(model, buckets), BLOCKS)
+    return (placed(scored).mapInArrow(_document_sums, SUMS)
+            .union(joined.mapInArrow(_rare_word_sums(model, limit), SUMS))
+            .union(texts.mapInArrow(_frequent_sums(words, pairs, model), SUMS))
             .groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in ("n_tokens", "n_known", "base_score", "score")))
+            .withColumn("doc_id", F.nullif("doc_id", F.lit(_NO_ID)))
             .select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
                     F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score"))
 
