@@ -39,7 +39,7 @@ _MERGE_AT = 1 << 22
 #: one pair in a million shares its count with another.
 _BUCKET_BITS, _KEY_BITS = 20, 40
 _KEY_MASK = np.uint64((1 << _KEY_BITS) - 1)
-_BLOCK_ROWS = 1 << 21
+_BLOCK_ROWS = 1 << 20
 #: Scores are added up in millionths (2^-20), in any order with the same result.
 _UNITS = 1 << 20
 #: Stands for a missing id between the steps.
@@ -97,23 +97,30 @@ def _counts(texts: DataFrame, keys: Callable[[pa.Array], np.ndarray]) -> DataFra
 
 @dataclass
 class Counts:
-    """Counts of frequent words or pairs, sorted by hash."""
+    """Counts of frequent words or pairs, sorted by hash, and where each leading bit pattern begins."""
 
     keys: np.ndarray
     counts: np.ndarray
+    begins: np.ndarray
+    shift: np.uint64
 
     @classmethod
     def of(cls, counted: DataFrame) -> Counts:
         found = counted.toArrow()
         keys, counts = found["word"].to_numpy().view(np.uint64), found["n"].to_numpy()
         order = np.argsort(keys)
-        return cls(keys[order], counts[order])
+        keys, counts = keys[order], counts[order]
+        bits = max(len(keys).bit_length(), 1)
+        begins = np.searchsorted(keys, np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits)).astype(np.int32)
+        return cls(np.append(keys, np.uint64((1 << 64) - 1)), np.append(counts, -1), begins, np.uint64(64 - bits))
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """The count of each key, or -1 for one that is not frequent."""
-        if not len(self.keys):
-            return np.full(len(keys), -1)
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        at = self.begins[keys >> self.shift]
+        behind = np.flatnonzero(self.keys[at] < keys)
+        while len(behind):
+            at[behind] += 1
+            behind = behind[self.keys[at[behind]] < keys[behind]]
         return np.where(self.keys[at] == keys, self.counts[at], -1)
 
 
@@ -168,11 +175,11 @@ def pack(bucket: np.ndarray, columns: list[np.ndarray]) -> pa.RecordBatch:
     many high bytes that are zero take no room.
     """
     cuts = [0, *(np.flatnonzero(bucket[1:] != bucket[:-1]) + 1).tolist(), len(bucket)]
-    values, codec = np.stack([column.astype(np.int64) for column in columns]), pa.Codec("zstd", 1)
+    codec = pa.Codec("zstd", 1)
     bodies = []
     for i, j in zip(cuts, cuts[1:]):
-        own = values[:, i:j].copy()
-        own[0, 1:] -= values[0, i:j - 1]
+        own = np.stack([column[i:j].astype(np.int64) for column in columns])
+        own[0, 1:] = np.diff(own[0])
         planes = own.view(np.uint8).reshape(len(columns), j - i, 8).transpose(0, 2, 1)
         bodies.append(codec.compress(planes.tobytes(), asbytes=True))
     return pa.RecordBatch.from_arrays(
@@ -208,12 +215,24 @@ def _gathered(parts: Iterator[list[np.ndarray]]) -> Iterator[list[np.ndarray]]:
     for part in parts:
         waiting.append(part)
         if sum(len(columns[0]) for columns in waiting) >= _BLOCK_ROWS:
-            yield [np.concatenate(column) for column in zip(*waiting)]
+            joined = [np.concatenate(column) for column in zip(*waiting)]
             waiting = []
+            yield joined
+            del joined
     if waiting and sum(len(columns[0]) for columns in waiting):
         yield [np.concatenate(column) for column in zip(*waiting)]
 
 
+def _looked_up(column: pa.Array, words: Counts, pairs: Counts) -> tuple[np.ndarray, ...]:
+    """For each token: the one before it, the pair's hash and count, and the counts of both; then the tokens and bounds."""
+    own, bounds = tokens(column)
+    before, pair = pair_hashes(own, bounds)
+    word_n = words.find(own)
+    before_n = np.concatenate([[0], word_n[:-1]])
+    before_n[bounds[:-1]] = words.find(END)[0]
+    return before, pair, pairs.find(pair), before_n, word_n, own, bounds
+
+
 def _distinct_pairs(batch: pa.RecordBatch, words: Counts, pairs: Counts, kind: str) -> list[np.ndarray]:
     """The different pairs of each document, of one kind, with their number of occurrences there.
 
@@ -221,9 +240,7 @@ def _distinct_pairs(batch: pa.RecordBatch, words: Counts, pairs: Counts, kind: s
     ``half`` and ``rare`` ones hold one or two words whose count is unknown here and given as -1.
     Columns: document, role, times, count, previous word, its count, word, its count.
     """
-    own, bounds = tokens(batch.column("text"))
-    before, pair = pair_hashes(own, bounds)
-    n, before_n, word_n = pairs.find(pair), words.find(before), words.find(own)
+    before, pair, n, before_n, word_n, own, bounds = _looked_up(batch.column("text"), words, pairs)
     unknown = (before_n < 0).astype(np.int8) + (word_n < 0)
     at = np.flatnonzero({"frequent": (unknown == 0) & (n >= 0), "other": (unknown == 0) & (n < 0),
                          "half": unknown == 1, "rare": unknown == 2}[kind])
@@ -239,36 +256,72 @@ def _distinct_pairs(batch: pa.RecordBatch, words: Counts, pairs: Counts, kind: s
     return [doc[row], role[row], times, n[at], before[at], before_n[at], own[at], word_n[at]]
 
 
-PAIRS = "doc_id bigint, role int, times bigint, before bigint, before_n bigint, word bigint, word_n bigint"
-
-
-def _unknown_pairs(words: Counts, pairs: Counts, kind: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Rows for the pairs that need the count of a word from a join."""
+def _rare_pairs(words: Counts, pairs: Counts) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Pairs of two infrequent words, as rows, because the count of the first comes from a join."""
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            doc, role, times, _, before, before_n, word, word_n = _distinct_pairs(batch, words, pairs, kind)
+            doc, role, times, _, before, _, word, _ = _distinct_pairs(batch, words, pairs, "rare")
             yield pa.RecordBatch.from_arrays(
-                [pa.array(column) for column in (doc, role, times, before.view(np.int64), before_n, word.view(np.int64), word_n)],
-                [field.split()[0] for field in PAIRS.split(", ")])
+                [pa.array(column) for column in (doc, role, times, before.view(np.int64), word.view(np.int64))],
+                ["doc_id", "role", "times", "before", "word"])
     return emit
 
 
-def _pair_blocks(parts: Iterator[list[np.ndarray]], buckets: int) -> Iterator[pa.RecordBatch]:
-    """Blocks of pair key, document, role, times, count of the previous word and of the word."""
-    for pair, *columns in _gathered(parts):
-        key = (_bucket_of(pair, buckets) << np.uint64(_KEY_BITS)) | (pair & _KEY_MASK)
+def _keyed_blocks(parts: Iterator[list[np.ndarray]], buckets: int) -> Iterator[pa.RecordBatch]:
+    """Blocks of columns whose first one is a hash, which chooses the bucket."""
+    for hashes, *columns in _gathered(parts):
+        key = (_bucket_of(hashes, buckets) << np.uint64(_KEY_BITS)) | (hashes & _KEY_MASK)
         order = np.argsort(key)
         key = key[order]
         yield pack(key >> np.uint64(_KEY_BITS), [key & _KEY_MASK, *(column[order] for column in columns)])
 
 
-def _joined_blocks(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Packs rows of ``PAIRS`` whose counts are all known."""
+def _half_blocks(words: Counts, pairs: Counts, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Packs the pairs with one infrequent word, for that word's bucket.
+
+    Columns: the word, the pair, document, role, times, the other word's count, and 1 if the
+    infrequent word is the second of the pair.
+    """
+    def columns(batch: pa.RecordBatch) -> list[np.ndarray]:
+        doc, role, times, _, before, before_n, word, word_n = _distinct_pairs(batch, words, pairs, "half")
+        second = word_n < 0
+        return [np.where(second, word, before), pair_hash(before, word) & _KEY_MASK, doc, role, times,
+                np.where(second, before_n, word_n), second]
+
+    return lambda batches: _keyed_blocks(map(columns, slices(batches)), buckets)
+
+
+def _rare_blocks(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Packs pairs of two infrequent words like those with one, for the second word's bucket."""
     def columns(batch: pa.RecordBatch) -> list[np.ndarray]:
-        doc, role, times, before, before_n, word, word_n = (column.to_numpy() for column in batch.columns)
-        return [pair_hash(before.view(np.uint64), word.view(np.uint64)), doc, role, times, before_n, word_n]
+        doc, role, times, before, word, before_n = (column.to_numpy() for column in batch.columns)
+        before, word = before.view(np.uint64), word.view(np.uint64)
+        return [word, pair_hash(before, word) & _KEY_MASK, doc, role, times, before_n, np.ones(len(doc), np.int64)]
 
-    return lambda batches: _pair_blocks(map(columns, batches), buckets)
+    return lambda batches: _keyed_blocks(map(columns, batches), buckets)
+
+
+def _group_sums(new: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each row the sum over its group; ``new`` marks the first row of each."""
+    first = np.flatnonzero(new)
+    return np.repeat(np.add.reduceat(values, first), np.diff(np.append(first, len(values))))
+
+
+def _resolved(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of document, role, times and the three counts of all pairs that hold an infrequent word.
+
+    All occurrences of such a word as the second of a pair meet in its bucket, and they are
+    all its occurrences, because every token is the second of one pair.
+    """
+    for number, rows in enumerate(_by_bucket(batches, 7)):
+        key, pair, doc, role, times, other_n, second = rows[:, np.lexsort((rows[1], rows[0]))]
+        seen = np.where(role > 0, times, 0)
+        new_word = np.concatenate([[True], key[1:] != key[:-1]])
+        new_pair = new_word | np.concatenate([[True], pair[1:] != pair[:-1]])
+        n, own_n = _group_sums(new_pair, seen), _group_sums(new_word, seen * second)
+        order = np.argsort(doc)
+        yield pack(np.full(len(doc), number), [column[order] for column in (
+            doc, role, times, n, np.where(second, other_n, own_n), np.where(second, own_n, other_n))])
 
 
 def _known_blocks(words: Counts, pairs: Counts, buckets: int,
@@ -279,16 +332,14 @@ def _known_blocks(words: Counts, pairs: Counts, buckets: int,
         asks = role == 2 if learning else 1
         return [pair_hash(before, word), doc * asks, role, times, before_n * asks, word_n * asks]
 
-    return lambda batches: _pair_blocks(map(columns, slices(batches)), buckets)
+    return lambda batches: _keyed_blocks(map(columns, slices(batches)), buckets)
 
 
 def _counted_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     """The rows of each bucket, with the pair's count over all training documents in place of its key."""
     for rows in _by_bucket(batches, 6):
         rows = rows[:, np.argsort(rows[0])]
-        first = np.flatnonzero(np.concatenate([[True], rows[0, 1:] != rows[0, :-1]]))
-        n = np.add.reduceat(np.where(rows[2] > 0, rows[3], 0), first)
-        rows[0] = np.repeat(n, np.diff(np.append(first, rows.shape[1])))
+        rows[0] = _group_sums(np.concatenate([[True], rows[0, 1:] != rows[0, :-1]]), np.where(rows[2] > 0, rows[3], 0))
         yield rows
 
 
@@ -311,6 +362,13 @@ def _bucket_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield _cells(n, before_n, word_n, times)
 
 
+def _resolved_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in _by_bucket(batches, 6):
+        _, _, times, n, before_n, word_n = rows[:, rows[1] == 2]
+        if len(n):
+            yield _cells(n, before_n, word_n, times)
+
+
 def _frequent_cells(words: Counts, pairs: Counts) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -359,14 +417,15 @@ def _document_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield _sums(doc, none, none, none, units / _UNITS)
 
 
-def _rare_word_sums(model: Model, limit: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Known tokens and base score of the words that are not frequent, from the joined pairs."""
+def _resolved_sums(model: Model, limit: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """What the infrequent words and their pairs add to each document's sums."""
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _by_bucket(batches, 6):
-            _, doc, _, times, _, word_n = rows[:, rows[5] < limit]
+        for doc, _, times, n, before_n, word_n in _by_bucket(batches, 6):
             own, row = np.unique(doc, return_inverse=True)
             total = lambda values: np.bincount(row, values, len(own))
-            yield _sums(own, total(times), total(times * (word_n > 0)), total(times * model.base(word_n)), np.zeros(len(own)))
+            token = times * (word_n < limit)
+            yield _sums(own, total(token), total(token * (word_n > 0)), total(token * model.base(word_n)),
+                        total(times * np.log10(model.probability(n, before_n, word_n))))
     return sums
 
 
@@ -374,9 +433,7 @@ def _frequent_sums(words: Counts, pairs: Counts, model: Model) -> Callable[[Iter
     """What the frequent words and the frequent pairs add to each document's sums."""
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            own, bounds = tokens(batch.column("text"))
-            before, pair = pair_hashes(own, bounds)
-            n, before_n, word_n = pairs.find(pair), words.find(before), words.find(own)
+            _, _, n, before_n, word_n, _, bounds = _looked_up(batch.column("text"), words, pairs)
             row = np.repeat(np.arange(batch.num_rows), np.diff(bounds))
 
             def total(at: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
@@ -416,27 +473,22 @@ def language_scores(spark: SparkSession, documents: DataFrame, held_out: Column,
     often = Counts.of(_counts(sample, hashes).where(F.col("n") >= max(3, model.tokens / PAIR_SAMPLE * FREQUENT_PAIR)))
     pairs = Counts.of(_counts(training, lambda column: (own := hashes(column))[often.find(own) >= 0]))
 
-    def looked_up(rows: DataFrame, name: str) -> DataFrame:
-        """Fills in the count of an infrequent word, 0 for one never seen in training."""
-        found = counted.where(F.col("n") < limit).select(F.col("word").alias("key"), F.col("n").alias("found"))
-        key = F.when(F.col("word_n") < 0, F.col("word")).otherwise(F.col("before")) if name == "either" else F.col(name)
-        fill = lambda own: F.when((F.col(f"{own}_n") < 0) & (key == F.col(own)), F.coalesce("found", F.lit(0))).otherwise(F.col(f"{own}_n"))
-        return rows.join(found, key == F.col("key"), "left").select(
-            "doc_id", "role", "times", "before", fill("before").alias("before_n"), "word", fill("word").alias("word_n"))
-
-    half, rare = (texts.mapInArrow(_unknown_pairs(words, pairs, kind), PAIRS) for kind in ("half", "rare"))
-    joined = (looked_up(half, "either").union(looked_up(looked_up(rare, "word"), "before"))
-              .mapInArrow(_joined_blocks(buckets), BLOCKS).checkpoint())
+    infrequent = counted.where(F.col("n") < limit).select(F.col("word").alias("before"), F.col("n").alias("before_n"))
+    rare = (texts.mapInArrow(_rare_pairs(words, pairs), "doc_id bigint, role int, times bigint, before bigint, word bigint")
+            .join(infrequent, "before", "left")
+            .select("doc_id", "role", "times", "before", "word", F.coalesce("before_n", F.lit(0)).alias("before_n"))
+            .mapInArrow(_rare_blocks(buckets), BLOCKS))
     placed = lambda blocks: blocks.repartition("bucket").sortWithinPartitions("bucket")
+    resolved = placed(texts.mapInArrow(_half_blocks(words, pairs, buckets), BLOCKS).union(rare)).mapInArrow(_resolved, BLOCKS).checkpoint()
 
     known = training.mapInArrow(_known_blocks(words, pairs, buckets, True), BLOCKS)
-    _learn(model, placed(known.union(joined)).mapInArrow(_bucket_cells, CELLS)
+    _learn(model, placed(known).mapInArrow(_bucket_cells, CELLS).union(resolved.mapInArrow(_resolved_cells, CELLS))
            .union(texts.where("role = 2").mapInArrow(_frequent_cells(words, pairs), CELLS)))
 
     known = texts.mapInArrow(_known_blocks(words, pairs, buckets, False), BLOCKS)
-    scored = placed(known.union(joined)).mapInArrow(_bucket_scores(model, buckets), BLOCKS)
+    scored = placed(known).mapInArrow(_bucket_scores(model, buckets), BLOCKS)
     return (placed(scored).mapInArrow(_document_sums, SUMS)
-            .union(joined.mapInArrow(_rare_word_sums(model, limit), SUMS))
+            .union(resolved.mapInArrow(_resolved_sums(model, limit), SUMS))
             .union(texts.mapInArrow(_frequent_sums(words, pairs, model), SUMS))
             .groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in ("n_tokens", "n_known", "base_score", "score")))
             .withColumn("doc_id", F.nullif("doc_id", F.lit(_NO_ID)))
