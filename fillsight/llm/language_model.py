@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -223,9 +224,10 @@ def _gathered(parts: Iterator[list[np.ndarray]]) -> Iterator[list[np.ndarray]]:
         yield [np.concatenate(column) for column in zip(*waiting)]
 
 
-def _looked_up(column: pa.Array, words: Counts, pairs: Counts) -> tuple[np.ndarray, ...]:
+def _looked_up(column: pa.Array, tables: Broadcast) -> tuple[np.ndarray, ...]:
     """For each token: the one before it, the pair's hash and count, and the counts of both; then the tokens and bounds."""
     own, bounds = tokens(column)
+    words, pairs = tables.value
     before, pair = pair_hashes(own, bounds)
     word_n = words.find(own)
     before_n = np.concatenate([[0], word_n[:-1]])
@@ -233,14 +235,14 @@ def _looked_up(column: pa.Array, words: Counts, pairs: Counts) -> tuple[np.ndarr
     return before, pair, pairs.find(pair), before_n, word_n, own, bounds
 
 
-def _distinct_pairs(batch: pa.RecordBatch, words: Counts, pairs: Counts, kind: str) -> list[np.ndarray]:
+def _distinct_pairs(batch: pa.RecordBatch, tables: Broadcast, kind: str) -> list[np.ndarray]:
     """The different pairs of each document, of one kind, with their number of occurrences there.
 
     ``frequent`` pairs have a known count; ``other`` ones consist of frequent words, and
     ``half`` and ``rare`` ones hold one or two words whose count is unknown here and given as -1.
     Columns: document, role, times, count, previous word, its count, word, its count.
     """
-    before, pair, n, before_n, word_n, own, bounds = _looked_up(batch.column("text"), words, pairs)
+    before, pair, n, before_n, word_n, own, bounds = _looked_up(batch.column("text"), tables)
     unknown = (before_n < 0).astype(np.int8) + (word_n < 0)
     at = np.flatnonzero({"frequent": (unknown == 0) & (n >= 0), "other": (unknown == 0) & (n < 0),
                          "half": unknown == 1, "rare": unknown == 2}[kind])
@@ -256,11 +258,11 @@ def _distinct_pairs(batch: pa.RecordBatch, words: Counts, pairs: Counts, kind: s
     return [doc[row], role[row], times, n[at], before[at], before_n[at], own[at], word_n[at]]
 
 
-def _rare_pairs(words: Counts, pairs: Counts) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _rare_pairs(tables: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Pairs of two infrequent words, as rows, because the count of the first comes from a join."""
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            doc, role, times, _, before, _, word, _ = _distinct_pairs(batch, words, pairs, "rare")
+            doc, role, times, _, before, _, word, _ = _distinct_pairs(batch, tables, "rare")
             yield pa.RecordBatch.from_arrays(
                 [pa.array(column) for column in (doc, role, times, before.view(np.int64), word.view(np.int64))],
                 ["doc_id", "role", "times", "before", "word"])
@@ -276,14 +278,14 @@ def _keyed_blocks(parts: Iterator[list[np.ndarray]], buckets: int) -> Iterator[p
         yield pack(key >> np.uint64(_KEY_BITS), [key & _KEY_MASK, *(column[order] for column in columns)])
 
 
-def _half_blocks(words: Counts, pairs: Counts, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _half_blocks(tables: Broadcast, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Packs the pairs with one infrequent word, for that word's bucket.
 
     Columns: the word, the pair, document, role, times, the other word's count, and 1 if the
     infrequent word is the second of the pair.
     """
     def columns(batch: pa.RecordBatch) -> list[np.ndarray]:
-        doc, role, times, _, before, before_n, word, word_n = _distinct_pairs(batch, words, pairs, "half")
+        doc, role, times, _, before, before_n, word, word_n = _distinct_pairs(batch, tables, "half")
         second = word_n < 0
         return [np.where(second, word, before), pair_hash(before, word) & _KEY_MASK, doc, role, times,
                 np.where(second, before_n, word_n), second]
@@ -324,11 +326,11 @@ def _resolved(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             doc, role, times, n, np.where(second, other_n, own_n), np.where(second, own_n, other_n))])
 
 
-def _known_blocks(words: Counts, pairs: Counts, buckets: int,
+def _known_blocks(tables: Broadcast, buckets: int,
                   learning: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Packs the infrequent pairs of frequent words; for learning, only tuning documents need more than the count."""
     def columns(batch: pa.RecordBatch) -> list[np.ndarray]:
-        doc, role, times, _, before, before_n, word, word_n = _distinct_pairs(batch, words, pairs, "other")
+        doc, role, times, _, before, before_n, word, word_n = _distinct_pairs(batch, tables, "other")
         asks = role == 2 if learning else 1
         return [pair_hash(before, word), doc * asks, role, times, before_n * asks, word_n * asks]
 
@@ -369,10 +371,10 @@ def _resolved_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield _cells(n, before_n, word_n, times)
 
 
-def _frequent_cells(words: Counts, pairs: Counts) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _frequent_cells(tables: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            _, _, times, n, _, before_n, _, word_n = _distinct_pairs(batch, words, pairs, "frequent")
+            _, _, times, n, _, before_n, _, word_n = _distinct_pairs(batch, tables, "frequent")
             if len(n):
                 yield _cells(n, before_n, word_n, times)
     return cells
@@ -429,11 +431,11 @@ def _resolved_sums(model: Model, limit: float) -> Callable[[Iterator[pa.RecordBa
     return sums
 
 
-def _frequent_sums(words: Counts, pairs: Counts, model: Model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _frequent_sums(tables: Broadcast, model: Model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """What the frequent words and the frequent pairs add to each document's sums."""
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            _, _, n, before_n, word_n, _, bounds = _looked_up(batch.column("text"), words, pairs)
+            _, _, n, before_n, word_n, _, bounds = _looked_up(batch.column("text"), tables)
             row = np.repeat(np.arange(batch.num_rows), np.diff(bounds))
 
             def total(at: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
@@ -472,24 +474,25 @@ def language_scores(spark: SparkSession, documents: DataFrame, held_out: Column,
     sample = training.where(F.pmod(F.xxhash64("doc_id"), F.lit(PAIR_SAMPLE)) == 0)
     often = Counts.of(_counts(sample, hashes).where(F.col("n") >= max(3, model.tokens / PAIR_SAMPLE * FREQUENT_PAIR)))
     pairs = Counts.of(_counts(training, lambda column: (own := hashes(column))[often.find(own) >= 0]))
+    tables = spark.sparkContext.broadcast((words, pairs))  # once for all steps, not with each of them
 
     infrequent = counted.where(F.col("n") < limit).select(F.col("word").alias("before"), F.col("n").alias("before_n"))
-    rare = (texts.mapInArrow(_rare_pairs(words, pairs), "doc_id bigint, role int, times bigint, before bigint, word bigint")
+    rare = (texts.mapInArrow(_rare_pairs(tables), "doc_id bigint, role int, times bigint, before bigint, word bigint")
             .join(infrequent, "before", "left")
             .select("doc_id", "role", "times", "before", "word", F.coalesce("before_n", F.lit(0)).alias("before_n"))
             .mapInArrow(_rare_blocks(buckets), BLOCKS))
     placed = lambda blocks: blocks.repartition("bucket").sortWithinPartitions("bucket")
-    resolved = placed(texts.mapInArrow(_half_blocks(words, pairs, buckets), BLOCKS).union(rare)).mapInArrow(_resolved, BLOCKS).checkpoint()
+    resolved = placed(texts.mapInArrow(_half_blocks(tables, buckets), BLOCKS).union(rare)).mapInArrow(_resolved, BLOCKS).checkpoint()
 
-    known = training.mapInArrow(_known_blocks(words, pairs, buckets, True), BLOCKS)
+    known = training.mapInArrow(_known_blocks(tables, buckets, True), BLOCKS)
     _learn(model, placed(known).mapInArrow(_bucket_cells, CELLS).union(resolved.mapInArrow(_resolved_cells, CELLS))
-           .union(texts.where("role = 2").mapInArrow(_frequent_cells(words, pairs), CELLS)))
+           .union(texts.where("role = 2").mapInArrow(_frequent_cells(tables), CELLS)))
 
-    known = texts.mapInArrow(_known_blocks(words, pairs, buckets, False), BLOCKS)
+    known = texts.mapInArrow(_known_blocks(tables, buckets, False), BLOCKS)
     scored = placed(known).mapInArrow(_bucket_scores(model, buckets), BLOCKS)
     return (placed(scored).mapInArrow(_document_sums, SUMS)
             .union(resolved.mapInArrow(_resolved_sums(model, limit), SUMS))
-            .union(texts.mapInArrow(_frequent_sums(words, pairs, model), SUMS))
+            .union(texts.mapInArrow(_frequent_sums(tables, model), SUMS))
             .groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in ("n_tokens", "n_known", "base_score", "score")))
             .withColumn("doc_id", F.nullif("doc_id", F.lit(_NO_ID)))
             .select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
