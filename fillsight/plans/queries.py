@@ -27,6 +27,7 @@ from fillsight.operators import review as R
 from fillsight.operators import splits as SP
 from fillsight.plans import jobs as J
 from fillsight.plans import monitoring as MO
+from fillsight.plans import selection as SE
 from fillsight.plans import supply as SU
 from fillsight.session import work_folder
 from fillsight.sources import tables as S
@@ -487,6 +488,17 @@ def retraining_report(spark, data_dir):
                                     J.load_model(spark, model_path), allowed, data_work(spark, data_dir, "retraining"))
 
 
+def model_selection(spark, data_dir):
+    """All planned models on the following month's holdout; empty if the month fails validation."""
+    holdout_path, model_path, manifest_path = _training_paths(spark, data_dir, True)
+    if not S.path_exists(spark, manifest_path):
+        training_report_clean(spark, data_dir)
+    if not S.path_exists(spark, manifest_path):  # the month failed validation
+        return local_frame(spark, [], SE.SELECTION_SCHEMA)
+    return SE.model_selection_job(spark, spark.read.parquet(holdout_path), J.load_model(spark, model_path), model_path,
+                                  data_work(spark, data_dir, "selection"))
+
+
 def data_quality_trend(spark, data_dir):
     return MO.quality_trend_job(_sources(spark, data_dir), _sources(spark, data_dir, True), data_work(spark, data_dir, "quality_trend"))
 
