@@ -9,13 +9,15 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: ANSI arithmetic stays on (errors are handled with
 # try_* functions), UTC timestamps, and adaptive execution for skewed product keys.
-# Checkpoints are deleted once nothing refers to them any more.
+# Checkpoints are deleted once nothing refers to them any more.  Streams keep their state on
+# disk, so it may outgrow an executor's memory.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",

@@ -229,3 +229,11 @@ def test_dedup_resumes_after_stop(spark):
     ids = sorted(r["request_id"] for r in result.collect())
     assert ids == [1, 2, 3]
     assert result.where("request_id = 2").first()["received_at"].minute == 1
+    # The last batch runs again if its progress was not saved.
+    expected = sorted(result.collect())
+    commits = os.path.join(out, "_checkpoints", "tables", "commits")
+    for name in os.listdir(commits):
+        if name.strip(".").startswith("1"):
+            os.remove(os.path.join(commits, name))
+    assert sorted(dedup_requests_stream(spark, source, out).collect()) == expected
+    assert "1" in os.listdir(commits)
