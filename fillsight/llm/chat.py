@@ -4,8 +4,8 @@ The template is a function from a list of turns to text, and nothing is known ab
 renders the conversation up to each turn; what the output gained over the previous one is
 that turn's span.  If an output does not begin with the previous one, the template rewrites
 history (some drop earlier reasoning, or move the system turn), and spans would be wrong:
-such conversations are reported and get none.  Where the text lies within a span is found by
-rendering the turn with a marker in place of its text.
+such conversations are reported and get none.  Where role and text lie within a span is found by
+rendering the turn with a marker in place of each.
 """
 
 from __future__ import annotations
@@ -26,8 +26,9 @@ _BARE = re.compile(rf"([<\[])(\\*){_CONTROL}")
 _ESCAPED = re.compile(rf"([<\[])\\(\\*){_CONTROL}")
 _MARKER = "\x00"
 
+OFFSETS = ("start", "end", "text_start", "text_end", "role_start", "role_end")
 FORMATTED = ("formatted string, rewrites_history boolean, "
-             "turns array<struct<role: string, start: bigint, end: bigint, text_start: bigint, text_end: bigint>>")
+             f"turns array<struct<role: string, {', '.join(f'{name}: bigint' for name in OFFSETS)}>>")
 
 
 def escape(text: str) -> str:
@@ -40,18 +41,29 @@ def unescape(text: str) -> str:
     return _ESCAPED.sub(r"\1\2", text)
 
 
+def escape_role(role: str) -> str:
+    """An escaped role on one line."""
+    return escape(role.replace("\\", "\\\\").replace("\n", "\\n"))
+
+
+def unescape_role(role: str) -> str:
+    """Undoes ``escape_role``."""
+    return re.sub(r"\\(.)", lambda found: "\n" if found[1] == "n" else found[1], unescape(role))
+
+
 def marked_turns(turns: Sequence[Turn]) -> str:
     """The default template: a start mark, the role on its own line, the text and an end mark."""
     return "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in turns)
 
 
-def render(turns: Sequence[Turn], template: Template) -> tuple[str, bool, list[tuple[str, int, int, int, int]]]:
-    """The formatted conversation, whether history was rewritten, and each turn's role and span.
+def render(turns: Sequence[Turn], template: Template) -> tuple[str, bool, list[tuple[str | int | None, ...]]]:
+    """The formatted conversation, whether history was rewritten, and each turn's role and OFFSETS.
 
     Roles and texts are escaped before the template sees them, also line breaks in a role.
-    Offsets count code points: start and end of the turn, start and end of its text.
+    Offsets count code points: start and end of the turn, of its text and of its role.  The last
+    two are null if the template does not write the role as it is.
     """
-    safe = [(escape(role.replace("\\", "\\\\").replace("\n", "\\n")), escape(text)) for role, text in turns]
+    safe = [(escape_role(role), escape(text)) for role, text in turns]
     before, spans = template([]), []
     for n, (role, text) in enumerate(safe, 1):
         output = template(safe[:n])
@@ -60,7 +72,10 @@ def render(turns: Sequence[Turn], template: Template) -> tuple[str, bool, list[t
         end = len(output) - (len(marked) - at - 1)
         if not output.startswith(before) or at < len(before) or output[at:end] != text:
             return template(safe), True, []
-        spans.append((turns[n - 1][0], len(before), len(output), at, end))
+        marked = template([*safe[:n - 1], (_MARKER, text)])
+        role_at = marked.find(_MARKER, len(before))
+        written = role_at >= 0 and output[len(before):] == marked[len(before):role_at] + role + marked[role_at + 1:]
+        spans.append((turns[n - 1][0], len(before), len(output), at, end, *((role_at, role_at + len(role)) if written else (None, None))))
         before = output
     return before, False, spans
 
@@ -73,7 +88,7 @@ def format_conversations(conversations: DataFrame, template: Template = marked_t
     id form one conversation.
     """
     def formatted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = pa.list_(pa.struct([("role", pa.string()), *((name, pa.int64()) for name in ("start", "end", "text_start", "text_end"))]))
+        kind = pa.list_(pa.struct([("role", pa.string()), *((name, pa.int64()) for name in OFFSETS)]))
         names = [field.name for field in kind.value_type]
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
@@ -96,9 +111,10 @@ def format_conversations(conversations: DataFrame, template: Template = marked_t
 def read_back(formatted: DataFrame, trained_role: str = "assistant") -> DataFrame:
     """Digests of what the formatted text holds, for checking it against its source.
 
-    ``turns_sha256`` covers role, line break, text and line break of each turn, and
-    ``loss_sha256`` the texts of ``trained_role``, which are what a model would learn;
-    ``loss_chars`` and ``formatted_chars`` count code points.
+    ``turns_sha256`` covers role, line break, text and line break of each turn, both as they
+    stand in the output; a role that the template does not write is empty.  ``loss_sha256`` covers
+    the texts of ``trained_role``, which are what a model would learn; ``loss_chars`` and
+    ``formatted_chars`` count code points.
     """
     import hashlib
 
@@ -107,7 +123,8 @@ def read_back(formatted: DataFrame, trained_role: str = "assistant") -> DataFram
             rows = []
             for conv_id, text, turns in zip(*(batch.column(name).to_pylist() for name in ("conv_id", "formatted", "turns"))):
                 texts = [unescape(text[turn["text_start"]:turn["text_end"]]) for turn in turns]
-                whole = "".join(f"{turn['role']}\n{own}\n" for turn, own in zip(turns, texts))
+                roles = ["" if turn["role_start"] is None else unescape_role(text[turn["role_start"]:turn["role_end"]]) for turn in turns]
+                whole = "".join(f"{role}\n{own}\n" for role, own in zip(roles, texts))
                 loss = "".join(own for turn, own in zip(turns, texts) if turn["role"] == trained_role)
                 rows.append((conv_id, len(turns), hashlib.sha256(whole.encode()).hexdigest(), len(loss),
                              hashlib.sha256(loss.encode()).hexdigest(), len(text)))

@@ -4,7 +4,9 @@ Texts are cut into sentences and normalised.  Sentences that licence notices are
 to identifiers, and a rule names a licence by the identifiers that follow each other in its
 notice.  Only known sentences count, so names and years between them do not matter.
 
-Covered are the SPDX lines of all licences in SPDX_LINES, and usual notices of MIT, Apache 2.0,
+An expression after "SPDX-License-Identifier:" is read as one unit and names each licence in it.
+
+Covered are the identifiers in SPDX_NAMES, and usual notices of MIT, Apache 2.0,
 GPL 2 and 3, LGPL 2.1 and 3, AGPL 3, BSD (two and three clauses), MPL 2.0, ISC, the Unlicense,
 CC0 and the Creative Commons licences BY, BY-SA and BY-NC 4.0.  Other licences get no row.
 """
@@ -31,10 +33,12 @@ _GNU_3 = ("This program is free software: you can redistribute it and/or modify
 _ISC = ("Permission to use, copy, modify, {} distribute this software for any purpose with or without fee is hereby granted, "
         "provided that the above copyright notice and this permission notice appear in all copies.")
 
+_GNU = ("GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0")
+
 #: Identifiers recognised after "SPDX-License-Identifier:".
-SPDX_LINES = (
+SPDX_NAMES = (
     "MIT", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "MPL-2.0", "ISC", "Unlicense", "CC0-1.0", "CC-BY-4.0", "CC-BY-SA-4.0",
-    "CC-BY-NC-4.0", *(f"{name}{suffix}" for name in ("GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0")
+    "CC-BY-NC-4.0", *(f"{name}{suffix}" for name in _GNU
                       for suffix in ("", "-only", "-or-later")))
 
 #: Licence (SPDX identifier) and the sentences of one of its usual notices, in order.
@@ -77,9 +81,14 @@ RULES: tuple[tuple[str, tuple[str, ...]], ...] = (
     ("Unlicense", ("This is free and unencumbered software released into the public domain.",)),
     ("CC0-1.0", ("To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring "
                  "rights to this software to the public domain worldwide.",)),
-    *((name, (f"SPDX-License-Identifier: {name}",)) for name in SPDX_LINES),
 )
 
+# An identifier; one with its exception, in any brackets; and terms joined by AND or OR.
+_SPDX_NAME = r"[a-z0-9](?:[a-z0-9.+-]*[a-z0-9+])?"
+_SPDX_EXCEPTION = rf"\s+with\s+{_SPDX_NAME}"
+_SPDX_TERM = rf"(?:\(\s*)*+{_SPDX_NAME}(?:{_SPDX_EXCEPTION})?(?:\s*\))*+"
+_SPDX_LINE = rf"(?i)SPDX-License-Identifier:\s*({_SPDX_TERM}(?:\s+(?:and|or)\s+{_SPDX_TERM})*+)"
+
 _SENTENCE_END = r"(?<=[.!?:;])\s+"
 
 
@@ -110,6 +119,15 @@ def _known_sentences(text: Column, known: dict[str, int]) -> Column:
     return F.transform(F.filter(normal, lambda part: part.isin(*known)), lambda part: F.element_at(table, part).cast("string"))
 
 
+def _spdx_names(text: Column) -> Column:
+    """Known licences in the SPDX expressions of a text; an exception after WITH is none."""
+    known = {name.lower(): name for name in SPDX_NAMES} | {f"{name.lower()}+": f"{name}-or-later" for name in _GNU}
+    table = F.create_map(*(F.lit(value) for item in known.items() for value in item))
+    names = F.flatten(F.transform(F.regexp_extract_all(text, F.lit(_SPDX_LINE)), lambda line: F.regexp_extract_all(
+        F.regexp_replace(F.lower(line), _SPDX_EXCEPTION, ""), F.lit(_SPDX_NAME), F.lit(0))))
+    return F.transform(F.filter(names, lambda name: name.isin(*known)), lambda name: F.element_at(table, name))
+
+
 def document_licenses(documents: DataFrame) -> DataFrame:
     """``doc_id`` and ``license``: one row for each licence that a document's text names.
 
@@ -124,15 +142,16 @@ def document_licenses(documents: DataFrame) -> DataFrame:
     running = F.regexp_replace(F.regexp_replace(text, r"\s*\n\s*\n\s*", ". "), r"\s*\n\s*", " ")
     # Identifier 0 keeps the two readings apart.
     found = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.concat(
-        _known_sentences(lines, known), F.array(F.lit("0")), _known_sentences(running, known)).alias("sentences"))
+        _known_sentences(lines, known), F.array(F.lit("0")), _known_sentences(running, known)).alias("sentences"),
+        _spdx_names(text).alias("spdx"))
     start = F.struct(F.concat(F.lit(","), F.array_join("sentences", ","), F.lit(",")).alias("left"),
-                     F.array().cast("array<string>").alias("names"))
+                     F.col("spdx").alias("names"))
     ordered = F.array(*(F.struct(F.lit(name).alias("name"), F.lit(rule).alias("sequence")) for name, rule in rules))
     names = F.aggregate(ordered, start, lambda state, rule: F.struct(
         F.replace(state["left"], rule["sequence"], F.lit(",")).alias("left"),
         F.when(F.contains(state["left"], rule["sequence"]), F.concat(state["names"], F.array(rule["name"])))
         .otherwise(state["names"]).alias("names")), lambda state: F.array_distinct(state["names"]))
-    return found.where(F.size("sentences") > 1).select("doc_id", F.explode(names).alias("license"))
+    return found.where((F.size("sentences") > 1) | (F.size("spdx") > 0)).select("doc_id", F.explode(names).alias("license"))
 
 
 def licensed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import os
 import random
@@ -170,6 +171,22 @@ def test_common_licences_are_recognised(spark):
     assert sorted(found) == list(enumerate(texts))
 
 
+def test_spdx_expressions_are_read_whole(spark):
+    texts = {
+        "SPDX-License-Identifier: MIT OR Apache-2.0": {"MIT", "Apache-2.0"},
+        "/* SPDX-License-Identifier: GPL-2.0 WITH Linux-syscall-note */": {"GPL-2.0"},
+        "# spdx-license-identifier: (gpl-2.0-only OR BSD-2-Clause) and (LGPL-2.1+)": {"GPL-2.0-only", "BSD-2-Clause", "LGPL-2.1-or-later"},
+        "SPDX-License-Identifier: Zlib\nWe do not use\nMIT": set(),
+        "SPDX-License-Identifier: ISC.\nSPDX-License-Identifier: ISC": {"ISC"},
+        "SPDX-License-Identifier: CC0-1.0 text\nReleased under the MIT License.": {"CC0-1.0", "MIT"},
+        "SPDX-License-Identifier: MIT" + " OR MIT" * 50_000 + "(" * 50_000: {"MIT"},
+        "SPDX-License-Identifier:": set(),
+    }
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = sorted((r.doc_id, r.license) for r in licenses.document_licenses(documents).collect())
+    assert found == [(n, name) for n, names in enumerate(texts.values()) for name in sorted(names)]
+
+
 def test_packing_round_trip(rows, documents, empty):
     from tokenizers import Tokenizer
     folder = os.environ["TOKENIZER_DIR"]
@@ -295,5 +312,13 @@ def test_chat_round_trip_and_rewritten_history(spark):
     assert own.turns[0].start == 0 and own.turns[-1].end == len(own.formatted)
     assert "[INST]" not in own.formatted and own.formatted.count("<|im_start|>") == len(texts)
     assert {r.conv_id: r.n_turns for r in chat.read_back(chat.format_conversations(table)).collect()} == {1: 7, 2: 1}
+    # Roles are read from the output, so a template that writes none gives another digest.
+    named = [(3, 0, "a\\n\n[INST]\\", "x"), (3, 1, "assistant", "y")]
+    table = spark.createDataFrame(named, "conv_id bigint, turn bigint, role string, text string")
+    silent = lambda own: "".join(f"{text};" for _, text in own)
+    for template, roles in ((chat.marked_turns, [role for _, _, role, _ in named]), (silent, ["", ""])):
+        whole = "".join(f"{role}\n{text}\n" for role, (*_, text) in zip(roles, named))
+        row = chat.read_back(chat.format_conversations(table, template)).first()
+        assert row.turns_sha256 == hashlib.sha256(whole.encode()).hexdigest() and row.loss_chars == 1
     last_only = lambda own: "".join(f"{role}:{text if n == len(own) - 1 else '...'};" for n, (role, text) in enumerate(own))
     assert chat.render([("user", "a"), ("assistant", "b")], last_only)[1]
