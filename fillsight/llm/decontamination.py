@@ -7,6 +7,9 @@ first the sum of each word's best weight over the whole index drops nearly all p
 the sum of its best weights per block of sections drops blocks.  Neither bound can lose a
 section at or above the threshold.  The bounds are applied to whole batches of passages.
 
+Words end at white space and punctuation.  In scripts that write no spaces, each two adjacent
+characters stand for a word.
+
 A retrieved item contaminates a document if the document holds enough of the word pairs of
 both its question and its answer.
 """
@@ -23,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fillsight.llm.words import PUNCTUATION, SPACE, keep_rows, mix, row_words, slices
+from fillsight.llm.words import PUNCTUATION, SPACE, cut_words, hash_words, keep_rows, mix, slices, text_bytes
 
 PASSAGE_WORDS, PASSAGE_STEP = 128, 64
 #: A section is no longer than the overlap of two passages, so that one passage holds it all.
@@ -36,7 +39,46 @@ K1, B = 1.2, 0.75
 INDEX_BYTES = 16 << 20
 
 _SEPARATORS = PUNCTUATION | SPACE
-_LAST_SENTENCE = re.compile(r"(?<=[.!?])\s+(?=\S[^.!?]*[.!?]*\s*$)")
+_LAST_SENTENCE = re.compile(r"(?:(?<=[.!?])\s+|(?<=[。！？])\s*)(?=[^\s.!?。！？][^.!?。！？]*[.!?。！？]*\s*$)")
+
+
+def _leading_bytes(*ranges: tuple[int, int]) -> np.ndarray:
+    """Whether a character is in the ranges of code points, by the first two of its three UTF-8 bytes."""
+    table = np.zeros(1 << 16, bool)
+    for first, last in ranges:
+        for code in range(first, last, 64):
+            table[int.from_bytes(chr(code).encode()[:2], "big")] = True
+    return table
+
+
+#: General, ideographic and full-width punctuation.
+_WIDE_PUNCTUATION = _leading_bytes((0x2000, 0x2040), (0x3000, 0x3040), (0xFF00, 0xFF10))
+#: Thai and Lao, Myanmar, Khmer, kana, and Chinese characters.
+_UNSPACED = _leading_bytes((0x0E00, 0x0F00), (0x1000, 0x10A0), (0x1780, 0x1800), (0x3040, 0x3100), (0x3400, 0xA000))
+
+
+def row_terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of the column, and for each row the index of its first word."""
+    data, offsets = text_bytes(column)
+    wide = np.flatnonzero(data >= 0xE0)
+    wide = wide[data[wide] < 0xF0]
+    leading = data[wide].astype(np.int64) << 8 | data[wide + 1]
+    characters = wide[_UNSPACED[leading]]
+    blank = np.concatenate([wide[_WIDE_PUNCTUATION[leading]], characters])
+    if not len(blank):
+        starts, ends, bounds = cut_words(data, offsets, _SEPARATORS)
+        return hash_words(data, starts, ends), bounds
+    spaced = data.copy()
+    spaced[(blank[:, None] + np.arange(3)).ravel()] = 0x20
+    starts, ends, _ = cut_words(spaced, offsets, _SEPARATORS)
+    # A character meets the next one if nothing, not even the end of a row, lies between; one that meets none stands alone.
+    meets = np.zeros(len(characters) + 1, bool)
+    meets[1:-1] = (np.diff(characters) == 3) & ~np.isin(characters[1:], offsets)
+    used = meets[1:] | ~meets[:-1]
+    starts = np.concatenate([starts, characters[used]])
+    ends = np.concatenate([ends, characters[used] + np.where(meets[1:], 6, 3)[used]])
+    order = np.argsort(starts, kind="stable")
+    return hash_words(data, starts[order], ends[order]), np.searchsorted(starts[order], offsets)
 
 
 def question_and_answer(text: str) -> tuple[str, str]:
@@ -45,6 +87,8 @@ def question_and_answer(text: str) -> tuple[str, str]:
     if len(parts) == 2:
         return parts[0], parts[1]
     words = text.split()
+    if len(words) == 1:
+        return text[:len(text) // 2], text[len(text) // 2:]
     return " ".join(words[:len(words) // 2]), " ".join(words[len(words) // 2:])
 
 
@@ -97,8 +141,8 @@ class SectionIndex:
 
 def build_index(items: np.ndarray, texts: list[str], frequency: dict[int, int], n_sections: int, mean_words: float) -> SectionIndex:
     """Indexes test items, given each word's number of sections and totals over all items."""
-    hashed, bounds = row_words(pa.array(texts, pa.string()), _SEPARATORS)
-    questions = np.diff(row_words(pa.array([question_and_answer(text)[0] for text in texts], pa.string()), _SEPARATORS)[1])
+    hashed, bounds = row_terms(pa.array(texts, pa.string()))
+    questions = np.diff(row_terms(pa.array([question_and_answer(text)[0] for text in texts], pa.string()))[1])
     # The pair where the question meets the answer belongs to both, so an answer may be one word.
     parts = [(word_pairs(hashed[start:min(start + size + 1, end)]), word_pairs(hashed[max(start + size - 1, start):end]))
              for start, end, size in zip(bounds, bounds[1:], questions)]
@@ -142,7 +186,7 @@ def _passages(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def matches(index: SectionIndex, column: pa.Array) -> Iterator[tuple[int, int, float, float, float]]:
     """Row, item, best score, and shares of the question's and answer's word pairs in the row."""
-    words, bounds = row_words(column, _SEPARATORS)
+    words, bounds = row_terms(column)
     at = np.minimum(np.searchsorted(index.words, words), len(index.words) - 1)
     known = index.words[at] == words
     sums = np.concatenate([[0], np.cumsum(np.where(known, index.best[at], 0))])
@@ -182,7 +226,7 @@ def _searcher(index: SectionIndex) -> Callable[[Iterator[pa.RecordBatch]], Itera
 
 def _section_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        words, bounds = row_words(batch.column("text"), _SEPARATORS)
+        words, bounds = row_terms(batch.column("text"))
         parts = [words[at:min(at + SECTION_WORDS, end)] for start, end in zip(bounds, bounds[1:])
                  for at in range(start, end, SECTION_WORDS)]
         different = [np.unique(part) for part in parts]

@@ -240,6 +240,27 @@ def test_decontamination_finds_whole_items_only(spark, documents, empty):
     assert decontamination.uncontaminated_documents(empty, benchmark).columns == empty.columns
 
 
+def test_decontamination_reads_text_without_spaces(spark):
+    rng = random.Random(4)
+    # Made-up strings of Chinese characters, Thai letters and full-width marks.
+    run = lambda first, size: "".join(chr(first + rng.randrange(40 if first < 0x1000 else 3000)) for _ in range(size))
+    items = [(k, f"{run(first, 30)}，{run(first, 20)}？{run(first, 8)}。") for k, first in enumerate([0x4E00] * 5 + [0x0E01] * 5)]
+    items.append((10, run(0x4E00, 24)))
+    texts = [(k, run(0x4E00, 400) + text + run(0x4E00, 400)) for k, text in items]
+    texts += [(100 + k, run(0x4E00, 400) + text[:20]) for k, text in items[:5]] + [(200, run(0x4E00, 5000)), (201, "字"), (202, "a字b")]
+    tables = [spark.createDataFrame(rows, schema) for rows, schema in ((texts, "doc_id bigint, text string"), (items, "item_id bigint, text string"))]
+    assert sorted((r.doc_id, r.item_id) for r in decontamination.contaminated_documents(*tables).collect()) == [(k, k) for k in range(11)]
+
+
+def test_terms_of_mixed_scripts():
+    def terms(*texts):
+        words, bounds = decontamination.row_terms(pa.array(texts, pa.string()))
+        return [words[start:end].tolist() for start, end in zip(bounds, bounds[1:])]
+
+    one, two, three, first, second, latin = (own[0] for own in terms("漢", "漢字", "字仮", "ab", "é", "“x”"))
+    assert terms("ab漢字仮é", "漢", None, "漢。字仮", "ab—é", "x") == [[first, two, three, second], [one], [], [one, three], [first, second], [latin]]
+
+
 def test_classifiers_on_held_out_documents(spark, documents, empty):
     rng = random.Random(2)
     rows = []
