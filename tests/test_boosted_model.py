@@ -5,9 +5,12 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
+from fillsight.operators import boosting as B
 from fillsight.operators import models as M
 
 SCHEMA = "Quantity_Ordered DOUBLE, Unit_Price DOUBLE, Product STRING, label DOUBLE"
@@ -50,3 +53,22 @@ def test_saved_model_predicts_held_out_rows(spark):
     error, baseline = PipelineModel.load(path).transform(test).agg(
         F.avg(F.abs(F.col("prediction") - F.col("label"))), F.avg(F.abs(F.lit(mean) - F.col("label")))).first()
     assert error < 0.5 * baseline
+
+
+def test_trees_are_those_of_one_hot_vectors(spark, monkeypatch):
+    monkeypatch.setattr(M, "BOOSTING", M.BOOSTING | {"maxIter": 6})
+    rows = [(float(i * 37 % 101), float(i * 13 % 7), f"it's {i * i % 9}", (i * i % 9 * 29 + i * 37 % 101) % 50 / 50) for i in range(900)]
+    train = spark.createDataFrame(rows, SCHEMA).repartition(3)
+    vectors = M.fit_transform(train, min_rows=30).transform(train)
+    expected = GBTRegressor(**M.BOOSTING).fit(vectors.select("features", "label")).transform(vectors)
+    found = M.fit_boosted(train).transform(train)
+    order = ["Quantity_Ordered", "Unit_Price", "Product", "label", "prediction"]
+    assert [r.prediction for r in found.orderBy(order).collect()] == pytest.approx([r.prediction for r in expected.orderBy(order).collect()], abs=1e-6)
+
+
+def test_training_rows_hold_one_number_per_input(spark):
+    """However many categories there are, the rows that trees are fitted on stay as wide as the inputs."""
+    rows = spark.range(3000).selectExpr("CAST(id AS DOUBLE) AS amount", "CAST(id % 1000 AS DOUBLE) AS slot", "id % 2 / 2 AS label")
+    bounds = B.numeric_bounds(rows, ["amount"], 3000, 42)
+    blocks = B.row_blocks(rows, bounds).collect()
+    assert {codes.shape[0] for codes, _ in blocks} == {2} and sum(len(labels) for _, labels in blocks) == 3000
