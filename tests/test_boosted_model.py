@@ -72,3 +72,23 @@ def test_training_rows_hold_one_number_per_input(spark):
     bounds = B.numeric_bounds(rows, ["amount"], 3000, 42)
     blocks = B.row_blocks(rows, bounds).collect()
     assert {codes.shape[0] for codes, _ in blocks} == {2} and sum(len(labels) for _, labels in blocks) == 3000
+
+
+def test_codes_take_few_bytes(spark):
+    rows = spark.range(3000).selectExpr("CAST(id AS DOUBLE) AS amount", "CAST(id % 1000 AS DOUBLE) AS slot", "id % 2 / 2 AS label").coalesce(1)
+    codes, labels = B.row_blocks(rows, B.numeric_bounds(rows, ["amount"], 3000, 42)).first()
+    assert codes.dtype.itemsize == 2 and codes[1].tolist() == [i % 1000 for i in range(3000)]
+
+
+def test_trees_with_the_same_first_question_take_one_pass(spark, monkeypatch):
+    """Fewer passes, and keeping predictions with the rows, leave the trees as they are."""
+    rows = spark.range(2000).selectExpr("CAST(id % 50 AS DOUBLE) AS amount", "CAST(id * 7 % 5 AS DOUBLE) AS slot",
+                                        "IF(id div 50 % 10 < IF(id % 50 > 20, 7, 3), 1.0D, 0.0D) AS label")
+    passes, count = [], B.level_sums
+    monkeypatch.setattr(B, "level_sums", lambda *args: passes.append(1) or count(*args))
+    settings = dict(maxIter=12, stepSize=0.03, maxDepth=2, minInstancesPerNode=30, seed=42)
+    trees = B.fit_trees(rows, ["amount"], {"slot": 5}, "label", **settings)[1]
+    changes = sum(a.splits[1] != b.splits[1] for a, b in zip(trees, trees[1:]))
+    assert len(passes) == 2 + 11 + changes < 24
+    monkeypatch.setattr(B, "KEPT_TREES", 100)
+    assert B.fit_trees(rows, ["amount"], {"slot": 5}, "label", **settings)[1] == trees
