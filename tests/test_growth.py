@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from fillsight.operators import quantiles
+from fillsight.operators import quality, quantiles
 from fillsight.plans import queries as Q
 from fillsight.sources import tables as S
 
@@ -50,3 +50,31 @@ def test_quarantine_compares_the_rows_once(spark, monkeypatch):
     monkeypatch.setattr(S, "write_table", watched)
     found = {r.SO_Number: r.quarantine_reason for r in Q.sales_quarantine(spark, folder).collect()}
     assert found == {"a": None, "b": "over-invoiced", "c": None} and sum(compared) == 1
+
+
+INVENTORY = ("Product_Name STRING, Product_Category STRING, Sales_Price DOUBLE, Cost DOUBLE, Qty_On_Hand DOUBLE, Lagos DOUBLE, Ibadan DOUBLE, "
+             "Vendors STRING, Class STRING, Responsible STRING, Date_Added STRING")
+ORDERS = ("PO_Number STRING, Order_Date STRING, Delivery_Date STRING, Vendor STRING, Product_Name STRING, Qty_Ordered DOUBLE, "
+          "Qty_Received DOUBLE, Unit_Price DOUBLE, Total DOUBLE")
+
+
+def extracts(spark, products, orders, sales):
+    """Inventory rows by (product, vendor), orders by (number, vendor, product), sales by (number, product)."""
+    return {
+        "product_inventory": spark.createDataFrame([(p, "c", 2.0, 1.0, 5.0, 1.0, 1.0, v, "k", "r", "2024-01-31") for p, v in products], INVENTORY),
+        "purchase_orders": spark.createDataFrame([(n, "01/02/2024", "03/02/2024", v, p, 2.0, 2.0, 3.0, 6.0) for n, v, p in orders], ORDERS),
+        "sales_invoiced": spark.createDataFrame([(n, "ph", p, 2.0, 1.0, 3.0) for n, p in sales], SALES),
+    }
+
+
+def test_coverage_reads_every_table_once(spark):
+    """A key that is a product in one column and a vendor in another is known only where it stands."""
+    tables = extracts(spark, [("x", "v"), (" y ", "x"), (None, None)], [("1", "y", "x"), ("2", "x", "z"), ("3", " ", "y")],
+                      [("1", "x "), ("2", "z"), ("3", "w"), ("4", "w"), ("5", None), ("6", "v")])
+    gaps = quality.coverage_gaps(tables)
+    assert sorted(map(tuple, gaps.collect())) == [
+        (1, "sales products in inventory products", "v"), (1, "sales products in inventory products", "w"), (1, "sales products in inventory products", "z"),
+        (2, "sales products in purchase-order products", "v"), (2, "sales products in purchase-order products", "w"),
+        (3, "purchase-order products in inventory products", "z"), (4, "purchase-order vendors in inventory vendors", "y")]
+    plan = gaps._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and plan.count("Aggregate") == 1
