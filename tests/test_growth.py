@@ -8,6 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from fillsight.operators import quality, quantiles
+from fillsight.plans import monitoring
 from fillsight.plans import queries as Q
 from fillsight.sources import tables as S
 
@@ -78,3 +79,23 @@ def test_coverage_reads_every_table_once(spark):
         (3, "purchase-order products in inventory products", "z"), (4, "purchase-order vendors in inventory vendors", "y")]
     plan = gaps._jdf.queryExecution().optimizedPlan().toString()
     assert "Join" not in plan and plan.count("Aggregate") == 1
+
+
+def test_repair_compares_the_rows_once(spark, monkeypatch):
+    tables = extracts(spark, [("x", "v"), ("y", "v")], [("1", "v", "x"), ("1", "v", "x"), ("2", "v", "x"), ("2", "v", "y"), ("3", "u", "x"), ("4", "v", "q")],
+                      [("1", "x"), ("1", "x"), ("2", "y"), ("3", "x"), ("3", "y"), ("4", " x"), (None, "x")])
+    judged, write = [], S.write_table
+
+    def watched(df, path, *rest):
+        if "/judged/" in path:
+            judged.append("Aggregate" in df._jdf.queryExecution().optimizedPlan().toString())
+        write(df, path, *rest)
+
+    monkeypatch.setattr(S, "write_table", watched)
+    found = monitoring.clean_extracts_job(spark, tables, tempfile.mkdtemp(prefix="fillsight-repair-"))
+    assert {(r.table_name, r.outcome): r.rows for r in found.collect()} == {
+        ("Product_Inventory", "kept"): 2,
+        ("Purchase_Orders", "repeated"): 1, ("Purchase_Orders", "kept"): 1, ("Purchase_Orders", "conflicting number"): 2, ("Purchase_Orders", "unknown key"): 2,
+        ("Sales_Invoiced", "repeated"): 1, ("Sales_Invoiced", "kept"): 2, ("Sales_Invoiced", "conflicting number"): 2,
+        ("Sales_Invoiced", "unknown key"): 1, ("Sales_Invoiced", "invalid"): 1}
+    assert judged == [False] * 3
