@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from fillsight.operators import quality, quantiles
+from fillsight.operators import quality, quantiles, splits
 from fillsight.plans import monitoring
 from fillsight.plans import queries as Q
 from fillsight.sources import tables as S
@@ -30,6 +30,27 @@ def test_rows_are_spread_before_medians_are_searched(spark, monkeypatch):
     assert parts[0] > 1
 
 
+def test_medians_of_few_values_take_one_search(spark, monkeypatch):
+    searches, search = [], quantiles._enclosing
+    monkeypatch.setattr(quantiles, "_enclosing", lambda *args: searches.append(1) or search(*args))
+    rows = spark.range(0, 30_001, 1, 3).select((F.col("id") * 7919 % 30_001).cast("double").alias("x"), F.rand(1).alias("y"))
+    assert quantiles.exact_medians(rows, ["x", "y"])["x"] == 15_000.0
+    assert len(searches) == 1
+
+
+def test_holdout_sorts_only_copies_that_are_parted(spark, monkeypatch):
+    """Rows at the cut are numbered only if some of them are test rows and others are not."""
+    sorts, number = [], splits.global_positions
+    monkeypatch.setattr(splits, "global_positions", lambda *args: sorts.append(1) or number(*args))
+
+    def test_rows(copies):
+        rows = spark.range(100).select((F.col("id") / copies).cast("long").cast("string").alias("SO_Number"), F.lit(0.5).alias("fulfillment_rate"))
+        return splits.random_holdout(rows, 0.2, 42).where("split = 'test'").count()
+
+    assert test_rows(1) == 20 and test_rows(4) == 20 and not sorts
+    assert test_rows(50) == 20 and len(sorts) == 1
+
+
 def test_csv_files_hold_a_bounded_number_of_rows(spark, monkeypatch):
     monkeypatch.setattr(S, "CSV_FILE_ROWS", 10)
     path = os.path.join(tempfile.mkdtemp(prefix="fillsight-csv-"), "export")
