@@ -80,6 +80,12 @@ def test_codes_take_few_bytes(spark):
     assert codes.dtype.itemsize == 2 and codes[1].tolist() == [i % 1000 for i in range(3000)]
 
 
+def test_one_wide_input_leaves_the_others_narrow(spark):
+    rows = spark.range(3000).selectExpr("CAST(id AS DOUBLE) AS amount", "CAST(id % 1000 AS DOUBLE) AS slot", "id % 2 / 2 AS label").coalesce(1)
+    (amount, slot), _ = B.apart(B.row_blocks(rows, B.numeric_bounds(rows, ["amount"], 3000, 42)).first())
+    assert (amount.dtype.itemsize, slot.dtype.itemsize) == (1, 2) and slot.tolist() == [i % 1000 for i in range(3000)]
+
+
 def test_trees_with_the_same_first_question_take_one_pass(spark, monkeypatch):
     """Fewer passes, and keeping predictions with the rows, leave the trees as they are."""
     rows = spark.range(2000).selectExpr("CAST(id % 50 AS DOUBLE) AS amount", "CAST(id * 7 % 5 AS DOUBLE) AS slot",
