@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import GBTRegressor
@@ -98,3 +99,15 @@ def test_trees_with_the_same_first_question_take_one_pass(spark, monkeypatch):
     assert len(passes) == 2 + 11 + changes < 24
     monkeypatch.setattr(B, "KEPT_TREES", 100)
     assert B.fit_trees(rows, ["amount"], {"slot": 5}, "label", **settings)[1] == trees
+
+
+def test_trees_that_ask_the_same_share_the_question(spark):
+    """The prediction grows with the questions asked, not with the trees, and stays the sum of the trees."""
+    first, second, other = B.Split(0, 1), B.Split(1, 2), B.Split(1, 0)
+    trees = [B.Tree({1: first, 3: second if i % 2 else other}, {1: 0.0, 2: i / 7, 3: 0.0, 6: 1.0, 7: -i / 3}) for i in range(20)]
+    sql = B.prediction_sql([np.array([0.5, 1.5, 2.5])], trees, ["amount"], {"slot": 3}, 0.1)
+    assert sql.count("IF(") == 3
+    rows = spark.range(16).selectExpr("CAST(id % 4 AS DOUBLE) AS amount", "id div 4 AS slot").selectExpr("*", f"{sql} AS prediction").toPandas()
+    codes = [rows["amount"].to_numpy().astype(int), rows["slot"].to_numpy()]
+    weighted = [tree._replace(values={node: (0.1 if i else 1.0) * value for node, value in tree.values.items()}) for i, tree in enumerate(trees)]
+    assert rows["prediction"].tolist() == pytest.approx(B.predictions(codes, weighted, 1).tolist())
