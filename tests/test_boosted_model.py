@@ -111,3 +111,9 @@ def test_trees_that_ask_the_same_share_the_question(spark):
     codes = [rows["amount"].to_numpy().astype(int), rows["slot"].to_numpy()]
     weighted = [tree._replace(values={node: (0.1 if i else 1.0) * value for node, value in tree.values.items()}) for i, tree in enumerate(trees)]
     assert rows["prediction"].tolist() == pytest.approx(B.predictions(codes, weighted, 1).tolist())
+
+
+def test_bounds_part_many_values_evenly():
+    values = np.arange(100_000) ** 2.0
+    bounds = B.interval_bounds(np.random.default_rng(3).permutation(values))
+    assert np.diff(np.searchsorted(values, [-1.0, *bounds])).tolist() == [100_000 // B.INTERVALS] * (len(bounds))

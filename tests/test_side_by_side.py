@@ -6,6 +6,7 @@ import threading
 
 import pytest
 
+from fillsight.operators import models as M
 from fillsight.operators import quality as QU
 from fillsight.session import together
 
@@ -32,3 +33,11 @@ def test_tables_are_checked_at_once(spark, monkeypatch):
     findings, passed, counts = QU.validate_source_tables(tables)
     assert [r.table_name for r in findings.orderBy("seq").collect()] == list(tables) == list(counts)
     assert not passed and list(counts.values()) == [1, 2, 3]
+
+
+def test_fill_values_and_categories_are_found_at_once(spark, monkeypatch):
+    meet = meeting(monkeypatch, 2)
+    meet(M, "fill_values")
+    meet(M, "category_dictionary")
+    train = spark.createDataFrame([(1.0, "a"), (3.0, "b"), (8.0, None)], "Quantity_Ordered DOUBLE, Product STRING")
+    assert M.fit_transform(train).transform(train).first().features.toArray().tolist() == [1.0, 0.0, 1.0, 0.0]
