@@ -8,7 +8,11 @@ import pytest
 
 from fillsight.operators import models as M
 from fillsight.operators import quality as QU
+from fillsight.plans import jobs as J
+from fillsight.plans import monitoring as MO
+from fillsight.plans import queries as Q
 from fillsight.session import together
+from fillsight.sources import tables as S
 
 
 def meeting(monkeypatch, count: int):
@@ -41,3 +45,20 @@ def test_fill_values_and_categories_are_found_at_once(spark, monkeypatch):
     meet(M, "category_dictionary")
     train = spark.createDataFrame([(1.0, "a"), (3.0, "b"), (8.0, None)], "Quantity_Ordered DOUBLE, Product STRING")
     assert M.fit_transform(train).transform(train).first().features.toArray().tolist() == [1.0, 0.0, 1.0, 0.0]
+
+
+def test_both_months_are_trained_at_once(spark, monkeypatch, tmp_path):
+    holdout, _, manifest = Q._training_paths(spark, str(tmp_path), True)
+
+    def trained(*_):
+        S.write_table(spark.range(5), holdout)
+        S.write_manifest(spark, manifest, {"production_promotion_allowed": True})
+
+    meet = meeting(monkeypatch, 2)
+    meet(Q, "_candidate", lambda *_: "production")
+    meet(Q, "training_report_clean", trained)
+    monkeypatch.setattr(J, "load_model", lambda *_: "candidate")
+    monkeypatch.setattr(Q, "_sources", lambda *_: {})
+    monkeypatch.setattr(J, "validation_gate", lambda *_: (None, True, {}))
+    monkeypatch.setattr(MO, "retraining_report_job", lambda spark, tables, rows, *rest: (rows.count(), *rest[:3]))
+    assert Q.retraining_report(spark, str(tmp_path)) == (5, "production", "candidate", True)
